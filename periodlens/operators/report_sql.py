@@ -10,10 +10,12 @@ has four decimals), rounded half away from zero.
 from __future__ import annotations
 
 
-def rr(n: str, d: str) -> str:
-    """SQL for the exact rounded ratio of two scale-4 decimals."""
-    big_n = f"CAST(abs({n}) * 10000 AS HUGEINT)"
-    big_d = f"CAST(abs({d}) * 10000 AS HUGEINT)"
+def rr(n: str, d: str, scale: int = 4) -> str:
+    """SQL for the exact rounded ratio of two decimals of at most ``scale``
+    decimal places."""
+    unit = 10**scale
+    big_n = f"CAST(abs({n}) * {unit} AS HUGEINT)"
+    big_d = f"CAST(abs({d}) * {unit} AS HUGEINT)"
     q = f"((2 * {big_n} + {big_d}) // (2 * {big_d}))"
     return (
         f"CAST(CASE WHEN ({d}) IS NULL OR ({n}) IS NULL OR ({d}) = 0 THEN NULL "
@@ -26,11 +28,20 @@ def whole(x: str) -> str:
     return rr(x, "1")
 
 
+SEGMENT_A = "SELECT 'Segment A' AS segment"
+ALL_SEGMENTS = "SELECT DISTINCT segment FROM dim_customer WHERE segment IS NOT NULL"
+EXACT = "d.segment = s.segment"
+
+
 def _weekly_ctes(
-    segment_pred: str = "d.segment = 'Segment A'",
+    segment_pred: str = EXACT,
     fact_pred: str = "TRUE",
     divisor: str = "reference",
+    segments: str = SEGMENT_A,
 ) -> str:
+    """CTEs ending in ``m``: one row per segment, period and report week, with
+    every per-period metric. ``segments`` lists the reports' segments;
+    ``segment_pred`` says which dimension rows ``d`` count for segment ``s``."""
     if divisor == "reference":
         div = "least(7, date_diff('day', first_date, run_date))"
     else:
@@ -39,31 +50,36 @@ def _weekly_ctes(
             "least(first_date - CAST(dayofweek(first_date) AS INT) + 6, as_of)) + 1"
         )
     return f"""
+segs AS ({segments}),
 p AS (
   SELECT * FROM (VALUES
     ('current', 2018, DATE '2018-01-01', DATE '2018-09-23', DATE '2018-09-24'),
     ('prior', 2017, DATE '2017-01-01', DATE '2017-09-23', DATE '2017-09-24')
   ) t(period, year, start, as_of, run_date)
 ),
+sp AS (SELECT segs.segment, p.* FROM segs JOIN p ON TRUE),
 q AS (
-  SELECT p.period, f.date, f.revenue, f.cost, f.datacost
+  SELECT s.segment, p.period, f.date, f.revenue, f.cost, f.datacost
   FROM fact_date_customer_campaign f
   JOIN dim_customer d ON d.customer_id = f.customer_id
+  JOIN segs s ON {segment_pred}
   JOIN p ON f.date BETWEEN p.start AND p.as_of
-  WHERE {segment_pred} AND {fact_pred}
+  WHERE {fact_pred}
 ),
 w AS (
-  SELECT period, CAST(strftime(date, '%U') AS INT) AS raw_week,
+  SELECT segment, period, CAST(strftime(date, '%U') AS INT) AS raw_week,
          sum(revenue) AS revenue, sum(cost) AS cost, sum(datacost) AS datacost,
          min(date) AS first_date, count(*) AS row_count
   FROM q GROUP BY ALL
 ),
 wk AS (
-  SELECT p.*, w.raw_week, w.revenue, w.cost, w.datacost, w.first_date, w.row_count, TRUE AS has_data
-  FROM w JOIN p USING (period)
+  SELECT sp.*, w.raw_week, w.revenue, w.cost, w.datacost, w.first_date, w.row_count, TRUE AS has_data
+  FROM w JOIN sp USING (segment, period)
   UNION ALL
-  SELECT p.*, 0, NULL, NULL, NULL, NULL, 0, FALSE FROM p
-  WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.period = p.period AND w.raw_week = 0)
+  SELECT sp.*, 0, NULL, NULL, NULL, NULL, 0, FALSE FROM sp
+  WHERE NOT EXISTS (
+    SELECT 1 FROM w WHERE w.segment = sp.segment AND w.period = sp.period AND w.raw_week = 0
+  )
 ),
 t AS (
   SELECT *, revenue + cost + datacost AS gross, revenue AS net,
@@ -83,7 +99,7 @@ m AS (
     {rr('100 * (net - lag(net) OVER wd)', 'lag(net) OVER wd')}
       AS net_percentage_period_over_period_growth
   FROM t
-  WINDOW wd AS (PARTITION BY period, has_data ORDER BY raw_week)
+  WINDOW wd AS (PARTITION BY segment, period, has_data ORDER BY raw_week)
 )"""
 
 
@@ -159,7 +175,7 @@ r AS (SELECT * FROM m WHERE period = 'prior')
 SELECT c.raw_week, c.week, r.week AS prior_week,
        {rr(f'{scale} * (c.{measure} - r.{measure})', f'r.{measure}')}
          AS {measure}_percentage_year_over_year_growth
-FROM c JOIN r USING (raw_week)
+FROM c JOIN r USING (segment, raw_week)
 WHERE (c.has_data AND r.has_data) OR c.raw_week = 0
 ORDER BY c.raw_week
 """
@@ -176,17 +192,17 @@ WITH {ctes},
 c AS (SELECT * FROM m WHERE period = 'current'),
 r AS (SELECT * FROM m WHERE period = 'prior'),
 cur AS (
-  SELECT c.raw_week, c.week, c.gross_revenue, c.daily_avg_gross_revenue, c.net_revenue,
+  SELECT c.segment, c.raw_week, c.week, c.gross_revenue, c.daily_avg_gross_revenue, c.net_revenue,
          c.daily_avg_net_revenue, c.margin_percentage,
          c.gross_percentage_period_over_period_growth, c.net_percentage_period_over_period_growth,
          {rr('100 * (c.gross - r.gross)', 'r.gross')} AS gross_percentage_year_over_year_growth,
          {rr(f'{net_scale} * (c.net - r.net)', 'r.net')} AS net_percentage_year_over_year_growth
-  FROM c LEFT JOIN r USING (raw_week)
+  FROM c LEFT JOIN r USING (segment, raw_week)
 )"""
 
 
 CURRENT_YEAR_SECTION_SQL = f"""{_sections(WEEKLY_CTES)}
-SELECT * FROM cur ORDER BY raw_week
+SELECT * EXCLUDE (segment) FROM cur ORDER BY raw_week
 """
 
 PRIOR_YEAR_SECTION_SQL = f"""
@@ -199,21 +215,26 @@ FROM m WHERE period = 'prior' ORDER BY raw_week
 
 
 def comparison_report_sql(
-    segment_pred: str = "d.segment = 'Segment A'",
+    segment_pred: str = EXACT,
     fact_pred: str = "TRUE",
     net_scale: str = "1",
     divisor: str = "reference",
+    segments: str = SEGMENT_A,
+    keep_segment: bool = False,
 ) -> str:
-    """The 19-column report over qualifying rows chosen by the two predicates."""
-    return f"""{_sections(_weekly_ctes(segment_pred, fact_pred, divisor), net_scale)}
-SELECT cur.*, r.week AS week_2017, r.gross_revenue AS gross_revenue_2017,
+    """The 19-column report over qualifying rows chosen by the predicates,
+    one report per listed segment."""
+    lead = "cur.*" if keep_segment else "cur.* EXCLUDE (segment)"
+    order = "segment, raw_week" if keep_segment else "raw_week"
+    return f"""{_sections(_weekly_ctes(segment_pred, fact_pred, divisor, segments), net_scale)}
+SELECT {lead}, r.week AS week_2017, r.gross_revenue AS gross_revenue_2017,
        r.daily_avg_gross_revenue AS daily_avg_gross_revenue_2017,
        r.net_revenue AS net_revenue_2017, r.daily_avg_net_revenue AS daily_avg_net_revenue_2017,
        r.margin_percentage AS margin_percentage_2017,
        r.gross_percentage_period_over_period_growth AS gross_percentage_period_over_period_growth_2017,
        r.net_percentage_period_over_period_growth AS net_percentage_period_over_period_growth_2017
-FROM cur LEFT JOIN r USING (raw_week)
-ORDER BY raw_week
+FROM cur LEFT JOIN r USING (segment, raw_week)
+ORDER BY {order}
 """
 
 
@@ -226,6 +247,11 @@ REPORT_AS_LOADED_SQL = comparison_report_sql(fact_pred="f.loaded_at < TIMESTAMP
 SEGMENT_COLLATED_REPORT_SQL = comparison_report_sql(
     segment_pred=(
         "lower(strip_accents(trim(regexp_replace(replace(d.segment, chr(160), ' '), '\\s', ' ', 'g'))))"
-        " = 'segment a'"
+        " = lower(s.segment)"
     )
 )
+ALL_SEGMENTS_REPORT_SQL = comparison_report_sql(segments=ALL_SEGMENTS, keep_segment=True)
+ALL_SEGMENTS_WEEKLY_SUMMARY_SQL = f"""
+WITH {_weekly_ctes(segments=ALL_SEGMENTS)}
+SELECT segment, period, raw_week, week, gross_revenue, net_revenue, margin_percentage FROM m
+"""

@@ -9,11 +9,16 @@ date 2018-09-24. The operators they call take any parameters.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from periodlens.operators import calendar_tables, customers, estimates, history, quality, restatement
 from periodlens.operators import report as R
 from periodlens.operators.report import ReportSpec
-from periodlens.sources.readers import read_ledger
+from periodlens.operators.selection import segment_ytd_facts as _segment_ytd_facts
+from periodlens.plans.sql_entry import weekly_summary_query
+from periodlens.sources.readers import read_ledger, read_runs
 
 DEFAULT = ReportSpec()
 
@@ -92,14 +97,120 @@ def segment_collated_report(spark: SparkSession, root: str) -> DataFrame:
     return R.comparison_report(read_ledger(spark, root), ReportSpec(collated=True))
 
 
+def _midnight(day: dt.date) -> dt.datetime:
+    return dt.datetime.combine(day, dt.time())
+
+
 def report_as_loaded(spark: SparkSession, root: str) -> DataFrame:
     """The default report from rows loaded before midnight of its run date."""
-    spec = DEFAULT
-    known = ReportSpec(known_before=_midnight(spec.run_date))
+    known = ReportSpec(known_before=_midnight(DEFAULT.run_date))
     return R.comparison_report(read_ledger(spark, root), known)
 
 
-def _midnight(day):
-    import datetime as dt
+def week_calendar(spark: SparkSession, root: str) -> DataFrame:
+    return calendar_tables.week_calendar(read_ledger(spark, root).fact)
 
-    return dt.datetime.combine(day, dt.time())
+
+def comparison_periods(spark: SparkSession, root: str) -> DataFrame:
+    return calendar_tables.comparison_periods(read_runs(spark, f"{root}/report_runs.parquet"))
+
+
+def segment_ytd_facts(spark: SparkSession, root: str) -> DataFrame:
+    ledger = read_ledger(spark, root)
+    return _segment_ytd_facts(ledger.fact, ledger.dim, DEFAULT.segment, DEFAULT.period)
+
+
+def daily_totals(spark: SparkSession, root: str) -> DataFrame:
+    ledger = read_ledger(spark, root)
+    return history.daily_totals(ledger.fact, ledger.dim, DEFAULT.segment, DEFAULT.period)
+
+
+def dim_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.dim_duplicate_keys(read_ledger(spark, root).dim)
+
+
+def orphan_fact_customers(spark: SparkSession, root: str) -> DataFrame:
+    ledger = read_ledger(spark, root)
+    return quality.orphan_fact_customers(ledger.fact, ledger.dim)
+
+
+def fact_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
+    return quality.fact_duplicate_rows(read_ledger(spark, root).fact)
+
+
+def ledger_quality_checks(spark: SparkSession, root: str) -> DataFrame:
+    ledger = read_ledger(spark, root)
+    return quality.ledger_quality_checks(ledger.fact, ledger.dim)
+
+
+def report_exclusions(spark: SparkSession, root: str) -> DataFrame:
+    ledger = read_ledger(spark, root)
+    return quality.report_exclusions(ledger.fact, ledger.dim, DEFAULT.segment, DEFAULT.period)
+
+
+def week_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    weeks = R.weekly_totals(read_ledger(spark, root), DEFAULT)
+    return quality.week_coverage_gaps(weeks, DEFAULT.period)
+
+
+def segment_weekly_history(spark: SparkSession, root: str) -> DataFrame:
+    ledger = read_ledger(spark, root)
+    return history.segment_weekly_history(ledger.fact, ledger.dim)
+
+
+def all_segments_weekly_summary(spark: SparkSession, root: str) -> DataFrame:
+    ledger = read_ledger(spark, root)
+    return history.all_segments_weekly_summary(ledger.fact, ledger.dim, DEFAULT)
+
+
+def all_segments_report(spark: SparkSession, root: str) -> DataFrame:
+    ledger = read_ledger(spark, root)
+    return history.all_segments_report(ledger.fact, ledger.dim, DEFAULT)
+
+
+def campaign_ytd_comparison(spark: SparkSession, root: str) -> DataFrame:
+    ledger = read_ledger(spark, root)
+    return customers.campaign_ytd_comparison(ledger.fact, ledger.dim, DEFAULT.segment, DEFAULT.period)
+
+
+def yoy_customer_contribution(spark: SparkSession, root: str) -> DataFrame:
+    ledger = read_ledger(spark, root)
+    return customers.yoy_customer_contribution(ledger.fact, ledger.dim, DEFAULT.segment, DEFAULT.period)
+
+
+def yoy_top_decliners(spark: SparkSession, root: str) -> DataFrame:
+    return customers.yoy_top_decliners(yoy_customer_contribution(spark, root), 20)
+
+
+def late_row_restatement(spark: SparkSession, root: str) -> DataFrame:
+    ledger = read_ledger(spark, root)
+    return restatement.late_row_restatement(
+        ledger.fact, ledger.dim, DEFAULT.segment, DEFAULT.period, _midnight(DEFAULT.run_date)
+    )
+
+
+def weekly_active_customers_approx(spark: SparkSession, root: str) -> DataFrame:
+    ledger = read_ledger(spark, root)
+    return estimates.weekly_active_customers_approx(ledger.fact, ledger.dim, DEFAULT.segment, DEFAULT.period)
+
+
+def weekly_customer_net_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    ledger = read_ledger(spark, root)
+    return estimates.weekly_customer_net_quantiles_approx(
+        ledger.fact, ledger.dim, DEFAULT.segment, DEFAULT.period
+    )
+
+
+def weekly_gross_forecast(spark: SparkSession, root: str) -> DataFrame:
+    ledger = read_ledger(spark, root)
+    return estimates.weekly_gross_forecast(ledger.fact, ledger.dim, DEFAULT.segment, DEFAULT.period)
+
+
+def weekly_summary_sql(spark: SparkSession, root: str) -> DataFrame:
+    """The weekly summary through the parameterised SQL text, over views of
+    the two tables."""
+    ledger = read_ledger(spark, root)
+    ledger.fact.createOrReplaceTempView("fact_date_customer_campaign")
+    ledger.dim.createOrReplaceTempView("dim_customer")
+    period = DEFAULT.period
+    return weekly_summary_query(spark, DEFAULT.segment, period.start, period.as_of)
