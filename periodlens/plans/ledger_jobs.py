@@ -13,12 +13,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from periodlens.operators import calendar_tables, customers, estimates, history, quality, restatement
+from periodlens.operators import calendar_tables, customers, estimates, history, landing, quality, restatement
 from periodlens.operators import report as R
 from periodlens.operators.report import ReportSpec
 from periodlens.operators.selection import segment_ytd_facts as _segment_ytd_facts
 from periodlens.plans.sql_entry import weekly_summary_query
-from periodlens.sources.readers import read_ledger, read_runs
+from periodlens.sources.readers import read_landing, read_ledger, read_runs
 
 DEFAULT = ReportSpec()
 
@@ -214,3 +214,11 @@ def weekly_summary_sql(spark: SparkSession, root: str) -> DataFrame:
     ledger.dim.createOrReplaceTempView("dim_customer")
     period = DEFAULT.period
     return weekly_summary_query(spark, DEFAULT.segment, period.start, period.as_of)
+
+
+def landing_parse_validate(spark: SparkSession, root: str) -> DataFrame:
+    return landing.parse_validate(read_landing(spark, f"{root}/fact_landing.parquet"))
+
+
+def landing_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    return landing.quarantine(read_landing(spark, f"{root}/fact_landing.parquet"))
