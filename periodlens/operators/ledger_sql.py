@@ -269,3 +269,9 @@ SELECT a.raw_week, lpad(CAST(a.raw_week AS VARCHAR), 2, '0') || '_2018' AS week,
 FROM ahead a JOIN tr ON TRUE LEFT JOIN w ON w.raw_week = a.raw_week
 """
 
+
+# Every fact row, repeats included, with its declared types.
+WHOLE_FACT_SQL = """
+SELECT date, customer_id, campaign_id, revenue, cost, datacost, loaded_at
+FROM fact_date_customer_campaign
+"""

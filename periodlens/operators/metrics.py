@@ -27,7 +27,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from periodlens.functions.calendar import week_start
+from periodlens.functions.calendar import week_label, week_start
 from periodlens.functions.ratios import round_whole, rounded_ratio
 from periodlens.operators.weekly import DIVISOR_RULE, NET_YOY_SCALE, _unique
 
@@ -106,10 +106,10 @@ def side_by_side(metrics: DataFrame, keys: Sequence[str]) -> DataFrame:
     ``*_data`` whether it has data there. Conditional aggregation replaces a
     self-join, so the weekly frame is computed once.
     """
-    per_period = [*PERIOD_METRICS, "gross", "net", "has_data", "year"]
-    request_cols = [
-        c for c in _unique(["segment", NET_YOY_SCALE, DIVISOR_RULE, "run_date"]) if c not in keys
-    ]
+    # Labels are rebuilt from the integer year afterwards, so the aggregate
+    # holds fixed-width values only and runs as a hash aggregate.
+    per_period = [c for c in PERIOD_METRICS if c != "week"] + ["gross", "net", "has_data", "year"]
+    request_cols = [c for c in (NET_YOY_SCALE, "run_date") if c not in keys]
     is_cur = F.col("period") == "current"
     is_prior = F.col("period") == "prior"
     aggs = []
@@ -117,15 +117,13 @@ def side_by_side(metrics: DataFrame, keys: Sequence[str]) -> DataFrame:
         aggs.append(F.max(F.when(is_cur, F.col(c))).alias(c))
         aggs.append(F.max(F.when(is_prior, F.col(c))).alias(f"{c}_prior"))
     aggs += [F.max(F.when(is_cur, F.col(c))).alias(c) for c in request_cols]
-    aggs += [
-        F.max(F.when(is_prior, F.col("year"))).alias("prior_year_of_week"),
-        F.max(is_cur).alias("has_current"),
-        F.max(is_prior).alias("has_prior"),
-    ]
+    aggs += [F.max(is_cur).alias("has_current"), F.max(is_prior).alias("has_prior")]
     wide = metrics.groupBy(*keys, "raw_week").agg(*aggs)
     scale = F.col(NET_YOY_SCALE).cast("decimal(3,0)")
     return wide.withColumns(
         {
+            "week": week_label("raw_week", "year"),
+            "week_prior": week_label("raw_week", "year_prior"),
             "gross_percentage_year_over_year_growth": growth(F.col("gross"), F.col("gross_prior")),
             "net_percentage_year_over_year_growth": growth(F.col("net"), F.col("net_prior"), scale),
         }

@@ -18,6 +18,7 @@ from periodlens.operators import report as R
 from periodlens.operators.report import ReportSpec
 from periodlens.operators.selection import segment_ytd_facts as _segment_ytd_facts
 from periodlens.plans.sql_entry import weekly_summary_query
+from periodlens.sources.date_ranges import monthly_bounds, split_by_date_ranges
 from periodlens.sources.readers import read_landing, read_ledger, read_runs
 
 DEFAULT = ReportSpec()
@@ -222,3 +223,11 @@ def landing_parse_validate(spark: SparkSession, root: str) -> DataFrame:
 
 def landing_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return landing.quarantine(read_landing(spark, f"{root}/fact_landing.parquet"))
+
+
+def ledger_database_read(spark: SparkSession, root: str) -> DataFrame:
+    """The fact split into monthly date ranges over 2016-2018 and read back,
+    NULL dates in the first range; with a JDBC URL the same ranges become
+    parallel queries (see :func:`periodlens.sources.date_ranges.read_jdbc_ledger`)."""
+    bounds = monthly_bounds(dt.date(2016, 1, 1), dt.date(2019, 1, 1))
+    return split_by_date_ranges(read_ledger(spark, root).fact, bounds)
