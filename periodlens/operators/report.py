@@ -20,7 +20,14 @@ from pyspark.sql import functions as F
 from periodlens.functions.periods import ReportPeriod
 from periodlens.operators.metrics import PERIOD_METRICS, side_by_side, week_metrics
 from periodlens.operators.selection import segment_matches
-from periodlens.operators.weekly import request_weekly_totals, single_request
+from periodlens.operators.weekly import (
+    request_periods,
+    request_weekly_totals,
+    segment_daily_totals,
+    single_request,
+    with_period_dates,
+)
+from periodlens.operators.weekly import weekly_totals as weekly_totals_of
 from periodlens.sources.readers import Ledger
 
 MONEY_SUM = "decimal(38,4)"
@@ -232,7 +239,17 @@ def comparison_reports(
     when given, must keep every fact row any request reads; it reaches the
     scan. Output: ``keys``, then the 19 report columns.
     """
-    weekly = request_weekly_totals(fact, matches, requests, keys, date_filter)
+    return reports_from_daily(segment_daily_totals(fact, matches, date_filter), requests, keys, prior_suffix)
+
+
+def reports_from_daily(
+    daily: DataFrame, requests: DataFrame, keys: Sequence[str], prior_suffix: str = "_prior"
+) -> DataFrame:
+    """Reports for a table of requests from per-``(segment, date)`` totals
+    (``revenue``, ``cost``, ``datacost``, ``row_count``), such as a table kept
+    current by a stream."""
+    periods = request_periods(with_period_dates(requests), keys)
+    weekly = weekly_totals_of(daily, periods, keys)
     wide = side_by_side(week_metrics(weekly, keys), keys)
     return (
         wide.where("has_current")

@@ -89,14 +89,20 @@ class LandingStore:
     def batch_ids(self) -> set:
         return {r.get("batch_id") for r in self.log.records() if r.get("batch_id") is not None}
 
-    def load(self, lines: DataFrame, batch_id=None) -> dict | None:
+    def load(self, lines: DataFrame, batch_id=None, skip_done_deliveries: bool = True) -> dict | None:
         """Load landing ``lines`` (any deliveries, repeats allowed): skip lines
         already stored, commit the rest. Returns the commit record, or None
-        when there was nothing to do."""
-        deliveries = lines.select(*DELIVERY_KEY).distinct().join(
-            self.deliveries(), list(DELIVERY_KEY), "left_anti"
-        )
-        fresh = lines.join(deliveries, list(DELIVERY_KEY), "left_semi")
+        when there was nothing to do.
+
+        With ``skip_done_deliveries`` whole deliveries recorded as done are
+        skipped before parsing; that needs every batch to hold whole
+        deliveries, as time-bounded runs do. Streams, whose batches may split a
+        delivery, rely on the line keys alone.
+        """
+        deliveries = lines.select(*DELIVERY_KEY).distinct()
+        if skip_done_deliveries:
+            deliveries = deliveries.join(self.deliveries(), list(DELIVERY_KEY), "left_anti")
+        fresh = lines.join(deliveries, list(DELIVERY_KEY), "left_semi") if skip_done_deliveries else lines
         known = self.ledger().select(*LINE_KEY).unionByName(self.quarantine().select(*LINE_KEY))
         parsed = parse_lines(first_deliveries(fresh)).join(known, list(LINE_KEY), "left_anti")
         parsed = parsed.persist()
