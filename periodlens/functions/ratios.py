@@ -18,8 +18,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def rounded_ratio(numerator: Column, denominator: Column) -> Column:
-    """``numerator / denominator`` rounded half away from zero, as bigint."""
+def rounded_ratio_sql(numerator: str, denominator: str) -> str:
+    """:func:`rounded_ratio` as SQL text over two SQL expressions."""
+    n, d = f"({numerator})", f"({denominator})"
+    q = f"((abs{n} + abs{n} + abs{d}) div nullif(abs{d} + abs{d}, 0))"
+    return f"CAST(CASE WHEN ({n} < 0) <> ({d} < 0) THEN -{q} ELSE {q} END AS BIGINT)"
+
+
+def rounded_ratio(numerator: Column | str, denominator: Column | str) -> Column:
+    """``numerator / denominator`` rounded half away from zero, as bigint.
+
+    Either argument may be SQL text; with both as text the whole expression
+    is parsed once by Spark instead of being assembled call by call."""
+    if isinstance(numerator, str) and isinstance(denominator, str):
+        return F.expr(rounded_ratio_sql(numerator, denominator))
+    numerator = F.expr(numerator) if isinstance(numerator, str) else numerator
+    denominator = F.expr(denominator) if isinstance(denominator, str) else denominator
     an = F.abs(numerator)
     ad = F.abs(denominator)
     divisor = F.nullif(ad + ad, F.lit(0))

@@ -24,11 +24,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from periodlens.functions.calendar import week_label, week_start
-from periodlens.functions.ratios import round_whole, rounded_ratio
+from periodlens.functions.ratios import rounded_ratio, rounded_ratio_sql
 from periodlens.operators.weekly import DIVISOR_RULE, NET_YOY_SCALE, _unique
 
 
@@ -53,15 +52,24 @@ YOY_METRICS = ("gross_percentage_year_over_year_growth", "net_percentage_year_ov
 
 def reference_day_count():
     """Days the original report divides a week by: ``min(7, run_date - first_date)``."""
-    return F.least(F.lit(7), F.datediff("run_date", "first_date"))
+    return F.expr(REFERENCE_DAY_COUNT)
 
 
 def calendar_day_count():
     """Days of the week's Sunday-to-Saturday span inside 1 January .. cutoff."""
-    sunday = week_start("first_date")
-    lo = F.greatest(sunday, F.col("start"))
-    hi = F.least(F.date_add(sunday, 6), F.col("as_of"))
-    return F.datediff(hi, lo) + 1
+    return F.expr(CALENDAR_DAY_COUNT)
+
+
+REFERENCE_DAY_COUNT = "least(7, datediff(run_date, first_date))"
+_SUNDAY = "date_sub(first_date, dayofweek(first_date) - 1)"
+CALENDAR_DAY_COUNT = (
+    f"datediff(least(date_add({_SUNDAY}, 6), as_of), greatest({_SUNDAY}, start)) + 1"
+)
+
+
+def growth_sql(current: str, previous: str, scale: str = "100BD") -> str:
+    """SQL for ``scale * (current - previous) / previous``, rounded."""
+    return rounded_ratio_sql(f"{scale} * ({current} - {previous})", previous)
 
 
 def growth(current, previous, scale=None):
@@ -72,28 +80,28 @@ def growth(current, previous, scale=None):
 
 def week_metrics(weekly: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add every per-period metric to a weekly totals frame."""
-    data_rows = Window.partitionBy(*_unique([*keys, "period", "has_data"])).orderBy("raw_week")
-    divisor = F.when(F.col(DIVISOR_RULE) == "calendar", F.col("calendar_day_count")).otherwise(
-        F.col("reference_day_count")
+    part = ", ".join(f"`{c}`" for c in _unique([*keys, "period", "has_data"]))
+    data_rows = f"OVER (PARTITION BY {part} ORDER BY raw_week)"
+    staged = weekly.selectExpr(
+        "*",
+        f"{REFERENCE_DAY_COUNT} AS reference_day_count",
+        f"{CALENDAR_DAY_COUNT} AS calendar_day_count",
+        f"lag(gross) {data_rows} AS prev_gross",
+        f"lag(net) {data_rows} AS prev_net",
     )
-    return weekly.withColumns(
-        {
-            "gross_revenue": round_whole(F.col("gross")),
-            "net_revenue": round_whole(F.col("net")),
-            "margin_percentage": rounded_ratio(hundred() * F.col("net"), F.col("gross")),
-            "reference_day_count": reference_day_count(),
-            "calendar_day_count": calendar_day_count(),
-            "prev_gross": F.lag("gross").over(data_rows),
-            "prev_net": F.lag("net").over(data_rows),
-        }
-    ).withColumns(
-        {
-            "day_divisor": divisor,
-            "daily_avg_gross_revenue": rounded_ratio(F.col("gross"), divisor),
-            "daily_avg_net_revenue": rounded_ratio(F.col("net"), divisor),
-            "gross_percentage_period_over_period_growth": growth(F.col("gross"), F.col("prev_gross")),
-            "net_percentage_period_over_period_growth": growth(F.col("net"), F.col("prev_net")),
-        }
+    return staged.selectExpr(
+        "*",
+        "CAST(round(gross, 0) AS BIGINT) AS gross_revenue",
+        "CAST(round(net, 0) AS BIGINT) AS net_revenue",
+        f"{rounded_ratio_sql('100BD * net', 'gross')} AS margin_percentage",
+        f"CASE WHEN {DIVISOR_RULE} = 'calendar' THEN calendar_day_count"
+        " ELSE reference_day_count END AS day_divisor",
+    ).selectExpr(
+        "*",
+        f"{rounded_ratio_sql('gross', 'day_divisor')} AS daily_avg_gross_revenue",
+        f"{rounded_ratio_sql('net', 'day_divisor')} AS daily_avg_net_revenue",
+        f"{growth_sql('gross', 'prev_gross')} AS gross_percentage_period_over_period_growth",
+        f"{growth_sql('net', 'prev_net')} AS net_percentage_period_over_period_growth",
     )
 
 
@@ -103,30 +111,31 @@ def side_by_side(metrics: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Values of the prior period carry the suffix ``_prior``; ``has_current`` and
     ``has_prior`` tell whether each period lists the week (week 0 always), and
-    ``*_data`` whether it has data there. Conditional aggregation replaces a
-    self-join, so the weekly frame is computed once.
+    ``has_data``/``has_data_prior`` whether it has data there. Conditional
+    aggregation replaces a self-join, so the weekly frame is computed once.
+    Labels are rebuilt from the integer year afterwards, so the aggregate holds
+    fixed-width values only and runs as a hash aggregate.
     """
-    # Labels are rebuilt from the integer year afterwards, so the aggregate
-    # holds fixed-width values only and runs as a hash aggregate.
     per_period = [c for c in PERIOD_METRICS if c != "week"] + ["gross", "net", "has_data", "year"]
     request_cols = [c for c in (NET_YOY_SCALE, "run_date") if c not in keys]
-    is_cur = F.col("period") == "current"
-    is_prior = F.col("period") == "prior"
     aggs = []
     for c in per_period:
-        aggs.append(F.max(F.when(is_cur, F.col(c))).alias(c))
-        aggs.append(F.max(F.when(is_prior, F.col(c))).alias(f"{c}_prior"))
-    aggs += [F.max(F.when(is_cur, F.col(c))).alias(c) for c in request_cols]
-    aggs += [F.max(is_cur).alias("has_current"), F.max(is_prior).alias("has_prior")]
+        aggs.append(F.expr(f"max(CASE WHEN period = 'current' THEN `{c}` END) AS `{c}`"))
+        aggs.append(F.expr(f"max(CASE WHEN period = 'prior' THEN `{c}` END) AS `{c}_prior`"))
+    aggs += [F.expr(f"max(CASE WHEN period = 'current' THEN `{c}` END) AS `{c}`") for c in request_cols]
+    aggs += [
+        F.expr("max(period = 'current') AS has_current"),
+        F.expr("max(period = 'prior') AS has_prior"),
+    ]
     wide = metrics.groupBy(*keys, "raw_week").agg(*aggs)
-    scale = F.col(NET_YOY_SCALE).cast("decimal(3,0)")
-    return wide.withColumns(
-        {
-            "week": week_label("raw_week", "year"),
-            "week_prior": week_label("raw_week", "year_prior"),
-            "gross_percentage_year_over_year_growth": growth(F.col("gross"), F.col("gross_prior")),
-            "net_percentage_year_over_year_growth": growth(F.col("net"), F.col("net_prior"), scale),
-        }
+    label = "concat(lpad(CAST(raw_week AS STRING), 2, '0'), '_', CAST({} AS STRING))"
+    return wide.selectExpr(
+        "*",
+        f"{label.format('year')} AS week",
+        f"{label.format('year_prior')} AS week_prior",
+        f"{growth_sql('gross', 'gross_prior')} AS gross_percentage_year_over_year_growth",
+        f"{growth_sql('net', 'net_prior', f'CAST({NET_YOY_SCALE} AS DECIMAL(3,0))')}"
+        " AS net_percentage_year_over_year_growth",
     )
 
 

@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from periodlens.functions.calendar import sunday_week, week_label
+from periodlens.functions.calendar import sunday_week
 from periodlens.functions.periods import period_columns
 
 MEASURES = ("revenue", "cost", "datacost")
@@ -139,13 +139,12 @@ def weekly_totals(daily: DataFrame, periods: DataFrame, keys: Sequence[str]) ->
         F.min("date").alias("first_date"),
         F.sum("row_count").alias("row_count"),
     )
-    return weekly.withColumns(
-        {
-            "week": week_label("raw_week", "year"),
-            "gross": F.col("revenue") + F.col("cost") + F.col("datacost"),
-            "net": F.col("revenue"),
-            "has_data": F.col("row_count") > 0,
-        }
+    return weekly.selectExpr(
+        "*",
+        "concat(lpad(CAST(raw_week AS STRING), 2, '0'), '_', CAST(year AS STRING)) AS week",
+        "revenue + cost + datacost AS gross",
+        "revenue AS net",
+        "row_count > 0 AS has_data",
     )
 
 
