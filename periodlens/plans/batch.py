@@ -80,7 +80,8 @@ def build_reports(
         sub = requests.where(F.col(key).isin(keys))
         date_filter = ranges_filter(merged_ranges([ReportPeriod.of(d) for _, d in chunk]))
         reports = comparison_reports(ledger.fact, matches, sub, [key], date_filter, "_prior")
-        named = reports.join(sub.select(key, report_name.alias("report")), key)
+        # One task per report folder, so each report is a single file.
+        named = reports.join(sub.select(key, report_name.alias("report")), key).repartition("report")
         version = unique_name("c")
         named.write.mode("errorifexists").partitionBy("report").parquet(f"{out_root}/{version}")
         log.append({"data": version, "keys": [str(k) for k in keys]})
@@ -151,7 +152,7 @@ def build_report_history(
     first_run: dt.date,
     last_run: dt.date,
     out_root: str,
-    chunk_size: int = 92,
+    chunk_size: int = 183,
 ) -> DataFrame:
     """The report for every run date in a range, as a daily schedule would
     have published it (``report_<cutoff>`` per run date), resuming at the first
