@@ -255,3 +255,102 @@ ALL_SEGMENTS_WEEKLY_SUMMARY_SQL = f"""
 WITH {_weekly_ctes(segments=ALL_SEGMENTS)}
 SELECT segment, period, raw_week, week, gross_revenue, net_revenue, margin_percentage FROM m
 """
+
+
+def requests_report_sql(requests: str, key: str) -> str:
+    """The 19-column report of every request in ``requests`` (SQL yielding
+    ``key, segment, run_date, net_yoy_scale, day_count``), each with its own
+    periods and options; prior-year columns end in ``_prior``."""
+    ref = "least(7, date_diff('day', first_date, run_date))"
+    cal = (
+        "date_diff('day', greatest(first_date - CAST(dayofweek(first_date) AS INT), start), "
+        "least(first_date - CAST(dayofweek(first_date) AS INT) + 6, as_of)) + 1"
+    )
+    prior_cols = ", ".join(
+        f"r.{c} AS {c}_prior"
+        for c in (
+            "week", "gross_revenue", "daily_avg_gross_revenue", "net_revenue", "daily_avg_net_revenue",
+            "margin_percentage", "gross_percentage_period_over_period_growth",
+            "net_percentage_period_over_period_growth",
+        )
+    )
+    return f"""
+WITH req AS ({requests}),
+rq AS (
+  SELECT {key} AS k, segment, net_yoy_scale, day_count, run_date,
+         CAST(run_date - 1 AS DATE) AS as_of,
+         CAST((run_date - 1) - INTERVAL 1 YEAR AS DATE) AS prior_as_of
+  FROM req
+),
+p AS (
+  SELECT k, segment, net_yoy_scale, day_count, 'current' AS period,
+         CAST(year(as_of) AS INT) AS year, make_date(year(as_of), 1, 1) AS start, as_of,
+         run_date
+  FROM rq
+  UNION ALL
+  SELECT k, segment, net_yoy_scale, day_count, 'prior', CAST(year(as_of) - 1 AS INT),
+         make_date(year(as_of) - 1, 1, 1), prior_as_of, CAST(prior_as_of + 1 AS DATE)
+  FROM rq
+),
+q AS (
+  SELECT p.k, p.period, f.date, f.revenue, f.cost, f.datacost
+  FROM fact_date_customer_campaign f
+  JOIN dim_customer d ON d.customer_id = f.customer_id
+  JOIN p ON d.segment = p.segment AND f.date BETWEEN p.start AND p.as_of
+),
+w AS (
+  SELECT k, period, CAST(strftime(date, '%U') AS INT) AS raw_week,
+         sum(revenue) AS revenue, sum(cost) AS cost, sum(datacost) AS datacost,
+         min(date) AS first_date, count(*) AS row_count
+  FROM q GROUP BY ALL
+),
+wk AS (
+  SELECT p.*, w.raw_week, w.revenue, w.cost, w.datacost, w.first_date, w.row_count, TRUE AS has_data
+  FROM w JOIN p USING (k, period)
+  UNION ALL
+  SELECT p.*, 0, NULL, NULL, NULL, NULL, 0, FALSE FROM p
+  WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.k = p.k AND w.period = p.period AND w.raw_week = 0)
+),
+t AS (
+  SELECT *, revenue + cost + datacost AS gross, revenue AS net,
+         lpad(CAST(raw_week AS VARCHAR), 2, '0') || '_' || CAST(year AS VARCHAR) AS week,
+         CASE WHEN day_count = 'calendar' THEN {cal} ELSE {ref} END AS divisor
+  FROM wk
+),
+m AS (
+  SELECT *,
+    {whole('gross')} AS gross_revenue,
+    {whole('net')} AS net_revenue,
+    {rr('100 * net', 'gross')} AS margin_percentage,
+    {rr('gross', 'divisor')} AS daily_avg_gross_revenue,
+    {rr('net', 'divisor')} AS daily_avg_net_revenue,
+    {rr('100 * (gross - lag(gross) OVER wd)', 'lag(gross) OVER wd')}
+      AS gross_percentage_period_over_period_growth,
+    {rr('100 * (net - lag(net) OVER wd)', 'lag(net) OVER wd')}
+      AS net_percentage_period_over_period_growth
+  FROM t
+  WINDOW wd AS (PARTITION BY k, period, has_data ORDER BY raw_week)
+),
+c AS (SELECT * FROM m WHERE period = 'current'),
+r AS (SELECT * FROM m WHERE period = 'prior')
+SELECT c.k AS {key}, c.raw_week, c.week, c.gross_revenue, c.daily_avg_gross_revenue, c.net_revenue,
+       c.daily_avg_net_revenue, c.margin_percentage,
+       c.gross_percentage_period_over_period_growth, c.net_percentage_period_over_period_growth,
+       {rr('100 * (c.gross - r.gross)', 'r.gross')} AS gross_percentage_year_over_year_growth,
+       {rr('c.net_yoy_scale * (c.net - r.net)', 'r.net')} AS net_percentage_year_over_year_growth,
+       {prior_cols}
+FROM c LEFT JOIN r ON r.k = c.k AND r.raw_week = c.raw_week
+ORDER BY {key}, raw_week
+"""
+
+
+REPORT_REQUESTS_BATCH_SQL = requests_report_sql(
+    "SELECT run_id, segment, run_date, net_yoy_scale, day_count FROM report_runs WHERE segment IS NOT NULL",
+    "run_id",
+)
+DAILY_REPORT_HISTORY_SQL = requests_report_sql(
+    "SELECT CAST(d AS DATE) AS run_date, 'Segment A' AS segment, 1 AS net_yoy_scale,"
+    " 'reference' AS day_count"
+    " FROM unnest(generate_series(DATE '2018-01-01', DATE '2018-12-31', INTERVAL 1 DAY)) t(d)",
+    "run_date",
+)

@@ -93,3 +93,17 @@ def test_history_resumes_without_rebuilding(spark, ledger, scratch):
     assert sorted(got) == [first + dt.timedelta(days=i) for i in range(20)]
     for day in (first, dt.date(2018, 1, 2), dt.date(2018, 1, 15), last):
         assert got[day] == rows(comparison_report(ledger, ReportSpec(run_date=day))), day
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_batch_and_history_match_reference_sql(spark, data_dir, scratch, folder):
+    from oracle import assert_same
+
+    from periodlens.operators.report_sql import DAILY_REPORT_HISTORY_SQL, REPORT_REQUESTS_BATCH_SQL
+
+    root = os.path.join(data_dir, folder)
+    led = read_ledger(spark, root)
+    runs = read_runs(spark, os.path.join(root, "report_runs.parquet"))
+    assert_same(B.build_requested_reports(led, runs, f"{scratch}/b"), REPORT_REQUESTS_BATCH_SQL, root)
+    history = B.build_report_history(led, ReportSpec(), dt.date(2018, 1, 1), dt.date(2018, 12, 31), f"{scratch}/h")
+    assert_same(history, DAILY_REPORT_HISTORY_SQL, root)
