@@ -275,3 +275,31 @@ WHOLE_FACT_SQL = """
 SELECT date, customer_id, campaign_id, revenue, cost, datacost, loaded_at
 FROM fact_date_customer_campaign
 """
+
+YOY_CUSTOMER_MOVEMENT_SQL = f"""
+WITH q AS (
+  SELECT {_PERIOD} AS period, f.customer_id,
+         coalesce(f.revenue, 0) + coalesce(f.cost, 0) + coalesce(f.datacost, 0) AS g
+  {_QUALIFYING}
+),
+c AS (
+  SELECT customer_id,
+    coalesce(sum(g) FILTER (WHERE period = 'current'), 0) AS gc,
+    coalesce(sum(g) FILTER (WHERE period = 'prior'), 0) AS gp,
+    count(*) FILTER (WHERE period = 'current') AS nc,
+    count(*) FILTER (WHERE period = 'prior') AS np
+  FROM q GROUP BY customer_id
+),
+m AS (
+  SELECT CASE WHEN np = 0 THEN 'new' WHEN nc = 0 THEN 'lost' WHEN gc > gp THEN 'grown'
+              WHEN gc < gp THEN 'declined' ELSE 'flat' END AS movement, gc, gp
+  FROM c
+),
+classes AS (SELECT * FROM (VALUES ('new'), ('lost'), ('grown'), ('declined'), ('flat')) t(movement))
+SELECT classes.movement, CAST(count(m.movement) AS BIGINT) AS customers,
+       CAST(coalesce(sum(m.gc), 0) AS DECIMAL(38,4)) AS gross_current,
+       CAST(coalesce(sum(m.gp), 0) AS DECIMAL(38,4)) AS gross_prior,
+       CAST(coalesce(sum(m.gc - m.gp), 0) AS DECIMAL(38,4)) AS gross_change
+FROM classes LEFT JOIN m USING (movement)
+GROUP BY classes.movement
+"""

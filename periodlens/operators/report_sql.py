@@ -354,3 +354,12 @@ DAILY_REPORT_HISTORY_SQL = requests_report_sql(
     " FROM unnest(generate_series(DATE '2018-01-01', DATE '2018-12-31', INTERVAL 1 DAY)) t(d)",
     "run_date",
 )
+
+SEGMENT_GROSS_SHARE_SQL = f"""
+WITH {_weekly_ctes(segments=ALL_SEGMENTS)},
+cw AS (SELECT raw_week, week, segment, gross FROM m WHERE period = 'current' AND has_data)
+SELECT raw_week, week, segment, CAST(gross AS DECIMAL(38,4)) AS gross,
+       CAST(sum(gross) OVER (PARTITION BY raw_week) AS DECIMAL(38,4)) AS total_gross,
+       {rr('100 * gross', 'sum(gross) OVER (PARTITION BY raw_week)')} AS share_percentage
+FROM cw
+"""

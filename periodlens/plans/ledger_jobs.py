@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from periodlens.operators import calendar_tables, customers, estimates, history, landing, quality, restatement
+from periodlens.operators import calendar_tables, customers, estimates, history, landing, mix, quality, restatement
 from periodlens.operators import report as R
 from periodlens.operators.report import ReportSpec
 from periodlens.operators.selection import segment_ytd_facts as _segment_ytd_facts
@@ -231,3 +231,13 @@ def ledger_database_read(spark: SparkSession, root: str) -> DataFrame:
     parallel queries (see :func:`periodlens.sources.date_ranges.read_jdbc_ledger`)."""
     bounds = monthly_bounds(dt.date(2016, 1, 1), dt.date(2019, 1, 1))
     return split_by_date_ranges(read_ledger(spark, root).fact, bounds)
+
+
+def yoy_customer_movement(spark: SparkSession, root: str) -> DataFrame:
+    ledger = read_ledger(spark, root)
+    return mix.yoy_customer_movement(ledger.fact, ledger.dim, DEFAULT.segment, DEFAULT.period)
+
+
+def segment_gross_share(spark: SparkSession, root: str) -> DataFrame:
+    ledger = read_ledger(spark, root)
+    return mix.segment_gross_share(ledger.fact, ledger.dim, DEFAULT)
