@@ -13,8 +13,8 @@ All metrics come from the unrounded weekly sums and are rounded once, with
   with data of the same period. Missing weeks are skipped, the padded week 0
   is not a week with data, and growth never crosses into the other year;
 * year-over-year growth: ``100 * (c - p) / p`` for gross, and
-  ``scale * (c - p) / p`` for net, where scale 1 reproduces the original
-  report's ratio and 100 gives a percentage.
+  ``scale * (c - p) / p`` for net, where scale 1 gives the standard
+  layout's ratio and 100 a percentage.
 
 Windows are partitioned by request and period, so each holds at most 54 rows.
 """
@@ -51,7 +51,7 @@ YOY_METRICS = ("gross_percentage_year_over_year_growth", "net_percentage_year_ov
 
 
 def reference_day_count():
-    """Days the original report divides a week by: ``min(7, run_date - first_date)``."""
+    """Days the standard layout divides a week by: ``min(7, run_date - first_date)``."""
     return F.expr(REFERENCE_DAY_COUNT)
 
 

@@ -52,10 +52,11 @@ PRIOR_SECTION_COLUMNS = ("raw_week", *PERIOD_METRICS)
 class ReportSpec:
     """One report: segment, run date and options.
 
-    ``net_yoy_scale`` 1 prints net year-over-year growth as the original
-    report does, a rounded ratio (+30% shows as 0); 100 prints a percentage.
-    ``divisor_rule`` 'reference' divides daily averages as the original report
-    does; 'calendar' divides by the week's calendar days within the year to
+    ``net_yoy_scale`` 1 prints net year-over-year growth as the report's
+    standard layout does, a rounded ratio (+30% shows as 0); 100 prints a
+    percentage. ``divisor_rule`` 'reference' divides daily averages by
+    ``min(7, run date - first date of the week)``, the standard layout's
+    divisor; 'calendar' divides by the week's calendar days within the year to
     date. ``collated`` matches segment names regardless of case, accents and
     surrounding white space. ``known_before`` keeps only fact rows loaded
     before that time, to rebuild a report as it could have been run then.
@@ -127,7 +128,7 @@ def week_zero_padding(ledger: Ledger, spec: ReportSpec) -> DataFrame:
 
 
 def week_day_spans(ledger: Ledger, spec: ReportSpec) -> DataFrame:
-    """The original report's daily-average divisor of every week with data."""
+    """The standard daily-average divisor of every week with data."""
     m = report_metrics(ledger, spec).where("has_data")
     return m.select(
         "period",

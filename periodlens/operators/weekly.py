@@ -29,7 +29,7 @@ from periodlens.functions.periods import period_columns
 MEASURES = ("revenue", "cost", "datacost")
 
 # Per-request options a report can carry.
-NET_YOY_SCALE = "net_yoy_scale"  # 1: net YoY as a ratio, as printed originally; 100: a percentage
+NET_YOY_SCALE = "net_yoy_scale"  # 1: net YoY as a rounded ratio (standard layout); 100: a percentage
 DIVISOR_RULE = "divisor_rule"  # 'reference' or 'calendar' daily-average divisor
 
 

@@ -45,8 +45,8 @@ def D(x):
     return None if x is None else Decimal(str(x))
 
 
-# Dimension and fact of the hand-sized ledger: two years around a 2018-01-22
-# run date, with one row per edge case (listed beside each row).
+# Dimension and fact of a hand-sized ledger made up for the tests: two years
+# around a 2018-01-22 run date, one row per edge case (listed beside each row).
 SMALL_DIM = [(1, "Segment A"), (2, "Segment A"), (3, "Segment B"), (4, None)]
 SMALL_FACT = [
     ("2017-01-01", 1, 100, 80, 20),  # a year without a week 0
