@@ -91,24 +91,23 @@ def ledger_quality_checks(fact: DataFrame, dim: DataFrame) -> DataFrame:
     segment (NULL counts as one); NULL segments; rows whose segment differs
     from another segment text only in case or surrounding white space.
     """
-    nulls = fact.agg(
+    # One per-customer aggregate, left-joined to the dimension's distinct keys,
+    # gives the NULL counts and the unknown-customer count in one pass.
+    per_customer = fact.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("n"),
         *[
-            F.count(F.when(F.col(c).isNull(), 1)).alias(f"null_{name}")
-            for c, name in (
-                ("date", "date"),
-                ("customer_id", "customer"),
-                ("revenue", "revenue"),
-                ("cost", "cost"),
-                ("datacost", "datacost"),
-            )
-        ]
-    )
-    keys = dim.select("customer_id").distinct()
-    per_customer = fact.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("n")
+            F.count(F.when(F.col(c).isNull(), 1)).alias(f"nulls_{c}")
+            for c in ("date", "revenue", "cost", "datacost")
+        ],
     )
-    unknown = per_customer.join(keys, "customer_id", "left_anti").agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("unknown_customer")
+    keys = dim.select("customer_id").distinct().withColumn("known", F.lit(True))
+    flagged = per_customer.join(keys, "customer_id", "left")
+    unknown_rows = F.when(F.col("customer_id").isNotNull() & F.col("known").isNull(), F.col("n"))
+    nulls = flagged.agg(
+        F.coalesce(F.sum("nulls_date"), F.lit(0)).alias("null_date"),
+        F.coalesce(F.sum(F.when(F.col("customer_id").isNull(), F.col("n"))), F.lit(0)).alias("null_customer"),
+        *[F.coalesce(F.sum(f"nulls_{c}"), F.lit(0)).alias(f"null_{c}") for c in ("revenue", "cost", "datacost")],
+        F.coalesce(F.sum(unknown_rows), F.lit(0)).alias("unknown_customer"),
     )
     repeated = fact_duplicate_rows(fact).agg(
         F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("repeated_row")
@@ -134,7 +133,7 @@ def ledger_quality_checks(fact: DataFrame, dim: DataFrame) -> DataFrame:
     unmatched = variants.agg(
         F.coalesce(F.sum(F.when(F.col("texts") > 1, F.col("n"))), F.lit(0)).alias("unmatched_spelling")
     )
-    parts = [nulls, unknown, repeated, dim_keys, null_segment, unmatched]
+    parts = [nulls, repeated, dim_keys, null_segment, unmatched]
     rows = None
     for part in parts:
         checks = [(t, c) for t, c in QUALITY_CHECKS if c in part.columns]

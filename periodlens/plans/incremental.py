@@ -46,7 +46,9 @@ from periodlens.sources.schemas import LANDING_SCHEMA
 
 DELIVERY_KEY = ("source_file", "received_at")
 _fields = {f.name: f for f in LANDING_SCHEMA.fields}
-DELIVERY_SCHEMA = T.StructType([_fields[c] for c in DELIVERY_KEY])
+# Each delivery record names the ledger batch its lines went to, so a later
+# run reads only the batches holding the same source files.
+DELIVERY_SCHEMA = T.StructType([*[_fields[c] for c in DELIVERY_KEY], T.StructField("batch", T.StringType())])
 
 
 def _parsed_schema() -> T.StructType:
@@ -71,12 +73,20 @@ class LandingStore:
         self.root = root.rstrip("/")
         self.log = CommitLog(spark, f"{self.root}/_commits")
 
-    def _read(self, part: str, schema: T.StructType) -> DataFrame:
-        paths = [f"{self.root}/{part}/{r[part]}" for r in self.log.records()]
+    def _read(self, part: str, schema: T.StructType, batches: set[str] | None = None) -> DataFrame:
+        records = self.log.records()
+        if batches is not None:
+            records = [r for r in records if r["ledger"] in batches]
+        paths = [f"{self.root}/{part}/{r[part]}" for r in records]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def batches_with_files(self, files: DataFrame) -> set[str]:
+        """Names of the stored batches holding lines of any of ``files``."""
+        hits = self.deliveries().join(files, "source_file", "left_semi").select("batch").distinct()
+        return {r["batch"] for r in hits.collect()}
+
     def ledger(self) -> DataFrame:
         return self._read("ledger", PARSED_SCHEMA)
 
@@ -103,7 +113,10 @@ class LandingStore:
         if skip_done_deliveries:
             deliveries = deliveries.join(self.deliveries(), list(DELIVERY_KEY), "left_anti")
         fresh = lines.join(deliveries, list(DELIVERY_KEY), "left_semi") if skip_done_deliveries else lines
-        known = self.ledger().select(*LINE_KEY).unionByName(self.quarantine().select(*LINE_KEY))
+        batches = self.batches_with_files(fresh.select("source_file").distinct())
+        known = self._read("ledger", PARSED_SCHEMA, batches).select(*LINE_KEY).unionByName(
+            self._read("quarantine", QUARANTINE_SCHEMA, batches).select(*LINE_KEY)
+        )
         parsed = parse_lines(first_deliveries(fresh)).join(known, list(LINE_KEY), "left_anti")
         parsed = parsed.persist()
         try:
@@ -115,7 +128,9 @@ class LandingStore:
             rejected_rows(parsed).write.mode("errorifexists").parquet(
                 f"{self.root}/quarantine/{names['quarantine']}"
             )
-            deliveries.write.mode("errorifexists").parquet(f"{self.root}/deliveries/{names['deliveries']}")
+            deliveries.withColumn("batch", F.lit(names["ledger"])).write.mode("errorifexists").parquet(
+                f"{self.root}/deliveries/{names['deliveries']}"
+            )
             return self.log.append({**names, "batch_id": batch_id})
         finally:
             parsed.unpersist()

@@ -18,7 +18,7 @@ from periodlens.operators import report as R
 from periodlens.operators.report import ReportSpec
 from periodlens.operators.selection import segment_ytd_facts as _segment_ytd_facts
 from periodlens.plans.sql_entry import weekly_summary_query
-from periodlens.sources.date_ranges import monthly_bounds, split_by_date_ranges
+from periodlens.sources.date_ranges import split_by_date_ranges
 from periodlens.sources.readers import read_landing, read_ledger, read_runs
 
 DEFAULT = ReportSpec()
@@ -226,18 +226,10 @@ def landing_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ledger_database_read(spark: SparkSession, root: str) -> DataFrame:
-    """The fact split into monthly date ranges over 2016-2018 and read back,
-    NULL dates in the first range; with a JDBC URL the same ranges become
-    parallel queries (see :func:`periodlens.sources.date_ranges.read_jdbc_ledger`)."""
-    bounds = monthly_bounds(dt.date(2016, 1, 1), dt.date(2019, 1, 1))
+    """The fact read through yearly date ranges (NULL dates in the first),
+    here over the Parquet copy under ``root``. Against a database the same
+    ranges become parallel JDBC queries
+    (:func:`periodlens.sources.date_ranges.read_jdbc_ledger`); on a file
+    source each range is its own scan, so few ranges are used."""
+    bounds = [dt.date(2017, 1, 1), dt.date(2018, 1, 1), dt.date(2019, 1, 1)]
     return split_by_date_ranges(read_ledger(spark, root).fact, bounds)
-
-
-def yoy_customer_movement(spark: SparkSession, root: str) -> DataFrame:
-    ledger = read_ledger(spark, root)
-    return mix.yoy_customer_movement(ledger.fact, ledger.dim, DEFAULT.segment, DEFAULT.period)
-
-
-def segment_gross_share(spark: SparkSession, root: str) -> DataFrame:
-    ledger = read_ledger(spark, root)
-    return mix.segment_gross_share(ledger.fact, ledger.dim, DEFAULT)
