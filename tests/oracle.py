@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from decimal import Decimal
 
 import duckdb
@@ -14,7 +15,12 @@ LEDGER_TABLES = ("fact_date_customer_campaign", "dim_customer", "fact_landing",
 def duckdb_result(sql: str, folder: str, tables=LEDGER_TABLES):
     con = duckdb.connect()
     for t in tables:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+        path = os.path.join(folder, f"{t}.parquet")
+        if not os.path.exists(path):
+            continue
+        if os.path.isdir(path):
+            path = os.path.join(path, "*.parquet")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     rel = con.sql(sql)
     return list(rel.columns), [tuple(r) for r in rel.fetchall()]
 
