@@ -134,7 +134,13 @@ def weekly_totals(daily: DataFrame, periods: DataFrame, keys: Sequence[str]) ->
         *[F.lit(None).cast(daily.schema[m].dataType).alias(m) for m in MEASURES],
         F.lit(0).cast("bigint").alias("row_count"),
     )
-    weekly = rows.unionByName(seeds).groupBy(*pkeys, "raw_week").agg(
+    # Everything after this point groups or windows within one request, so
+    # for many requests one exchange by the request key serves the weekly
+    # aggregate, the per-period window and the side-by-side pivot.
+    both = rows.unionByName(seeds)
+    if keys:
+        both = both.repartition(*keys)
+    weekly = both.groupBy(*pkeys, "raw_week").agg(
         *[F.sum(m).alias(m) for m in MEASURES],
         F.min("date").alias("first_date"),
         F.sum("row_count").alias("row_count"),
