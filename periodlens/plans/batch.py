@@ -152,7 +152,7 @@ def build_report_history(
     first_run: dt.date,
     last_run: dt.date,
     out_root: str,
-    chunk_size: int = 183,
+    chunk_size: int = 366,
 ) -> DataFrame:
     """The report for every run date in a range, as a daily schedule would
     have published it (``report_<cutoff>`` per run date), resuming at the first
