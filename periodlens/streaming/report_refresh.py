@@ -1,12 +1,11 @@
 """One segment's comparison report, republished as ledger rows stream in.
 
-Fact rows of the report's two year-to-date ranges join the segment's
-dimension rows and update per-day totals through stateful streaming
-aggregation (at most one state entry per day of the two periods). After each
-micro-batch the updated days replace theirs in a committed daily-totals
-snapshot, and the report is rebuilt from that snapshot and republished,
-replacing the previous version. A replayed batch is recognised by its id and
-only republishes, so nothing is counted twice.
+Each micro-batch is handled as a batch DataFrame: its rows in the report's
+two year-to-date ranges are summed per customer and day, joined to the
+segment's dimension rows and added into a committed per-day totals table (at
+most one row per day of the two periods). The report is then rebuilt from
+that table and republished, replacing the previous version. A replayed batch
+is recognised by its id and only republishes, so nothing is counted twice.
 """
 
 from __future__ import annotations
@@ -18,9 +17,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from periodlens.operators.report import ReportSpec, reports_from_daily
 from periodlens.operators.selection import segment_matches
-from periodlens.operators.weekly import MEASURES, single_request
+from periodlens.operators.weekly import MEASURES, segment_daily_totals, single_request
 from periodlens.sources.committed import SnapshotTable
 from periodlens.sources.sinks import publish, read_published, report_name
+from periodlens.streaming.weekly_totals import already_committed
 
 DAILY_SCHEMA = T.StructType(
     [
@@ -32,30 +32,38 @@ DAILY_SCHEMA = T.StructType(
 )
 
 
-def daily_totals_stream(fact_stream: DataFrame, dim: DataFrame, spec: ReportSpec) -> DataFrame:
-    """Running per-day totals of the report's qualifying rows."""
-    rows = fact_stream.where(spec.period.date_filter() & F.col("customer_id").isNotNull())
-    if spec.known_before is not None:
-        rows = rows.where(F.col("loaded_at") < F.lit(spec.known_before).cast("timestamp_ntz"))
-    joined = rows.join(segment_matches(dim, spec.segment, spec.collated), "customer_id", "inner")
-    return joined.groupBy("segment", "date").agg(
-        *[F.sum(m).cast("decimal(38,4)").alias(m) for m in MEASURES],
-        F.count(F.lit(1)).cast("bigint").alias("row_count"),
+def _typed(daily: DataFrame) -> DataFrame:
+    return daily.select(
+        "segment",
+        "date",
+        *[F.col(m).cast("decimal(38,4)").alias(m) for m in MEASURES],
+        F.col("row_count").cast("bigint").alias("row_count"),
     )
 
 
-def _refresh(spark, spec, daily_table, out_root, fmt, updated, batch_id):
-    last = daily_table.latest()
-    if last is None or last.get("batch_id") is None or last["batch_id"] < batch_id:
-        kept = daily_table.read(last).join(updated.select("segment", "date"), ["segment", "date"], "left_anti")
-        last = daily_table.commit(kept.unionByName(updated.select(*DAILY_SCHEMA.names)), batch_id=batch_id)
-    publish(report_from_table(spark, spec, daily_table, last), out_root, report_name(spec.period.as_of_text, fmt), fmt)
+def merge_daily(stored: DataFrame, delta: DataFrame) -> DataFrame:
+    """Add per-day sums into stored days; sums of NULL stay NULL."""
+    both = _typed(stored).unionByName(_typed(delta))
+    merged = both.groupBy("segment", "date").agg(
+        *[F.sum(m).alias(m) for m in MEASURES], F.sum("row_count").alias("row_count")
+    )
+    return _typed(merged)
+
+
+def _refresh(spark, spec, dim, daily_table, out_root, fmt, batch, batch_id):
+    if not already_committed(daily_table, batch_id):
+        fact = batch
+        if spec.known_before is not None:
+            fact = fact.where(F.col("loaded_at") < F.lit(spec.known_before).cast("timestamp_ntz"))
+        matches = segment_matches(dim, spec.segment, spec.collated)
+        delta = segment_daily_totals(fact, matches, spec.period.date_filter())
+        daily_table.commit(merge_daily(daily_table.read(), delta), batch_id=batch_id)
+    publish(report_from_table(spark, spec, daily_table), out_root, report_name(spec.period.as_of_text, fmt), fmt)
 
 
 def report_from_table(spark: SparkSession, spec: ReportSpec, daily_table: SnapshotTable, record=None) -> DataFrame:
     requests = single_request(spark, spec.segment, spec.run_date, spec.net_yoy_scale, spec.divisor_rule)
-    report = reports_from_daily(daily_table.read(record), requests, [], spec.prior_suffix)
-    return report
+    return reports_from_daily(daily_table.read(record), requests, [], spec.prior_suffix)
 
 
 def start_report_refresh(
@@ -71,11 +79,8 @@ def start_report_refresh(
     every micro-batch."""
     spark = fact_stream.sparkSession
     daily_table = SnapshotTable(spark, f"{state_root}/daily", DAILY_SCHEMA)
-    writer = (
-        daily_totals_stream(fact_stream, dim, spec)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", f"{state_root}/checkpoint")
-        .foreachBatch(lambda df, batch_id: _refresh(spark, spec, daily_table, out_root, fmt, df, batch_id))
+    writer = fact_stream.writeStream.option("checkpointLocation", f"{state_root}/checkpoint").foreachBatch(
+        lambda batch, batch_id: _refresh(spark, spec, dim, daily_table, out_root, fmt, batch, batch_id)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

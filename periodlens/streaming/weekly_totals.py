@@ -1,30 +1,26 @@
 """Per-segment weekly totals kept current while ledger rows stream in.
 
-Fact rows arrive as a stream (a folder of files, read in arrival order).
-Each row joins the static dimension and updates its own week through Spark's
-stateful streaming aggregation. There is no watermark: a row months late
-still updates its week, and nothing is dropped for lateness. The state holds
-one entry per segment and week, so it stays small however long the stream
-runs.
+Fact rows arrive as a stream (a folder of files, read in arrival order). Each
+micro-batch is handled as an ordinary batch DataFrame, so adaptive execution
+applies: its rows are summed per customer and week, the sums join the static
+dimension (a customer holding many rows reaches the join as one row per
+week) and are added into the stored weekly table, a committed snapshot (see
+:mod:`periodlens.sources.committed`). There is no watermark: a row months
+late still updates its own week, and nothing is dropped for lateness.
 
-After each micro-batch the updated weeks replace their rows in the output
-table, a committed snapshot (see :mod:`periodlens.sources.committed`) that
-also records the batch id; a batch replayed after a restart is recognised and
-skipped, so nothing is counted twice. Progress (offsets and aggregation
-state) lives in the query's checkpoint folder.
+The stored table records the id of the last micro-batch it contains; a batch
+replayed after a restart is recognised and skipped, so nothing is counted
+twice. Stream progress (offsets) lives in the query's checkpoint folder.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from periodlens.functions.calendar import sunday_week, week_label
-from periodlens.operators.history import HISTORY_COLUMNS, with_gross_net
+from periodlens.operators.history import customer_weekly_totals, segment_weekly_from_customers
 from periodlens.operators.selection import all_segment_matches
-from periodlens.operators.weekly import MEASURES
-from periodlens.plans.incremental import HISTORY_SCHEMA, WEEK_KEY
+from periodlens.plans.incremental import HISTORY_SCHEMA, merge_weekly
 from periodlens.sources.committed import SnapshotTable
 from periodlens.sources.schemas import FACT_SCHEMA
 
@@ -38,26 +34,20 @@ def read_fact_stream(spark: SparkSession, folder: str, files_per_batch: int = 1)
     )
 
 
-def weekly_totals_stream(fact_stream: DataFrame, dim: DataFrame) -> DataFrame:
-    """Running weekly totals per segment over a fact stream."""
-    rows = fact_stream.where(F.col("date").isNotNull() & F.col("customer_id").isNotNull())
-    joined = rows.join(all_segment_matches(dim), "customer_id", "inner")
-    return joined.groupBy(
-        "segment", F.year("date").cast("int").alias("year"), sunday_week("date").alias("raw_week")
-    ).agg(*[F.sum(m).alias(m) for m in MEASURES], F.count(F.lit(1)).alias("row_count"))
-
-
-def replace_weeks(table: SnapshotTable, updated: DataFrame, batch_id: int) -> None:
-    """Commit ``updated`` weeks (full running totals) over the stored table,
-    unless this batch was committed before."""
+def already_committed(table: SnapshotTable, batch_id: int) -> dict | None:
+    """The latest commit if it already holds ``batch_id``, else None."""
     last = table.latest()
     if last is not None and last.get("batch_id") is not None and last["batch_id"] >= batch_id:
+        return last
+    return None
+
+
+def add_batch(table: SnapshotTable, batch: DataFrame, dim: DataFrame, batch_id: int) -> None:
+    """Add one micro-batch of fact rows into the stored weekly totals."""
+    if already_committed(table, batch_id):
         return
-    rows = with_gross_net(updated).withColumn("week", week_label("raw_week", "year")).select(
-        *HISTORY_COLUMNS
-    ).withColumn("row_count", F.col("row_count").cast("bigint"))
-    kept = table.read(last).join(rows.select(*WEEK_KEY), list(WEEK_KEY), "left_anti")
-    table.commit(kept.unionByName(rows), batch_id=batch_id)
+    delta = segment_weekly_from_customers(customer_weekly_totals(batch), all_segment_matches(dim))
+    table.commit(merge_weekly(table.read(), delta), batch_id=batch_id)
 
 
 def start_weekly_totals(
@@ -69,13 +59,9 @@ def start_weekly_totals(
 ) -> StreamingQuery:
     """Start the stream; with ``available_now`` it processes what has arrived
     and stops, as a scheduled catch-up run would."""
-    spark = fact_stream.sparkSession
-    table = SnapshotTable(spark, table_root, HISTORY_SCHEMA)
-    writer = (
-        weekly_totals_stream(fact_stream, dim)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: replace_weeks(table, df, batch_id))
+    table = SnapshotTable(fact_stream.sparkSession, table_root, HISTORY_SCHEMA)
+    writer = fact_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, batch_id: add_batch(table, batch, dim, batch_id)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -74,3 +74,17 @@ def test_landing_stream_ingest_with_restart(spark, data_dir, scratch):
     store = LandingStore(spark, f"{scratch}/store")
     assert multiset(store.ledger()) == multiset(LD.parse_validate(landing))
     assert multiset(store.quarantine()) == multiset(LD.quarantine(landing))
+
+
+def test_replayed_micro_batch_counts_once(spark, ledger, scratch):
+    from periodlens.plans.incremental import HISTORY_SCHEMA
+    from periodlens.sources.committed import SnapshotTable
+    from periodlens.streaming.weekly_totals import add_batch
+
+    table = SnapshotTable(spark, f"{scratch}/table", HISTORY_SCHEMA)
+    first = ledger.fact.where(F.col("loaded_at") < "2017-06-01")
+    rest = ledger.fact.where(F.col("loaded_at") >= "2017-06-01")
+    add_batch(table, first, ledger.dim, 0)
+    add_batch(table, first, ledger.dim, 0)  # replay after a restart
+    add_batch(table, rest, ledger.dim, 1)
+    assert multiset(table.read()) == multiset(segment_weekly_history(ledger.fact, ledger.dim))
