@@ -171,6 +171,15 @@ def landing_incremental_load(spark: SparkSession, root: str) -> DataFrame:
     return LandingStore(spark, store_root).ledger()
 
 
+def landing_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Load ``fact_landing`` under ``root`` into a new store and return the
+    quarantine table it wrote: each invalid line once, with its reason."""
+    landing = read_landing(spark, f"{root}/fact_landing.parquet")
+    store_root = fresh_output_root(spark, "landing_quarantine")
+    load_landing(landing, store_root)
+    return LandingStore(spark, store_root).quarantine()
+
+
 HISTORY_SCHEMA = T.StructType(
     [
         T.StructField("segment", T.StringType()),
