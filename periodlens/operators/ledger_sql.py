@@ -303,3 +303,50 @@ SELECT classes.movement, CAST(count(m.movement) AS BIGINT) AS customers,
 FROM classes LEFT JOIN m USING (movement)
 GROUP BY classes.movement
 """
+
+SEGMENT_YTD_SUMMARY_SQL = f"""
+WITH q AS (
+  SELECT d.segment, {_PERIOD} AS period, f.revenue, f.cost, f.datacost
+  FROM fact_date_customer_campaign f
+  JOIN dim_customer d ON d.customer_id = f.customer_id
+  WHERE d.segment IS NOT NULL AND {_YTD}
+),
+s AS (
+  SELECT segment,
+    sum(revenue) FILTER (WHERE period = 'current') + sum(cost) FILTER (WHERE period = 'current')
+      + sum(datacost) FILTER (WHERE period = 'current') AS gc,
+    sum(revenue) FILTER (WHERE period = 'prior') + sum(cost) FILTER (WHERE period = 'prior')
+      + sum(datacost) FILTER (WHERE period = 'prior') AS gp,
+    sum(revenue) FILTER (WHERE period = 'current') AS nc,
+    sum(revenue) FILTER (WHERE period = 'prior') AS np
+  FROM q GROUP BY segment
+),
+segs AS (SELECT DISTINCT segment FROM dim_customer WHERE segment IS NOT NULL)
+SELECT segs.segment,
+       CAST(gc AS DECIMAL(38,4)) AS gross_current, CAST(gp AS DECIMAL(38,4)) AS gross_prior,
+       {rr('100 * (gc - gp)', 'gp')} AS gross_yoy,
+       CAST(nc AS DECIMAL(38,4)) AS net_current, CAST(np AS DECIMAL(38,4)) AS net_prior,
+       {rr('100 * (nc - np)', 'np')} AS net_yoy,
+       {rr('100 * nc', 'gc')} AS margin_current,
+       {rr('100 * np', 'gp')} AS margin_prior
+FROM segs LEFT JOIN s USING (segment)
+"""
+
+COUNTRY_WEEKLY_SUMMARY_SQL = f"""
+WITH q AS (
+  SELECT {_PERIOD} AS period, d.country_code, {_WEEK} AS raw_week,
+         CASE WHEN f.date >= DATE '2018-01-01' THEN 2018 ELSE 2017 END AS year,
+         f.revenue, f.cost, f.datacost
+  {_QUALIFYING}
+),
+w AS (
+  SELECT period, country_code, raw_week, year,
+         sum(revenue) + sum(cost) + sum(datacost) AS gross, sum(revenue) AS net
+  FROM q GROUP BY ALL
+)
+SELECT period, country_code, raw_week,
+       lpad(CAST(raw_week AS VARCHAR), 2, '0') || '_' || CAST(year AS VARCHAR) AS week,
+       CAST(gross AS DECIMAL(38,4)) AS gross, CAST(net AS DECIMAL(38,4)) AS net,
+       {rr('100 * net', 'gross')} AS margin_percentage
+FROM w
+"""

@@ -11,6 +11,10 @@ add up to the segment's total change.
 segment's gross and its share of the week's gross over all segments. A
 customer listed under two segments counts in both, so shares can add up to
 more than 100.
+
+:func:`segment_ytd_summary` is the one-line-per-segment view of the year to
+date, and :func:`country_weekly_summary` splits one segment's weekly summary
+by customer country.
 """
 
 from __future__ import annotations
@@ -18,12 +22,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from periodlens.functions.calendar import sunday_week, week_label
 from periodlens.functions.periods import ReportPeriod
 from periodlens.functions.ratios import rounded_ratio_sql
 from periodlens.operators.report import ReportSpec
-from periodlens.operators.selection import all_segment_matches, period_label, segment_matches
 from periodlens.operators.history import segment_requests
-from periodlens.operators.weekly import request_weekly_totals
+from periodlens.operators.selection import all_segment_matches, period_label, segment_matches
+from periodlens.operators.weekly import (
+    MEASURES,
+    customer_daily_totals,
+    request_weekly_totals,
+    segment_daily_totals,
+)
 
 MONEY_SUM = "decimal(38,4)"
 MOVEMENTS = ("new", "lost", "grown", "declined", "flat")
@@ -86,3 +96,61 @@ def segment_gross_share(fact: DataFrame, dim: DataFrame, spec: ReportSpec) -> Da
         F.col("gross").cast(MONEY_SUM).alias("gross"),
         F.sum("gross").over(week).cast(MONEY_SUM).alias("total_gross"),
     ).selectExpr("*", f"{rounded_ratio_sql('100BD * gross', 'total_gross')} AS share_percentage")
+
+
+def segment_ytd_summary(fact: DataFrame, dim: DataFrame, period: ReportPeriod) -> DataFrame:
+    """One row per distinct segment text: year-to-date gross, net and margin
+    of both periods and their growth. Gross follows the weekly rules (three
+    separate sums; NULL if any has no value); a period without rows is NULL."""
+    daily = segment_daily_totals(fact, all_segment_matches(dim), period.date_filter())
+    label = period_label(period)
+    sums = daily.groupBy("segment").agg(
+        *[
+            F.sum(F.when(label == p, F.col(m))).alias(f"{m}_{p}")
+            for p in ("current", "prior")
+            for m in ("revenue", "cost", "datacost")
+        ]
+    )
+    segments = dim.where(F.col("segment").isNotNull()).select("segment").distinct()
+    wide = segments.join(sums, "segment", "left").select(
+        "segment",
+        *[
+            (F.col(f"revenue_{p}") + F.col(f"cost_{p}") + F.col(f"datacost_{p}")).cast(MONEY_SUM).alias(f"gross_{p}")
+            for p in ("current", "prior")
+        ],
+        *[F.col(f"revenue_{p}").cast(MONEY_SUM).alias(f"net_{p}") for p in ("current", "prior")],
+    )
+    return wide.selectExpr(
+        "segment",
+        "gross_current",
+        "gross_prior",
+        f"{rounded_ratio_sql('100BD * (gross_current - gross_prior)', 'gross_prior')} AS gross_yoy",
+        "net_current",
+        "net_prior",
+        f"{rounded_ratio_sql('100BD * (net_current - net_prior)', 'net_prior')} AS net_yoy",
+        f"{rounded_ratio_sql('100BD * net_current', 'gross_current')} AS margin_current",
+        f"{rounded_ratio_sql('100BD * net_prior', 'gross_prior')} AS margin_prior",
+    )
+
+
+def country_weekly_summary(fact: DataFrame, dim: DataFrame, segment: str, period: ReportPeriod) -> DataFrame:
+    """Weekly gross, net and margin of one segment per customer country (NULL
+    a country of its own), for each period and week with qualifying rows."""
+    matches = dim.where((F.col("segment") == F.lit(segment)) & F.col("customer_id").isNotNull()).select(
+        "customer_id", "country_code"
+    )
+    joined = customer_daily_totals(fact, period.date_filter()).join(matches, "customer_id", "inner")
+    label = period_label(period)
+    weekly = joined.groupBy(
+        label.alias("period"), "country_code", sunday_week("date").alias("raw_week")
+    ).agg(*[F.sum(m).alias(m) for m in MEASURES])
+    year = F.when(F.col("period") == "current", F.lit(period.year)).otherwise(F.lit(period.prior_year))
+    out = weekly.select(
+        "period",
+        "country_code",
+        "raw_week",
+        week_label("raw_week", year).alias("week"),
+        (F.col("revenue") + F.col("cost") + F.col("datacost")).cast(MONEY_SUM).alias("gross"),
+        F.col("revenue").cast(MONEY_SUM).alias("net"),
+    )
+    return out.selectExpr("*", f"{rounded_ratio_sql('100BD * net', 'gross')} AS margin_percentage")

@@ -243,3 +243,13 @@ def yoy_customer_movement(spark: SparkSession, root: str) -> DataFrame:
 def segment_gross_share(spark: SparkSession, root: str) -> DataFrame:
     ledger = read_ledger(spark, root)
     return mix.segment_gross_share(ledger.fact, ledger.dim, DEFAULT)
+
+
+def segment_ytd_summary(spark: SparkSession, root: str) -> DataFrame:
+    ledger = read_ledger(spark, root)
+    return mix.segment_ytd_summary(ledger.fact, ledger.dim, DEFAULT.period)
+
+
+def country_weekly_summary(spark: SparkSession, root: str) -> DataFrame:
+    ledger = read_ledger(spark, root)
+    return mix.country_weekly_summary(ledger.fact, ledger.dim, DEFAULT.segment, DEFAULT.period)

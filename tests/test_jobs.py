@@ -4,7 +4,6 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from periodlens.operators.report import ReportSpec, comparison_report
 from periodlens.plans import batch as B

@@ -6,7 +6,6 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from periodlens.functions.periods import ReportPeriod
 from periodlens.operators.report import ReportSpec, comparison_report
 from periodlens.plans.rewrite import read_partitioned, rewrite_partitioned
 from periodlens.sources import Ledger, read_ledger

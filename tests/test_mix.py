@@ -7,7 +7,11 @@ import pytest
 from oracle import assert_same
 from pyspark.sql import functions as F
 
-from periodlens.operators.ledger_sql import YOY_CUSTOMER_MOVEMENT_SQL
+from periodlens.operators.ledger_sql import (
+    COUNTRY_WEEKLY_SUMMARY_SQL,
+    SEGMENT_YTD_SUMMARY_SQL,
+    YOY_CUSTOMER_MOVEMENT_SQL,
+)
 from periodlens.operators.report_sql import SEGMENT_GROSS_SHARE_SQL
 from periodlens.plans import ledger_jobs as J
 
@@ -15,8 +19,13 @@ from periodlens.plans import ledger_jobs as J
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize(
     "job,sql",
-    [(J.yoy_customer_movement, YOY_CUSTOMER_MOVEMENT_SQL), (J.segment_gross_share, SEGMENT_GROSS_SHARE_SQL)],
-    ids=["movement", "share"],
+    [
+        (J.yoy_customer_movement, YOY_CUSTOMER_MOVEMENT_SQL),
+        (J.segment_gross_share, SEGMENT_GROSS_SHARE_SQL),
+        (J.segment_ytd_summary, SEGMENT_YTD_SUMMARY_SQL),
+        (J.country_weekly_summary, COUNTRY_WEEKLY_SUMMARY_SQL),
+    ],
+    ids=["movement", "share", "segment_summary", "country_weekly"],
 )
 def test_matches_reference_sql(spark, data_dir, folder, job, sql):
     root = os.path.join(data_dir, folder)
