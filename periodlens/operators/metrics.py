@@ -80,7 +80,9 @@ def growth(current, previous, scale=None):
 
 def week_metrics(weekly: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add every per-period metric to a weekly totals frame."""
-    part = ", ".join(f"`{c}`" for c in _unique([*keys, "period", "has_data"]))
+    # The only week without data is a padded week 0, which sorts first, so
+    # the previous row within the period is the previous week with data.
+    part = ", ".join(f"`{c}`" for c in _unique([*keys, "period"]))
     data_rows = f"OVER (PARTITION BY {part} ORDER BY raw_week)"
     staged = weekly.selectExpr(
         "*",

@@ -134,12 +134,12 @@ def weekly_totals(daily: DataFrame, periods: DataFrame, keys: Sequence[str]) ->
         *[F.lit(None).cast(daily.schema[m].dataType).alias(m) for m in MEASURES],
         F.lit(0).cast("bigint").alias("row_count"),
     )
-    # Everything after this point groups or windows within one request, so
-    # for many requests one exchange by the request key serves the weekly
-    # aggregate, the per-period window and the side-by-side pivot.
+    # Everything after this point groups or windows within one request (and,
+    # until the side-by-side pivot, within one period), so one exchange serves
+    # the weekly aggregate and the per-period window; keyed by request, it
+    # serves the pivot too.
     both = rows.unionByName(seeds)
-    if keys:
-        both = both.repartition(*keys)
+    both = both.repartition(*keys) if keys else both.repartition("period")
     weekly = both.groupBy(*pkeys, "raw_week").agg(
         *[F.sum(m).alias(m) for m in MEASURES],
         F.min("date").alias("first_date"),
