@@ -1,11 +1,13 @@
 """Daily and weekly totals for report requests.
 
 The fact is the only large input, and one customer may hold a large share of
-its rows. Rather than shuffling fact rows into a join, the fact is summed per
-``(customer_id, date)`` first, with map-side partial aggregation, so a hot
-customer reaches the join as at most one row per day. The sums then join the
-matching dimension rows and fold into per-``(segment, date)`` totals, whose
-size depends on the number of segments and days only.
+its rows, so fact rows are never shuffled into a join on the customer key.
+When the matching dimension rows are few enough (counted first), they are
+broadcast and the join runs inside the scan's tasks; otherwise the fact is
+summed per ``(customer_id, date)`` first, with map-side partial aggregation,
+so a hot customer reaches the join as at most one row per day. Either way the
+result is per-``(segment, date)`` totals, whose size depends on the number of
+segments and days only.
 
 Report requests (one segment, run date and options each; one row for a single
 report, thousands for a schedule) expand into their two periods and the days
@@ -75,11 +77,37 @@ def customer_daily_totals(fact: DataFrame, date_filter: Column | None = None) ->
     )
 
 
+# Matching dimension rows ((customer_id, segment) pairs) up to this count are
+# broadcast; above it the fact is pre-aggregated and shuffle-joined. Set
+# ``periodlens.broadcastMatchRows`` in the session to change it.
+BROADCAST_MATCH_ROWS = 2_000_000
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get("periodlens.broadcastMatchRows", str(BROADCAST_MATCH_ROWS)))
+
+
 def segment_daily_totals(
     fact: DataFrame, matches: DataFrame, date_filter: Column | None = None
 ) -> DataFrame:
     """Per ``(segment, date)`` totals of the fact rows matched by ``matches``
-    (``customer_id, segment`` pairs; a pair listed twice counts twice)."""
+    (``customer_id, segment`` pairs; a pair listed twice counts twice).
+
+    The matches are counted first. Within the broadcast limit they are
+    broadcast and joined to the fact rows in the scan's own tasks, so the fact
+    is never shuffled and a hot customer costs nothing extra. Beyond it, the
+    fact is first summed per ``(customer_id, date)`` (map-side partial
+    aggregation bounds the shuffle by customers and days) and then joined.
+    """
+    spark = fact.sparkSession
+    if matches.count() <= broadcast_limit(spark):
+        rows = fact.where(F.col("date").isNotNull() & F.col("customer_id").isNotNull())
+        if date_filter is not None:
+            rows = rows.where(date_filter)
+        joined = rows.join(F.broadcast(matches), "customer_id", "inner")
+        return joined.groupBy("segment", "date").agg(
+            *[F.sum(m).alias(m) for m in MEASURES], F.count(F.lit(1)).alias("row_count")
+        )
     joined = customer_daily_totals(fact, date_filter).join(matches, "customer_id", "inner")
     return joined.groupBy("segment", "date").agg(
         *[F.sum(m).alias(m) for m in MEASURES], F.sum("row_count").alias("row_count")

@@ -62,3 +62,19 @@ def test_one_gap_removes_only_that_row(ledger):
     assert out[11]["week"] == "11_2018"
     assert out[11]["net_revenue"] == base[11]["net_revenue"]
     assert prev is not None and cur is not None
+
+
+def test_shuffle_join_path_matches_reference_sql(spark, data_dir):
+    from oracle import assert_same
+
+    from periodlens.operators.report_sql import ALL_SEGMENTS_REPORT_SQL, COMPARISON_REPORT_SQL
+    from periodlens.operators.history import all_segments_report
+
+    root = os.path.join(data_dir, "odd")
+    ledger = read_ledger(spark, root)
+    spark.conf.set("periodlens.broadcastMatchRows", "0")
+    try:
+        assert_same(R.comparison_report(ledger, SPEC), COMPARISON_REPORT_SQL, root)
+        assert_same(all_segments_report(ledger.fact, ledger.dim, SPEC), ALL_SEGMENTS_REPORT_SQL, root)
+    finally:
+        spark.conf.unset("periodlens.broadcastMatchRows")

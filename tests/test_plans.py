@@ -35,9 +35,15 @@ def test_report_plan(ledger, build):
     formatted = df._jdf.queryExecution().explainString(
         df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
     )
-    scans = [line for line in formatted.splitlines() if "Scan parquet" in line and line.strip().startswith("(")]
-    fact_scans = [s for s in formatted.split("\n\n") if "fact_date_customer_campaign.parquet" in s and "Scan parquet" in s]
-    assert len(fact_scans) == 1, scans
+    final_tree = formatted.split("== Initial Plan ==")[0]
+    scan_ids = [
+        line.split("Scan parquet")[1].strip(" ()")
+        for line in final_tree.splitlines()
+        if "Scan parquet" in line
+    ]
+    details = {block.split(")")[0].strip("("): block for block in formatted.split("\n\n") if block.startswith("(")}
+    fact_scans = [details[i] for i in scan_ids if "fact_date_customer_campaign.parquet" in details.get(i, "")]
+    assert len(fact_scans) == 1, scan_ids
     fact_scan = fact_scans[0]
     assert "GreaterThanOrEqual(date,2018-01-01)" in fact_scan
     assert "LessThanOrEqual(date,2017-09-23)" in fact_scan
