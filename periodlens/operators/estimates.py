@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from periodlens.functions.calendar import sunday_week, week_label
 from periodlens.functions.periods import ReportPeriod
 from periodlens.functions.ratios import rounded_ratio
-from periodlens.operators.selection import period_label, segment_matches
+from periodlens.operators.selection import join_matches, period_label, segment_matches
 from periodlens.operators.weekly import MEASURES, segment_daily_totals
 
 MONEY_SUM = "decimal(38,4)"
@@ -28,7 +28,7 @@ def weekly_active_customers_approx(fact: DataFrame, dim: DataFrame, segment: str
     """Estimated distinct customers with positive revenue per period and week
     with qualifying rows; duplicate dimension rows add no customers."""
     matches = segment_matches(dim, segment).select("customer_id")
-    rows = fact.where(period.date_filter()).join(matches.distinct(), "customer_id", "left_semi")
+    rows = join_matches(fact.where(period.date_filter()), matches.distinct(), "left_semi")
     year = F.when(F.col("period") == "current", F.lit(period.year)).otherwise(F.lit(period.prior_year))
     return (
         rows.groupBy(period_label(period).alias("period"), sunday_week("date").alias("raw_week"))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from periodlens.functions.periods import ReportPeriod
+from periodlens.operators.weekly import broadcast_limit
 
 # Leading and trailing white space, including the no-break space and the other
 # Unicode space characters.
@@ -59,6 +60,19 @@ def requested_segment_matches(dim: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+def join_matches(rows: DataFrame, matches: DataFrame, how: str = "inner") -> DataFrame:
+    """Join fact rows to matching dimension rows on ``customer_id``.
+
+    The matches are counted first; within the broadcast limit they are
+    broadcast, so fact rows are never shuffled and a customer holding a large
+    share of them costs nothing extra. Beyond it a shuffle join runs, where
+    adaptive execution splits a skewed partition.
+    """
+    if matches.count() <= broadcast_limit(rows.sparkSession):
+        matches = F.broadcast(matches)
+    return rows.join(matches, "customer_id", how)
+
+
 def period_label(period: ReportPeriod, date: Column | str = "date") -> Column:
     """'current' or 'prior' for a date inside one of the two periods, else NULL."""
     d = F.col(date) if isinstance(date, str) else date
@@ -72,7 +86,7 @@ def segment_ytd_facts(fact: DataFrame, dim: DataFrame, segment: str, period: Rep
     """The fact rows feeding one segment's report, once per matching dimension
     row, labelled with their period."""
     matches = segment_matches(dim, segment).select("customer_id")
-    rows = fact.where(period.date_filter()).join(matches, "customer_id", "inner")
+    rows = join_matches(fact.where(period.date_filter()), matches)
     return rows.select(
         period_label(period).alias("period"),
         "date",
