@@ -30,3 +30,10 @@ def text_bucket(key: str, buckets: int) -> F.Column:
     """``crc32`` of a key's text modulo ``buckets``: a stable way to set rows
     aside for validation. Rows without a key fall into bucket -1."""
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % buckets, F.lit(-1))
+
+
+def hashed_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """About ``size`` rows at most, the same ones each time: those whose keys
+    have the smallest hashes. For fitting models on a bounded number of rows."""
+    share = min(1.0, size / max(rows.count(), 1))
+    return rows.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(share * 1_000_000)).limit(size)
