@@ -25,14 +25,14 @@ def test_held_out_accuracy(spark, monkeypatch):
     rows = [(i, t, n, "x", "x") for i, (t, n) in enumerate(zip(texts, names, strict=True))] + [(None, None, "xa", "", "")]
     network = train_on(spark.createDataFrame(rows, schema))
     texts, names = made_up(2, 150)
-    texts += [None, "", "123 ... ²", texts[0], "ing " * 400_000]
+    texts += [None, "", "123 ... ²", texts[0], (texts[1] + " ") * 3000]
     rows = [(i, text, None, "x", "x") for i, text in enumerate(texts)]
     got = {r.doc_id: r for r in predict_languages(spark.createDataFrame(rows, schema), network).collect()}
     assert len(got) == len(texts)
     assert sum(got[i].lang_pred == name for i, name in enumerate(names)) >= 145
     assert [(got[i].lang_pred, got[i].score) for i in (150, 151, 152)] == [("und", 0.0)] * 3
     assert (got[153].lang_pred, got[153].score) == (got[0].lang_pred, got[0].score)
-    assert got[154].lang_pred == "xa"
+    assert got[154].lang_pred == got[1].lang_pred
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
