@@ -3,10 +3,9 @@
 Documents are split into words by the vocabulary's pattern. Within a task, all
 new words of a batch are encoded together, by replaying the vocabulary's merges
 over them: an index leads from each merge to the places where its pair of
-tokens stands, the merge of lowest rank is applied at all its places, and only
-the pairs to the left and right of a place are looked up anew. A word is
-encoded once for as long as it stays in the task's store, whose size is
-bounded.
+tokens stands, merges are applied in rank order, and only the pairs to the left
+and right of a merged place are looked up anew. A word is encoded once for as
+long as it stays in the task's store, whose size is bounded.
 
 Defined results: a NULL or empty text has no tokens and decodes to no bytes.
 Every row is encoded by itself, so repeated rows and keys get equal results.
@@ -31,6 +30,8 @@ from periodlens.llm.tables import read_table
 
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 STORED_WORDS = 400_000
+LONG_WORD = 64
+NO_MERGE = 1 << 31
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -44,70 +45,89 @@ class MergeReplay:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.tokens = {rank: token for token, rank in ranks.items()}
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)])
-        self.merged: dict[tuple[int, int], int | None] = {}
-
-    def merge_of(self, left: int, right: int) -> int | None:
-        """The token that a pair of tokens merges into, if there is one."""
-        pair = (left, right)
-        if pair not in self.merged:
-            self.merged[pair] = self.ranks.get(self.tokens[left] + self.tokens[right])
-        return self.merged[pair]
-
-    def encode(self, words: list[bytes]) -> list[list[int]]:
-        """The token ids of each word."""
-        text = b"".join(words)
-        ends = np.cumsum([len(w) for w in words], dtype=np.int64)
-        ids = self.byte_ids[np.frombuffer(text, np.uint8)].tolist()
-        following = list(range(1, len(ids) + 1))
-        before = list(range(-1, len(ids) - 1))
-        word_end = np.repeat(ends, np.diff(ends, prepend=0)).tolist()
-
-        places: dict[int, list[int]] = {}
-        for at in range(len(ids) - 1):
-            if at + 1 < word_end[at] and (rank := self.merge_of(ids[at], ids[at + 1])) is not None:
-                places.setdefault(rank, []).append(at)
-        queue = list(places)
-        heapq.heapify(queue)
+        pairs = {
+            (ranks[token[:i]] << 32 | ranks[token[i:]]): rank
+            for token, rank in ranks.items()
+            for i in range(1, len(token))
+            if token[:i] in ranks and token[i:] in ranks
+        }
+        self.pairs = np.array(sorted(pairs))
+        self.merges = np.array([pairs[pair] for pair in self.pairs.tolist()])
+
+    def merge_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The tokens that pairs of tokens merge into, ``NO_MERGE`` if none."""
+        pair = left << 32 | right
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pair, self.merges[at], NO_MERGE)
+
+    def encode(self, words: list[bytes]) -> list[bytes]:
+        """The packed token ids of each word.
+
+        The index holds the places of all possible merges, by rank. Every step
+        reads it in that order, applies the first merge that it has for each
+        word, and replaces the entries of the places this touched."""
+        out = [self.encode_alone(word) if len(word) > LONG_WORD else b"" for word in words]
+        batch = [i for i, word in enumerate(words) if len(word) <= LONG_WORD]
+        size = np.array([len(words[i]) for i in batch], np.int64)
+        ids = self.byte_ids[np.frombuffer(b"".join(words[i] for i in batch), np.uint8)]
+        word = np.repeat(np.arange(len(batch)), size)
+        after, before = np.arange(1, len(ids) + 1), np.arange(-1, len(ids) - 1)
+        word = np.r_[word, -1]  # what lies before the first byte and after the last
+        merge = np.full(len(ids), NO_MERGE)  # of the token here and the next
+        first = np.zeros(len(batch), np.int64)
+
+        def entries(places: np.ndarray) -> np.ndarray:
+            """Look up the merges at ``places``; those that exist, for the index."""
+            places = places[word[places] == word[after[places]]]
+            merge[places] = found = self.merge_of(ids[places], ids[after[places]])
+            return (found << 32 | places)[found != NO_MERGE]
+
+        index = np.sort(entries(np.arange(len(ids))))
+        while len(index):
+            place = index & 0xFFFFFFFF
+            first[word[place[::-1]]] = np.arange(len(index))[::-1]  # the last one written stays
+            chosen = first[word[place]] == np.arange(len(index))
+            at = place[chosen]
+            right = after[at]
+            ids[at], ids[right] = index[chosen] >> 32, -1
+            merge[at] = merge[right] = NO_MERGE
+            after[at] = beyond = after[right]
+            inside = word[beyond] == word[at]
+            before[beyond[inside]] = at[inside]
+            left = before[at]
+            new = np.concatenate([entries(left[word[left] == word[at]]), entries(at)])
+            index = np.sort(np.concatenate([index[merge[place] == index >> 32], new]))
+            index = index[np.diff(index, prepend=-1) != 0]
+
+        kept = ids >= 0
+        packed = ids[kept].astype("<u4").tobytes()
+        ends = 4 * np.cumsum(np.bincount(word[:-1][kept], minlength=len(batch)))
+        for i, start, end in zip(batch, [0, *ends.tolist()], ends.tolist(), strict=False):
+            out[i] = packed[start:end]
+        return out
 
+    def encode_alone(self, word: bytes) -> bytes:
+        """The packed token ids of one word: always the first of the lowest merges."""
+        parts: list[bytes] = [word[i : i + 1] for i in range(len(word))]
+        after, before = list(range(1, len(word) + 1)), list(range(-1, len(word) - 1))
+        rank_of = self.ranks.get
+        queue = [(r, i, 2) for i in range(len(word) - 1) if (r := rank_of(word[i : i + 2])) is not None]
+        heapq.heapify(queue)
         while queue:
-            rank = heapq.heappop(queue)
-            wait_until, waiting = 0, []
-            for at in sorted(places.pop(rank, ())):
-                if at < wait_until:
-                    waiting.append(at)
-                    continue
-                right, end = following[at], word_end[at]
-                if ids[at] < 0 or right >= end or self.merge_of(ids[at], ids[right]) != rank:
-                    continue  # a neighbour was merged meanwhile
-                ids[at], ids[right] = rank, -1
-                after = following[at] = following[right]
-                if after < end:
-                    before[after] = at
-                for left, right in ((before[at], at), (at, after)):
-                    if left < 0 or right >= end or word_end[left] != end:
-                        continue
-                    new = self.merge_of(ids[left], ids[right])
-                    if new is None:
-                        continue
-                    if new not in places:
-                        places[new] = []
-                        heapq.heappush(queue, new)
-                    places[new].append(left)
-                    if new < rank:  # this word has a more urgent merge now
-                        wait_until = end
-            if waiting:
-                if rank not in places:
-                    heapq.heappush(queue, rank)
-                places.setdefault(rank, []).extend(waiting)
-
-        out, start = [], 0
-        for word, end in zip(words, ends.tolist(), strict=True):
-            whole = self.ranks.get(word)
-            out.append([whole] if whole is not None else [i for i in ids[start:end] if i >= 0])
-            start = end
-        return out
+            _, at, length = heapq.heappop(queue)
+            right = after[at]
+            if not parts[at] or right == len(word) or len(parts[at]) + len(parts[right]) != length:
+                continue  # a neighbour was merged meanwhile
+            parts[at] += parts[right]
+            parts[right] = b""
+            after[at] = right = after[right]
+            if right < len(word):
+                before[right] = at
+            for a, b in ((before[at], at), (at, right)):
+                if a >= 0 and b < len(word) and (r := rank_of(pair := parts[a] + parts[b])) is not None:
+                    heapq.heappush(queue, (r, a, len(pair)))
+        return np.array([self.ranks[part] for part in parts if part], "<u4").tobytes()
 
 
 class Encoder:
@@ -123,13 +143,17 @@ class Encoder:
         split = [self.split(text) for text in texts]
         if len(self.packed) > STORED_WORDS:
             self.packed.clear()
-        new = list({word for words in split for word in words if word not in self.packed})
-        encoded = self.replay.encode([word.encode() for word in new]) if new else []
-        self.packed.update((word, np.array(ids, "<u4").tobytes()) for word, ids in zip(new, encoded, strict=True))
+        new = {word: word.encode() for words in split for word in words if word not in self.packed}
+        for word, raw in new.items():
+            if raw in self.replay.ranks:
+                self.packed[word] = self.replay.ranks[raw].to_bytes(4, "little")
+        new = {word: raw for word, raw in new.items() if word not in self.packed}
+        if new:
+            self.packed.update(zip(new, self.replay.encode(list(new.values())), strict=True))
         return [b"".join(map(self.packed.__getitem__, words)) for words in split]
 
 
-def some_at_a_time(texts: list[str], characters: int = 2_000_000) -> Iterator[list[str]]:
+def some_at_a_time(texts: list[str], characters: int = 4_000_000) -> Iterator[list[str]]:
     """``texts`` in lists of about so many characters, to bound what a step holds."""
     group, size = [], 0
     for text in texts:

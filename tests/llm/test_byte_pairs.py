@@ -8,6 +8,7 @@ import struct
 import pytest
 import tiktoken
 
+from periodlens.llm import byte_pairs
 from periodlens.llm.byte_pairs import WORDS, Encoder, MergeReplay, default_ranks, encode_documents, token_digests
 
 TEXTS = [
@@ -40,15 +41,24 @@ def test_random_words_equal_the_library(ranks, reference):
     texts = ["".join(rng.choice(letters) for _ in range(rng.randrange(60))) for _ in range(3000)]
     packed = Encoder(ranks).encode(texts)
     for text, ids in zip(texts, packed, strict=True):
-        assert list(struct.unpack(f"<{len(ids) // 4}I", ids)) == reference.encode_ordinary(text)
+        assert unpacked(ids) == reference.encode_ordinary(text)
 
 
-def test_later_merge_of_lower_rank_comes_first():
-    """A merge can make a pair whose own merge ranks lower than the present one."""
-    ranks = {bytes([b]): b for b in range(256)} | {b"abc": 300, b"ab": 301, b"xab": 302}
+def unpacked(ids):
+    return list(struct.unpack(f"<{len(ids) // 4}I", ids))
+
+
+@pytest.mark.parametrize("long_word", [0, 64])
+def test_merge_order_within_a_word(monkeypatch, long_word):
+    """A merge can make a pair whose own merge ranks lower, and places of one
+    merge can overlap; both ways to encode a word must respect that."""
+    monkeypatch.setattr(byte_pairs, "LONG_WORD", long_word)
+    ranks = {bytes([b]): b for b in range(256)} | {b"abc": 300, b"ab": 301, b"xab": 302, b"cc": 303}
     library = tiktoken.Encoding("small", pat_str=r"\w+", mergeable_ranks=ranks, special_tokens={})
-    words = ["abcab", "xabxabc", "ababcxab", "cabab"]
-    assert MergeReplay(ranks).encode([w.encode() for w in words]) == [library.encode_ordinary(w) for w in words]
+    rng = random.Random(2)
+    words = {"".join(rng.choices("abcx", k=rng.randrange(1, 14))) for _ in range(2000)} - {"abc", "ab", "xab", "cc"}
+    got = MergeReplay(ranks).encode([word.encode() for word in words])
+    assert [unpacked(ids) for ids in got] == [library.encode_ordinary(word) for word in words]
 
 
 def test_digests(make_docs, ranks, reference):
