@@ -26,7 +26,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from periodlens.llm.tables import read_table
+from periodlens.llm.tables import read_table, with_fields
 
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 STORED_WORDS = 400_000
@@ -180,7 +180,7 @@ def encode_documents(
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=[key, "ids"])
 
     rows = docs.select(F.col(key).alias(key), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    return rows.mapInArrow(encode, f"`{key}` {rows.schema[0].dataType.simpleString()}, ids binary")
+    return rows.mapInArrow(encode, with_fields(rows, 1, "ids binary"))
 
 
 def decode_documents(encoded: DataFrame, ranks: dict[bytes, int], key: str = "doc_id") -> DataFrame:
@@ -198,7 +198,7 @@ def decode_documents(encoded: DataFrame, ranks: dict[bytes, int], key: str = "do
             )
 
     rows = encoded.select(key, "ids")
-    return rows.mapInArrow(decode, f"`{key}` {rows.schema[0].dataType.simpleString()}, ids binary, decoded binary")
+    return rows.mapInArrow(decode, with_fields(rows, 2, "decoded binary"))
 
 
 def token_digests(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from periodlens.llm.tables import hashed_sample, read_table, text_bucket
+from periodlens.llm.tables import hashed_sample, read_table, text_bucket, with_fields
 
 UNKNOWN = "und"
 WINDOW = 192
@@ -162,7 +162,7 @@ def predict_languages(docs: DataFrame, network: Network | None, key: str = "doc_
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=[key, "lang_pred", "score"])
 
     rows = docs.select(F.col(key).alias(key), F.col(text).alias("text"))
-    return rows.mapInArrow(predict, f"`{key}` {rows.schema[0].dataType.simpleString()}, lang_pred string, score double")
+    return rows.mapInArrow(predict, with_fields(rows, 1, "lang_pred string, score double"))
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

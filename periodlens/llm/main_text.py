@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from periodlens.llm.tables import read_table
+from periodlens.llm.tables import read_table, with_fields
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -199,8 +199,7 @@ def extract_main_text(pages: DataFrame, source: str = "html", keep: tuple[str, .
             yield pa.RecordBatch.from_arrays(columns, names=[*keep, "text"])
 
     rows = pages.select(*keep, F.col(source).alias("source page"))
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema[: len(keep)])
-    return rows.mapInArrow(extract, f"{fields}, text string")
+    return rows.mapInArrow(extract, with_fields(rows, len(keep), "text string"))
 
 
 def page_main_text(spark: SparkSession, root: str) -> DataFrame:

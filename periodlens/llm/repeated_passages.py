@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from periodlens.llm.tables import read_table, written
+from periodlens.llm.tables import matched, read_table, with_fields, written
 
 LENGTH = 400
 SHORT = 128
@@ -40,7 +40,6 @@ RUN = LENGTH - SHORT + 1
 PIECE = 1 << 18
 SHARD_RUNS = 4096
 SHARD_BYTES = 1 << 21
-BROADCAST_ROWS = 1_000_000
 BORDER = 0xFF  # never part of a UTF-8 text
 
 BYTE_HASHES = np.random.default_rng(1).integers(0, 2**64, 256, np.uint64)
@@ -298,12 +297,6 @@ def merge_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield result(held)
 
 
-def matched(rows: DataFrame, other: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """``rows`` joined with a written table: sent to all executors if it is
-    small, so that ``rows`` needn't be shuffled, else by a shuffle."""
-    return rows.join(F.broadcast(other) if other.count() <= BROADCAST_ROWS else other, keys, how)
-
-
 def repeated_windows(texts: DataFrame) -> DataFrame:
     """``MARKS`` of all windows that repeat; ``texts``: text_hash, n_bytes, body."""
     long_texts = texts.where(F.col("n_bytes") >= LENGTH).select(*TEXT_KEY, "body")
@@ -338,11 +331,16 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
     )
 
 
-def cut_out(text: bytes, runs: list[tuple[int, int]]) -> tuple[list[dict[str, int]], bytes]:
-    """The removed stretches of a text, from and to a byte, and what is left."""
+def cut_out(text: bytes, runs: list[tuple[int, int]], characters: bool) -> tuple[list[dict[str, int]], bytes]:
+    """The removed stretches of a text, from and to a byte, and what is left.
+    With ``characters``, none is cut in two: they go as a whole."""
     removed: list[dict[str, int]] = []
     for start, windows in sorted(runs):
         end = start + windows + LENGTH - 1
+        while characters and text[start] & 0xC0 == 0x80:
+            start -= 1
+        while characters and end < len(text) and text[end] & 0xC0 == 0x80:
+            end += 1
         if removed and start <= removed[-1]["end"]:
             removed[-1]["end"] = max(end, removed[-1]["end"])
         else:
@@ -351,9 +349,13 @@ def cut_out(text: bytes, runs: list[tuple[int, int]]) -> tuple[list[dict[str, in
     return removed, b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
 
 
-def remove_repeats(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), text: str = "text") -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), text: str = "text", whole_characters: bool = False
+) -> DataFrame:
     """The columns ``keep`` of every row, ``n_bytes``, ``removed`` (stretches of
-    bytes, from ``start`` to before ``end``) and ``left_over``, the other bytes."""
+    bytes, from ``start`` to before ``end``) and ``left_over``, the other bytes.
+    With ``whole_characters``, the rest is valid text: characters of which a part
+    would go are removed with it."""
     body = F.coalesce(F.col(text), F.lit("")).cast("binary").alias("body")
     rows = docs.select(*keep, body).select(
         *(F.col(name).alias(f"kept {name}") for name in keep),
@@ -368,14 +370,14 @@ def remove_repeats(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), text: s
         stretch = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
         for batch in batches:
             body, starts, windows = (column.to_pylist() for column in batch.columns[-3:])
-            parts = [cut_out(b, list(zip(s or (), w or (), strict=True))) for b, s, w in zip(body, starts, windows, strict=True)]
+            parts = [cut_out(b, list(zip(s or (), w or (), strict=True)), whole_characters) for b, s, w in zip(body, starts, windows, strict=True)]
             removed, left_over = zip(*parts, strict=True) if parts else ((), ())
             columns = [*batch.columns[:-3], pa.array(removed, stretch), pa.array(left_over, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names=[*keep, "n_bytes", "removed", "left_over"])
 
     marked = matched(rows, found, TEXT_KEY, "left").select(*(f"kept {name}" for name in keep), "n_bytes", "body", "starts", "windows")
-    fields = ", ".join(f"`{name}` {docs.schema[name].dataType.simpleString()}" for name in keep)
-    return marked.mapInArrow(cut, f"{fields}, n_bytes int, removed array<struct<start: int, end: int>>, left_over binary")
+    fields = with_fields(docs.select(*keep), len(keep), "n_bytes int, removed array<struct<start: int, end: int>>, left_over binary")
+    return marked.mapInArrow(cut, fields)
 
 
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from periodlens.llm.components import connected_components, local_components
-from periodlens.llm.tables import read_table, written
+from periodlens.llm.tables import read_table, with_fields, written
 
 SEED = 42
 MAX_BITS = 3
@@ -67,7 +67,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3, key: str = "doc_id", t
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], names=[key, "fingerprint"])
 
     rows = docs.select(F.col(key).alias(key), F.col(text).alias("text"))
-    return rows.mapInArrow(hashed, f"`{key}` {rows.schema[0].dataType.simpleString()}, fingerprint long")
+    return rows.mapInArrow(hashed, with_fields(rows, 1, "fingerprint long"))
 
 
 def crowd_links(home: np.ndarray, guest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

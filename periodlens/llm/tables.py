@@ -6,9 +6,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from periodlens.sources.committed import shared_folder
 
+BROADCAST_ROWS = 1_000_000
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The table ``name`` of the folder ``root``."""
@@ -26,6 +29,17 @@ def written(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def matched(rows: DataFrame, other: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """``rows`` joined with a written table: sent to all executors if it is
+    small, so that ``rows`` needn't be shuffled, else by a shuffle."""
+    return rows.join(F.broadcast(other) if other.count() <= BROADCAST_ROWS else other, keys, how)
+
+
+def with_fields(rows: DataFrame, count: int, more: str) -> T.StructType:
+    """The first ``count`` fields of ``rows``, and those that ``more`` lists in SQL."""
+    return T.StructType([*rows.schema.fields[:count], *T.StructType.fromDDL(more).fields])
+
+
 def text_bucket(key: str, buckets: int) -> F.Column:
     """``crc32`` of a key's text modulo ``buckets``: a stable way to set rows
     aside for validation. Rows without a key fall into bucket -1."""

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from periodlens.llm import repeated_passages as rp
+from periodlens.llm import tables
 from periodlens.llm.repeated_passages import LENGTH, remove_repeats
 
 
@@ -40,11 +41,12 @@ def made_up_texts():
     return [*texts, "1" + exact + "2", "3" + exact + "4", "5" + exact[:-1] + "6"]
 
 
-@pytest.mark.parametrize("settings", [{}, {"SHARD_RUNS": 3, "SHARD_BYTES": 4000, "BROADCAST_ROWS": 0, "PIECE": 700}])
+@pytest.mark.parametrize("settings", [{}, {"SHARD_RUNS": 3, "SHARD_BYTES": 4000, "PIECE": 700}])
 def test_removal(make_docs, monkeypatch, settings):
     """With the second settings, texts span pieces and strings span shards."""
     for name, value in settings.items():
         monkeypatch.setattr(rp, name, value)
+        monkeypatch.setattr(tables, "BROADCAST_ROWS", 0)
     texts = made_up_texts()
     rows = [*enumerate(texts), (None, texts[3][:500]), (4, "a key that repeats")]
     got = remove_repeats(make_docs(rows)).collect()
@@ -62,5 +64,12 @@ def test_suffix_array():
     assert [raw[i:] for i in order] == sorted(raw[i:] for i in order)
 
 
+def test_whole_characters(make_docs):
+    shared = "é" * 210
+    texts = ["1ä" + shared + "ü2", "3¤" + shared + "ý4"]  # the letters around share bytes with each other
+    cut = remove_repeats(make_docs(enumerate(texts)), whole_characters=True).collect()
+    assert sorted(bytes(r.left_over).decode() for r in cut) in (["12", "34"], ["1ä2", "3¤4"], ["1äü2", "3¤ý4"])
+
+
 def test_empty_table(make_docs):
     assert remove_repeats(make_docs([])).collect() == []
