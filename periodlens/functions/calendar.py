@@ -8,6 +8,8 @@ C library's ``%U`` format.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,3 +42,9 @@ def week_label(raw_week: Column | str, year: Column | str) -> Column:
         F.lit("_"),
         _col(year).cast("string"),
     )
+
+
+def wall_time(value: dt.datetime) -> Column:
+    """A date and time without a zone. Built from text: a Python datetime would
+    pass through the machine's time zone and the session's on its way."""
+    return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")

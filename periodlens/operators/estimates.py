@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from periodlens.functions.calendar import sunday_week, week_label
 from periodlens.functions.periods import ReportPeriod
-from periodlens.functions.ratios import rounded_ratio
 from periodlens.operators.selection import join_matches, period_label, segment_matches
 from periodlens.operators.weekly import MEASURES, segment_daily_totals
 
@@ -44,22 +43,20 @@ def weekly_active_customers_approx(fact: DataFrame, dim: DataFrame, segment: str
 def weekly_customer_net_quantiles_approx(
     fact: DataFrame, dim: DataFrame, segment: str, period: ReportPeriod
 ) -> DataFrame:
-    """Per period and week: the number of customers with a weekly net, and the
-    approximate median, 90th and 99th percentile of those nets."""
+    """Per period and week with qualifying rows: the number of customers with a
+    weekly net, and the approximate median, 90th and 99th percentile of those
+    nets, NULL where no customer has one."""
     multiplicity = segment_matches(dim, segment).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("k")
     )
-    per_customer = (
-        fact.where(period.date_filter() & F.col("customer_id").isNotNull())
-        .groupBy("customer_id", period_label(period).alias("period"), sunday_week("date").alias("raw_week"))
+    nets = (
+        join_matches(fact.where(period.date_filter()), multiplicity)
+        .groupBy("customer_id", "k", period_label(period).alias("period"), sunday_week("date").alias("raw_week"))
         .agg(F.sum("revenue").alias("net"))
-        .where(F.col("net").isNotNull())
-    )
-    nets = per_customer.join(multiplicity, "customer_id", "inner").withColumn(
-        "net", (F.col("net") * F.col("k")).cast(MONEY_SUM)
+        .withColumn("net", (F.col("net") * F.col("k")).cast(MONEY_SUM))
     )
     q = F.percentile_approx("net", [0.5, 0.9, 0.99], PERCENTILE_ACCURACY)
-    out = nets.groupBy("period", "raw_week").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
+    out = nets.groupBy("period", "raw_week").agg(F.count("net").alias("n"), q.alias("q"))
     return out.select(
         "period",
         "raw_week",
@@ -68,10 +65,28 @@ def weekly_customer_net_quantiles_approx(
     )
 
 
-def exact_product(a: str, b: str):
-    """Product of two money sums at full scale 8; operands are narrowed to
-    decimal(18,4) so the product's type, decimal(37,8), needs no rounding."""
-    return F.col(a).cast("decimal(18,4)") * F.col(b).cast("decimal(18,4)")
+def with_scaled(df: DataFrame, name: str, amount: str, numerator: str, denominator: str) -> DataFrame:
+    """Add ``name``: ``amount * numerator / denominator`` of three money sums with
+    four decimals, rounded half away from zero to a whole number.
+
+    The product can pass the 38 digits of a decimal, so the division runs as on
+    paper: the upper digits of ``amount`` first, then the remainder with the
+    lower nine. NULL where the denominator is 0 or anything is NULL."""
+    whole = "cast(abs({}) * 10000BD as decimal(38, 0))".format
+    columns = df.columns
+    steps = df.selectExpr(
+        "*",
+        f"{whole(amount)} as _a",
+        f"{whole(numerator)} as _n",
+        f"nullif(cast({whole(denominator)} * 10000BD as decimal(38, 0)), 0BD) as _d",
+        f"cast(signum({amount}) * signum({numerator}) * signum({denominator}) as bigint) as _sign",
+    )
+    steps = steps.selectExpr("*", "cast(_a div 1000000000BD as decimal(38, 0)) * _n as _upper")
+    steps = steps.selectExpr(
+        "*", "cast(_upper % _d as decimal(38, 0)) * 1000000000BD + (_a % 1000000000BD) * _n as _rest"
+    )
+    value = "(_upper div _d) * 1000000000L + (_rest div _d) + if(2BD * (_rest % _d) >= _d, 1L, 0L)"
+    return steps.selectExpr(*columns, f"_sign * ({value}) as {name}")
 
 
 def weekly_gross_forecast(fact: DataFrame, dim: DataFrame, segment: str, period: ReportPeriod) -> DataFrame:
@@ -106,23 +121,24 @@ def weekly_gross_forecast(fact: DataFrame, dim: DataFrame, segment: str, period:
     }
     weekly = weekly.select("raw_week", *[g.alias(f"gross_{b}") for b, g in gross.items()])
     both = F.col("gross_cur").isNotNull() & F.col("gross_pytd").isNotNull()
-    trend = weekly.agg(
-        F.sum(F.when(both, F.col("gross_cur"))).alias("trend_num"),
-        F.sum(F.when(both, F.col("gross_pytd"))).alias("trend_den"),
+    totals = weekly.agg(
+        F.sum(F.when(both, F.col("gross_cur"))).cast(MONEY_SUM).alias("trend_num"),
+        F.sum(F.when(both, F.col("gross_pytd"))).cast(MONEY_SUM).alias("trend_den"),
+        # At most 54 weeks, so that the weeks ahead need no second reading.
+        F.map_from_entries(F.collect_list(F.struct("raw_week", F.col("gross_pall").cast(MONEY_SUM)))).alias("last_year"),
     )
-    last_week = sunday_week(F.lit(period.start.replace(month=12, day=31)))
-    weeks = trend.select("trend_num", "trend_den", F.explode(F.sequence(F.lit(0), F.lit(53))).alias("raw_week"))
-    weeks = weeks.where(
-        (F.col("raw_week") > sunday_week(F.lit(period.as_of))) & (F.col("raw_week") <= last_week)
+    ahead = totals.select(
+        "trend_num", "trend_den", "last_year", F.explode(F.sequence(F.lit(0), F.lit(53))).alias("raw_week")
+    ).where(
+        (F.col("raw_week") > sunday_week(F.lit(period.as_of)))
+        & (F.col("raw_week") <= sunday_week(F.lit(period.start.replace(month=12, day=31))))
     )
-    ahead = weeks.join(weekly.select("raw_week", "gross_pall"), "raw_week", "left")
-    usable = F.col("trend_den") != 0
-    return ahead.select(
+    ahead = ahead.withColumn("prior_gross", F.try_element_at("last_year", "raw_week"))
+    factor = F.col("trend_num").cast("double") / F.col("trend_den").cast("double")
+    return with_scaled(ahead, "forecast_gross", "prior_gross", "trend_num", "trend_den").select(
         "raw_week",
         week_label("raw_week", F.lit(period.year)).alias("week"),
-        F.col("gross_pall").cast(MONEY_SUM).alias("prior_gross"),
-        F.when(usable, F.col("trend_num").cast("double") / F.col("trend_den").cast("double")).alias("factor"),
-        F.when(usable, rounded_ratio(exact_product("gross_pall", "trend_num"), F.col("trend_den"))).alias(
-            "forecast_gross"
-        ),
+        "prior_gross",
+        F.when(F.col("trend_den") != 0, factor).alias("factor"),
+        "forecast_gross",
     )

@@ -3,7 +3,7 @@ drill-down beneath a report's weeks."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from periodlens.functions.calendar import sunday_week, week_label
@@ -37,32 +37,14 @@ def with_gross_net(df: DataFrame) -> DataFrame:
     )
 
 
-def customer_weekly_totals(fact: DataFrame, date_filter: Column | None = None) -> DataFrame:
-    """Per ``(customer_id, year, raw_week)`` measure sums and row counts."""
-    rows = fact.where(F.col("date").isNotNull() & F.col("customer_id").isNotNull())
-    if date_filter is not None:
-        rows = rows.where(date_filter)
-    return rows.groupBy(
-        "customer_id",
-        F.year("date").cast("int").alias("year"),
-        sunday_week("date").alias("raw_week"),
-    ).agg(*[F.sum(m).alias(m) for m in MEASURES], F.count(F.lit(1)).alias("row_count"))
-
-
-def segment_weekly_from_customers(customer_weekly: DataFrame, matches: DataFrame) -> DataFrame:
-    """Fold per-customer weekly sums into per-segment weekly totals."""
-    joined = customer_weekly.join(matches, "customer_id", "inner")
-    weekly = joined.groupBy("segment", "year", "raw_week").agg(
-        *[F.sum(m).alias(m) for m in MEASURES], F.sum("row_count").cast("bigint").alias("row_count")
-    )
-    return with_gross_net(weekly).withColumn("week", week_label("raw_week", "year")).select(
-        *HISTORY_COLUMNS
-    )
-
-
 def segment_weekly_history(fact: DataFrame, dim: DataFrame) -> DataFrame:
     """Weekly totals of every segment over the whole ledger, no cutoff."""
-    return segment_weekly_from_customers(customer_weekly_totals(fact), all_segment_matches(dim))
+    weekly = (
+        segment_daily_totals(fact, all_segment_matches(dim))
+        .groupBy("segment", F.year("date").cast("int").alias("year"), sunday_week("date").alias("raw_week"))
+        .agg(*[F.sum(m).alias(m) for m in MEASURES], F.sum("row_count").cast("bigint").alias("row_count"))
+    )
+    return with_gross_net(weekly).withColumn("week", week_label("raw_week", "year")).select(*HISTORY_COLUMNS)
 
 
 def daily_totals(fact: DataFrame, dim: DataFrame, segment: str, period: ReportPeriod) -> DataFrame:

@@ -30,7 +30,7 @@ from periodlens.operators.history import segment_requests
 from periodlens.operators.selection import all_segment_matches, period_label, segment_matches
 from periodlens.operators.weekly import (
     MEASURES,
-    customer_daily_totals,
+    matched_totals,
     request_weekly_totals,
     segment_daily_totals,
 )
@@ -139,7 +139,7 @@ def country_weekly_summary(fact: DataFrame, dim: DataFrame, segment: str, period
     matches = dim.where((F.col("segment") == F.lit(segment)) & F.col("customer_id").isNotNull()).select(
         "customer_id", "country_code"
     )
-    joined = customer_daily_totals(fact, period.date_filter()).join(matches, "customer_id", "inner")
+    joined = matched_totals(fact.where(period.date_filter()), matches, ["date"])
     label = period_label(period)
     weekly = joined.groupBy(
         label.alias("period"), "country_code", sunday_week("date").alias("raw_week")

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from periodlens.functions.calendar import wall_time
 from periodlens.functions.periods import ReportPeriod
 from periodlens.operators.metrics import PERIOD_METRICS, side_by_side, week_metrics
 from periodlens.operators.selection import segment_matches
@@ -89,7 +90,7 @@ class ReportSpec:
 def visible_fact(ledger: Ledger, known_before: dt.datetime | None) -> DataFrame:
     if known_before is None:
         return ledger.fact
-    return ledger.fact.where(F.col("loaded_at") < F.lit(known_before).cast("timestamp_ntz"))
+    return ledger.fact.where(F.col("loaded_at") < wall_time(known_before))
 
 
 def report_metrics(ledger: Ledger, spec: ReportSpec) -> DataFrame:

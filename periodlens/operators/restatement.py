@@ -2,8 +2,8 @@
 
 Rows carry ``loaded_at``, the time they reached the ledger. A report built at
 knowledge time ``K`` saw only rows loaded before ``K``; rows loaded later
-change its weeks afterwards. Fact rows are summed per customer, day and
-"known by K" flag before the join, so one pass gives both versions.
+change its weeks afterwards. Totals are kept per day and "known by K" flag, so one
+pass gives both versions.
 """
 
 from __future__ import annotations
@@ -13,10 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from periodlens.functions.calendar import sunday_week, week_label
+from periodlens.functions.calendar import sunday_week, wall_time, week_label
 from periodlens.functions.periods import ReportPeriod
 from periodlens.operators.selection import period_label, segment_matches
-from periodlens.operators.weekly import MEASURES
+from periodlens.operators.weekly import MEASURES, matched_totals
 
 MONEY_SUM = "decimal(38,4)"
 
@@ -26,12 +26,9 @@ def late_row_restatement(
 ) -> DataFrame:
     """Per period and week with qualifying rows: gross and net as known at
     ``known_before`` and in the end, their change, and the late row count."""
-    known = F.col("loaded_at") < F.lit(known_before).cast("timestamp_ntz")
-    rows = fact.where(period.date_filter() & F.col("customer_id").isNotNull())
-    pre = rows.groupBy("customer_id", "date", known.alias("known")).agg(
-        *[F.sum(m).alias(m) for m in MEASURES], F.count(F.lit(1)).alias("row_count")
-    )
-    joined = pre.join(segment_matches(dim, segment).select("customer_id"), "customer_id", "inner")
+    known = F.col("loaded_at") < wall_time(known_before)
+    rows = fact.where(period.date_filter()).withColumn("known", known)
+    joined = matched_totals(rows, segment_matches(dim, segment), ["date", "known"])
     is_known = F.col("known")
 
     def total(m, when=None):

@@ -66,17 +66,6 @@ def with_period_dates(requests: DataFrame) -> DataFrame:
     return requests.withColumns(period_columns("run_date"))
 
 
-def customer_daily_totals(fact: DataFrame, date_filter: Column | None = None) -> DataFrame:
-    """Per ``(customer_id, date)``: sums of the non-NULL measures (NULL when a
-    day has none) and the row count. Rows without date or customer drop."""
-    rows = fact.where(F.col("date").isNotNull() & F.col("customer_id").isNotNull())
-    if date_filter is not None:
-        rows = rows.where(date_filter)
-    return rows.groupBy("customer_id", "date").agg(
-        *[F.sum(m).alias(m) for m in MEASURES], F.count(F.lit(1)).alias("row_count")
-    )
-
-
 # Matching dimension rows ((customer_id, segment) pairs) up to this count are
 # broadcast; above it the fact is pre-aggregated and shuffle-joined. Set
 # ``periodlens.broadcastMatchRows`` in the session to change it.
@@ -87,31 +76,37 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get("periodlens.broadcastMatchRows", str(BROADCAST_MATCH_ROWS)))
 
 
-def segment_daily_totals(
-    fact: DataFrame, matches: DataFrame, date_filter: Column | None = None
-) -> DataFrame:
-    """Per ``(segment, date)`` totals of the fact rows matched by ``matches``
-    (``customer_id, segment`` pairs; a pair listed twice counts twice).
+def matched_totals(rows: DataFrame, matches: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Measure sums and row counts of the rows whose customer is in ``matches``,
+    per further column of ``matches`` and per column in ``by``. A customer
+    listed twice counts twice.
 
     The matches are counted first. Within the broadcast limit they are
     broadcast and joined to the fact rows in the scan's own tasks, so the fact
     is never shuffled and a hot customer costs nothing extra. Beyond it, the
-    fact is first summed per ``(customer_id, date)`` (map-side partial
-    aggregation bounds the shuffle by customers and days) and then joined.
+    fact is first summed per customer and ``by`` (map-side partial aggregation
+    bounds the shuffle) and then joined.
     """
-    spark = fact.sparkSession
-    if matches.count() <= broadcast_limit(spark):
-        rows = fact.where(F.col("date").isNotNull() & F.col("customer_id").isNotNull())
-        if date_filter is not None:
-            rows = rows.where(date_filter)
+    keys = [*(c for c in matches.columns if c != "customer_id"), *by]
+    rows = rows.where(F.col("customer_id").isNotNull())
+    sums = [F.sum(m).alias(m) for m in MEASURES]
+    if matches.count() <= broadcast_limit(rows.sparkSession):
         joined = rows.join(F.broadcast(matches), "customer_id", "inner")
-        return joined.groupBy("segment", "date").agg(
-            *[F.sum(m).alias(m) for m in MEASURES], F.count(F.lit(1)).alias("row_count")
-        )
-    joined = customer_daily_totals(fact, date_filter).join(matches, "customer_id", "inner")
-    return joined.groupBy("segment", "date").agg(
-        *[F.sum(m).alias(m) for m in MEASURES], F.sum("row_count").alias("row_count")
-    )
+        return joined.groupBy(*keys).agg(*sums, F.count(F.lit(1)).alias("row_count"))
+    per_customer = rows.groupBy("customer_id", *by).agg(*sums, F.count(F.lit(1)).alias("row_count"))
+    joined = per_customer.join(matches, "customer_id", "inner")
+    return joined.groupBy(*keys).agg(*sums, F.sum("row_count").alias("row_count"))
+
+
+def segment_daily_totals(
+    fact: DataFrame, matches: DataFrame, date_filter: Column | None = None
+) -> DataFrame:
+    """Per ``(segment, date)`` totals of the fact rows matched by ``matches``
+    (``customer_id, segment`` pairs; a pair listed twice counts twice)."""
+    rows = fact.where(F.col("date").isNotNull())
+    if date_filter is not None:
+        rows = rows.where(date_filter)
+    return matched_totals(rows, matches, ["date"])
 
 
 def request_periods(requests: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -26,6 +26,7 @@ from periodlens.sources.readers import Ledger, read_ledger, read_runs
 from periodlens.sources.sinks import publish
 
 DEFAULT_CHUNK = 64
+REQUEST = "request"
 
 
 def merged_ranges(periods: Sequence[ReportPeriod]) -> list[tuple[dt.date, dt.date]]:
@@ -64,27 +65,31 @@ def build_reports(
 ) -> DataFrame:
     """Build, write and commit the report of every request not yet committed
     under ``out_root``; return the reports of all requests, ``key`` first and
-    prior-year columns suffixed ``_prior``.
+    prior-year columns suffixed ``_prior``. A request is known by all it asks
+    for: the same key with another segment or option is a new one.
 
     ``requests`` has ``key``, ``segment``, ``run_date``, ``net_yoy_scale`` and
     ``divisor_rule``; ``report_name`` names each request's report folder.
     """
     spark = ledger.fact.sparkSession
     log = CommitLog(spark, f"{out_root}/_commits")
-    done = {str(k) for rec in log.records() for k in rec["keys"]}
-    wanted = [(r[key], r["run_date"]) for r in requests.select(key, "run_date").orderBy(key).collect()]
-    pending = [(k, d) for k, d in wanted if str(k) not in done]
+    asked = F.to_json(F.struct(key, "segment", "run_date", NET_YOY_SCALE, DIVISOR_RULE))
+    requests = requests.withColumn(REQUEST, asked)
+    done = {text for rec in log.records() for text in rec["requests"]}
+    wanted = requests.select(key, "run_date", REQUEST, report_name.alias("report")).orderBy(key).collect()
+    pending = [row for row in wanted if row[REQUEST] not in done]
     matches = requested_segment_matches(ledger.dim, requests)
     for chunk in _chunks(pending, chunk_size):
-        keys = [k for k, _ in chunk]
-        sub = requests.where(F.col(key).isin(keys))
-        date_filter = ranges_filter(merged_ranges([ReportPeriod.of(d) for _, d in chunk]))
+        sub = requests.where(F.col(key).isin([row[key] for row in chunk]))
+        date_filter = ranges_filter(merged_ranges([ReportPeriod.of(row["run_date"]) for row in chunk]))
         reports = comparison_reports(ledger.fact, matches, sub, [key], date_filter, "_prior")
         # One task per report folder, so each report is a single file.
-        named = reports.join(sub.select(key, report_name.alias("report")), key).repartition("report")
+        named = reports.join(sub.select(key, REQUEST, report_name.alias("report")), key).repartition("report")
         version = unique_name("c")
         named.write.mode("errorifexists").partitionBy("report").parquet(f"{out_root}/{version}")
-        log.append({"data": version, "keys": [str(k) for k in keys]})
+        log.append(
+            {"data": version, "requests": [row[REQUEST] for row in chunk], "reports": [row["report"] for row in chunk]}
+        )
     versions = [rec["data"] for rec in log.records()]
     if not versions:
         return comparison_reports(ledger.fact, matches, requests.where(F.lit(False)), [key])
@@ -92,8 +97,16 @@ def build_reports(
     written = parts[0]
     for part in parts[1:]:
         written = written.unionByName(part)
-    wanted_keys = [k for k, _ in wanted]
-    return written.where(F.col(key).isin(wanted_keys)).orderBy(key, "raw_week")
+    return written.join(requests.select(REQUEST), REQUEST, "left_semi").drop(REQUEST).orderBy(key, "raw_week")
+
+
+def open_report(spark: SparkSession, out_root: str, name: str) -> DataFrame | None:
+    """The report called ``name`` (as ``report_2018-09-23``) that was built last
+    under ``out_root``, None if there is none."""
+    for rec in reversed(CommitLog(spark, f"{out_root}/_commits").records()):
+        if name in rec["reports"]:
+            return spark.read.parquet(f"{out_root}/{rec['data']}/report={name}").drop(REQUEST).orderBy("raw_week")
+    return None
 
 
 def run_requests(runs: DataFrame) -> DataFrame:

@@ -23,12 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from periodlens.operators.history import (
-    HISTORY_COLUMNS,
-    customer_weekly_totals,
-    segment_weekly_from_customers,
-    with_gross_net,
-)
+from periodlens.functions.calendar import wall_time
+from periodlens.operators.history import HISTORY_COLUMNS, segment_weekly_history, with_gross_net
 from periodlens.operators.landing import (
     LINE_KEY,
     PARSED_COLUMNS,
@@ -38,9 +34,8 @@ from periodlens.operators.landing import (
     rejected_rows,
     valid_rows,
 )
-from periodlens.operators.selection import all_segment_matches
 from periodlens.plans.report_job import fresh_output_root
-from periodlens.sources.committed import CommitLog, SnapshotTable, unique_name
+from periodlens.sources.committed import CommitLog, SnapshotTable, unique_name, until_committed
 from periodlens.sources.readers import read_landing, read_ledger
 from periodlens.sources.schemas import LANDING_SCHEMA
 
@@ -73,8 +68,10 @@ class LandingStore:
         self.root = root.rstrip("/")
         self.log = CommitLog(spark, f"{self.root}/_commits")
 
-    def _read(self, part: str, schema: T.StructType, batches: set[str] | None = None) -> DataFrame:
-        records = self.log.records()
+    def _read(
+        self, part: str, schema: T.StructType, batches: set[str] | None = None, records: list[dict] | None = None
+    ) -> DataFrame:
+        records = self.log.records() if records is None else records
         if batches is not None:
             records = [r for r in records if r["ledger"] in batches]
         paths = [f"{self.root}/{part}/{r[part]}" for r in records]
@@ -82,9 +79,9 @@ class LandingStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def batches_with_files(self, files: DataFrame) -> set[str]:
+    def batches_with_files(self, files: DataFrame, records: list[dict]) -> set[str]:
         """Names of the stored batches holding lines of any of ``files``."""
-        hits = self.deliveries().join(files, "source_file", "left_semi").select("batch").distinct()
+        hits = self._read("deliveries", DELIVERY_SCHEMA, records=records).join(files, "source_file", "left_semi").select("batch").distinct()
         return {r["batch"] for r in hits.collect()}
 
     def ledger(self) -> DataFrame:
@@ -96,10 +93,7 @@ class LandingStore:
     def deliveries(self) -> DataFrame:
         return self._read("deliveries", DELIVERY_SCHEMA)
 
-    def batch_ids(self) -> set:
-        return {r.get("batch_id") for r in self.log.records() if r.get("batch_id") is not None}
-
-    def load(self, lines: DataFrame, batch_id=None, skip_done_deliveries: bool = True) -> dict | None:
+    def load(self, lines: DataFrame, skip_done_deliveries: bool = True) -> dict | None:
         """Load landing ``lines`` (any deliveries, repeats allowed): skip lines
         already stored, commit the rest. Returns the commit record, or None
         when there was nothing to do.
@@ -107,15 +101,20 @@ class LandingStore:
         With ``skip_done_deliveries`` whole deliveries recorded as done are
         skipped before parsing; that needs every batch to hold whole
         deliveries, as time-bounded runs do. Streams, whose batches may split a
-        delivery, rely on the line keys alone.
+        delivery, rely on the line keys alone. If another writer commits
+        meanwhile, the lines are compared again with what is stored then.
         """
+        return until_committed(lambda: self._load(lines, skip_done_deliveries))
+
+    def _load(self, lines: DataFrame, skip_done_deliveries: bool) -> dict | None:
+        records = self.log.records()
         deliveries = lines.select(*DELIVERY_KEY).distinct()
         if skip_done_deliveries:
-            deliveries = deliveries.join(self.deliveries(), list(DELIVERY_KEY), "left_anti")
+            deliveries = deliveries.join(self._read("deliveries", DELIVERY_SCHEMA, records=records), list(DELIVERY_KEY), "left_anti")
         fresh = lines.join(deliveries, list(DELIVERY_KEY), "left_semi") if skip_done_deliveries else lines
-        batches = self.batches_with_files(fresh.select("source_file").distinct())
-        known = self._read("ledger", PARSED_SCHEMA, batches).select(*LINE_KEY).unionByName(
-            self._read("quarantine", QUARANTINE_SCHEMA, batches).select(*LINE_KEY)
+        batches = self.batches_with_files(fresh.select("source_file").distinct(), records)
+        known = self._read("ledger", PARSED_SCHEMA, batches, records).select(*LINE_KEY).unionByName(
+            self._read("quarantine", QUARANTINE_SCHEMA, batches, records).select(*LINE_KEY)
         )
         parsed = parse_lines(first_deliveries(fresh)).join(known, list(LINE_KEY), "left_anti")
         parsed = parsed.persist()
@@ -131,7 +130,7 @@ class LandingStore:
             deliveries.withColumn("batch", F.lit(names["ledger"])).write.mode("errorifexists").parquet(
                 f"{self.root}/deliveries/{names['deliveries']}"
             )
-            return self.log.append({**names, "batch_id": batch_id})
+            return self.log.append_after(records[-1] if records else None, names)
         finally:
             parsed.unpersist()
             deliveries.unpersist()
@@ -142,7 +141,7 @@ def load_landing(landing: DataFrame, root: str, received_before: dt.datetime | N
     ``received_before`` (all, when None) that is not loaded yet."""
     lines = landing
     if received_before is not None:
-        lines = lines.where(F.col("received_at") < F.lit(received_before).cast("timestamp_ntz"))
+        lines = lines.where(F.col("received_at") < wall_time(received_before))
     return LandingStore(landing.sparkSession, root).load(lines)
 
 
@@ -209,15 +208,20 @@ def upsert_weekly(fact: DataFrame, dim: DataFrame, root: str, run_time: dt.datet
     ``run_time`` into the weekly totals table at ``root``."""
     spark = fact.sparkSession
     table = SnapshotTable(spark, root, HISTORY_SCHEMA)
+    return until_committed(lambda: _upsert(table, fact, dim, run_time))
+
+
+def _upsert(table: SnapshotTable, fact: DataFrame, dim: DataFrame, run_time: dt.datetime) -> dict:
     last = table.latest()
     mark = dt.datetime.fromisoformat(last["high_water_mark"]) if last else None
     if mark is not None and run_time <= mark:
         return last
-    loaded = F.col("loaded_at") <= F.lit(run_time).cast("timestamp_ntz")
+    loaded = F.col("loaded_at") <= wall_time(run_time)
     if mark is not None:
-        loaded = loaded & (F.col("loaded_at") > F.lit(mark).cast("timestamp_ntz"))
-    delta = segment_weekly_from_customers(customer_weekly_totals(fact.where(loaded)), all_segment_matches(dim))
-    return table.commit(merge_weekly(table.read(last), delta), high_water_mark=run_time.isoformat())
+        loaded = loaded & (F.col("loaded_at") > wall_time(mark))
+    stored = table.read(last) if last else table.empty()
+    delta = segment_weekly_history(fact.where(loaded), dim)
+    return table.commit(merge_weekly(stored, delta), last, high_water_mark=run_time.isoformat())
 
 
 def incremental_weekly_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -226,6 +230,8 @@ def incremental_weekly_upsert(spark: SparkSession, root: str) -> DataFrame:
     ledger = read_ledger(spark, root)
     table_root = fresh_output_root(spark, "weekly_upsert")
     span = ledger.fact.agg(F.min("loaded_at").alias("lo"), F.max("loaded_at").alias("hi")).first()
+    if span["lo"] is None:
+        return SnapshotTable(spark, table_root, HISTORY_SCHEMA).read()
     runs = [t for t in _month_starts(span["lo"], span["hi"]) if t.month in (1, 7) or t > span["hi"]]
     for t in runs:
         upsert_weekly(ledger.fact, ledger.dim, table_root, t)

@@ -7,8 +7,11 @@ streaming sinks, republished reports) therefore never rewrite a folder in
 place. Each step writes its data to a new, uniquely named folder and then
 appends a small commit record naming it. Readers see only data that a commit
 record names, so a step that dies midway changes nothing, and a rerun starts
-from the last commit. Records are written by Spark jobs, so this works on any
-file system Spark writes to; the folder must be shared by all executors.
+from the last commit. The folder must be shared by all executors.
+
+Records are numbered, and the file of a number can be created only once. So of
+two writers that start from the same state one commits, and the other is told
+and redoes its step on the new state.
 
 Superseded folders stay on disk until the owner prunes them; this code never
 deletes anything.
@@ -19,12 +22,17 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import TypeVar
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+T_ = TypeVar("T_")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder the cluster names in ``spark.checkpoint.dir``, shared by the
@@ -42,37 +50,56 @@ def unique_name(prefix: str = "") -> str:
     return f"{prefix}{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
 
 
+class CommitConflict(Exception):
+    """Another writer committed since this one read the state."""
+
+
 class CommitLog:
-    """An append-only list of JSON records, one folder per record."""
+    """An append-only list of JSON records, one file per record."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
 
     def records(self) -> list[dict]:
-        """Committed records in commit order; the first record of a sequence
-        number wins if two runs raced."""
+        """Committed records in commit order."""
         try:
             rows = self.spark.read.text(f"{self.folder}/*").collect()
-        except AnalysisException:
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
-        seen: dict[int, dict] = {}
-        for rec in sorted((json.loads(r.value) for r in rows), key=lambda r: (r["seq"], r["name"])):
-            seen.setdefault(rec["seq"], rec)
-        return [seen[k] for k in sorted(seen)]
+        return sorted((json.loads(r.value) for r in rows), key=lambda r: r["seq"])
 
     def last(self) -> dict | None:
         recs = self.records()
         return recs[-1] if recs else None
 
-    def append(self, record: dict) -> dict:
-        """Commit ``record`` with the next sequence number."""
-        last = self.last()
-        rec = {**record, "seq": (last["seq"] + 1) if last else 1, "name": unique_name()}
-        payload = self.spark.createDataFrame([(json.dumps(rec, default=str),)], "value string")
-        payload.coalesce(1).write.mode("errorifexists").text(f"{self.folder}/{rec['seq']:012d}-{rec['name']}")
+    def append_after(self, last: dict | None, record: dict) -> dict:
+        """Commit ``record`` as the successor of ``last``; raise
+        :class:`CommitConflict` if ``last`` has one already."""
+        rec = {**record, "seq": (last["seq"] + 1) if last else 1}
+        jvm = self.spark._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{rec['seq']:012d}.json")
+        files = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        try:
+            out = files.create(path, False)
+        except Py4JJavaError as error:
+            if files.exists(path):
+                raise CommitConflict(str(path)) from error
+            raise
+        out.write(bytearray(json.dumps(rec, default=str).encode()))
+        out.close()
         return rec
 
+    def append(self, record: dict) -> dict:
+        """Commit ``record``, which depends on no other, with the next number."""
+        while True:
+            try:
+                return self.append_after(self.last(), record)
+            except CommitConflict:
+                continue
+
 
 @dataclass
 class SnapshotTable:
@@ -89,40 +116,29 @@ class SnapshotTable:
     def latest(self) -> dict | None:
         return self.log.last()
 
+    def empty(self) -> DataFrame:
+        return self.spark.createDataFrame([], self.schema)
+
     def read(self, record: dict | None = None) -> DataFrame:
+        """The state of ``record``, the latest if None."""
         record = record if record is not None else self.latest()
         if record is None:
-            return self.spark.createDataFrame([], self.schema)
+            return self.empty()
         return self.spark.read.schema(self.schema).parquet(f"{self.root}/snapshots/{record['data']}")
 
-    def commit(self, df: DataFrame, **meta) -> dict:
+    def commit(self, df: DataFrame, last: dict | None, **meta) -> dict:
+        """Make ``df`` the next state. It was built from the state of the record
+        ``last``; if that is no longer the latest, raise CommitConflict."""
         name = unique_name("s")
         df.write.mode("errorifexists").parquet(f"{self.root}/snapshots/{name}")
-        return self.log.append({"data": name, **meta})
+        return self.log.append_after(last, {"data": name, **meta})
 
 
-@dataclass
-class AppendTable:
-    """A table grown by committed batches; readers see every committed batch."""
-
-    spark: SparkSession
-    root: str
-    schema: T.StructType
-
-    @property
-    def log(self) -> CommitLog:
-        return CommitLog(self.spark, f"{self.root}/_commits")
-
-    def records(self) -> list[dict]:
-        return self.log.records()
-
-    def read(self) -> DataFrame:
-        paths = [f"{self.root}/batches/{r['data']}" for r in self.records() if r.get("data")]
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def append(self, df: DataFrame, **meta) -> dict:
-        name = unique_name("b")
-        df.write.mode("errorifexists").parquet(f"{self.root}/batches/{name}")
-        return self.log.append({"data": name, **meta})
+def until_committed(step: Callable[[], T_]) -> T_:
+    """Run ``step``, which reads a state and commits its successor; run it again
+    for as long as other writers come first."""
+    while True:
+        try:
+            return step()
+        except CommitConflict:
+            continue

@@ -3,11 +3,10 @@
 Landing lines stream in delivery order. Each micro-batch is validated, its
 lines de-duplicated by ``(source_file, line_no)`` against everything already
 stored, and the valid and invalid lines committed to the ledger and the
-quarantine with the batch id (see
-:class:`periodlens.plans.incremental.LandingStore`). A second delivery of a
-file finds its lines already stored however long after the first it comes;
-a batch replayed after a restart is recognised by its id and skipped.
-Offsets live in the query's checkpoint folder.
+quarantine (see :class:`periodlens.plans.incremental.LandingStore`). A second
+delivery of a file, a batch replayed after a restart, a second feed and a new
+checkpoint all find their lines stored already, or store them: only the line
+key counts. Offsets live in the query's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -27,19 +26,13 @@ def read_landing_stream(spark: SparkSession, folder: str, files_per_batch: int =
     )
 
 
-def _ingest(store: LandingStore, batch: DataFrame, batch_id: int) -> None:
-    if batch_id in store.batch_ids():
-        return
-    store.load(batch, batch_id=batch_id, skip_done_deliveries=False)
-
-
 def start_landing_ingest(
     landing_stream: DataFrame, store_root: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     store = LandingStore(landing_stream.sparkSession, store_root)
     writer = (
         landing_stream.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: _ingest(store, df, batch_id))
+        .foreachBatch(lambda batch, _: store.load(batch, skip_done_deliveries=False))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

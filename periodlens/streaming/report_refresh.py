@@ -1,11 +1,11 @@
 """One segment's comparison report, republished as ledger rows stream in.
 
 Each micro-batch is handled as a batch DataFrame: its rows in the report's
-two year-to-date ranges are summed per customer and day, joined to the
-segment's dimension rows and added into a committed per-day totals table (at
+two year-to-date ranges are matched with the segment's dimension rows, summed
+per day and added into a committed per-day totals table (at
 most one row per day of the two periods). The report is then rebuilt from
-that table and republished, replacing the previous version. A replayed batch
-is recognised by its id and only republishes, so nothing is counted twice.
+that table and republished, replacing the previous version. Files added before
+are recognised, so a replayed batch only republishes.
 """
 
 from __future__ import annotations
@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from periodlens.functions.calendar import wall_time
 from periodlens.operators.report import ReportSpec, reports_from_daily
 from periodlens.operators.selection import segment_matches
 from periodlens.operators.weekly import MEASURES, segment_daily_totals, single_request
 from periodlens.sources.committed import SnapshotTable
 from periodlens.sources.sinks import publish, read_published, report_name
-from periodlens.streaming.weekly_totals import already_committed
+from periodlens.streaming.weekly_totals import add_files
 
 DAILY_SCHEMA = T.StructType(
     [
@@ -50,14 +51,14 @@ def merge_daily(stored: DataFrame, delta: DataFrame) -> DataFrame:
     return _typed(merged)
 
 
-def _refresh(spark, spec, dim, daily_table, out_root, fmt, batch, batch_id):
-    if not already_committed(daily_table, batch_id):
-        fact = batch
+def _refresh(spark, spec, dim, daily_table, out_root, fmt, batch):
+    def add(stored: DataFrame, fact: DataFrame) -> DataFrame:
         if spec.known_before is not None:
-            fact = fact.where(F.col("loaded_at") < F.lit(spec.known_before).cast("timestamp_ntz"))
+            fact = fact.where(F.col("loaded_at") < wall_time(spec.known_before))
         matches = segment_matches(dim, spec.segment, spec.collated)
-        delta = segment_daily_totals(fact, matches, spec.period.date_filter())
-        daily_table.commit(merge_daily(daily_table.read(), delta), batch_id=batch_id)
+        return merge_daily(stored, segment_daily_totals(fact, matches, spec.period.date_filter()))
+
+    add_files(daily_table, batch, add)
     publish(report_from_table(spark, spec, daily_table), out_root, report_name(spec.period.as_of_text, fmt), fmt)
 
 
@@ -80,7 +81,7 @@ def start_report_refresh(
     spark = fact_stream.sparkSession
     daily_table = SnapshotTable(spark, f"{state_root}/daily", DAILY_SCHEMA)
     writer = fact_stream.writeStream.option("checkpointLocation", f"{state_root}/checkpoint").foreachBatch(
-        lambda batch, batch_id: _refresh(spark, spec, dim, daily_table, out_root, fmt, batch, batch_id)
+        lambda batch, _: _refresh(spark, spec, dim, daily_table, out_root, fmt, batch)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -2,28 +2,32 @@
 
 Fact rows arrive as a stream (a folder of files, read in arrival order). Each
 micro-batch is handled as an ordinary batch DataFrame, so adaptive execution
-applies: its rows are summed per customer and week, the sums join the static
-dimension (a customer holding many rows reaches the join as one row per
-week) and are added into the stored weekly table, a committed snapshot (see
+applies: its rows are matched with the static dimension, summed per segment and
+week, and added into the stored weekly table, a committed snapshot (see
 :mod:`periodlens.sources.committed`). There is no watermark: a row months
 late still updates its own week, and nothing is dropped for lateness.
 
-The stored table records the id of the last micro-batch it contains; a batch
-replayed after a restart is recognised and skipped, so nothing is counted
-twice. Stream progress (offsets) lives in the query's checkpoint folder.
+Every commit records the files that it added, and rows of files added before
+are left out. So nothing is counted twice or lost when a batch is replayed after
+a restart, when several feeds fill one table, or when a stream starts again with
+a new checkpoint. Stream progress (offsets) lives in the checkpoint folder.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from periodlens.operators.history import customer_weekly_totals, segment_weekly_from_customers
-from periodlens.operators.selection import all_segment_matches
+from periodlens.operators.history import segment_weekly_history
 from periodlens.plans.incremental import HISTORY_SCHEMA, merge_weekly
-from periodlens.sources.committed import SnapshotTable
+from periodlens.sources.committed import SnapshotTable, until_committed
 from periodlens.sources.schemas import FACT_SCHEMA
 
+INPUT_FILE = "input_file"
+
 
 def read_fact_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
     """Fact files appearing in ``folder`` (or matching a glob), oldest first."""
@@ -31,23 +35,24 @@ def read_fact_stream(spark: SparkSession, folder: str, files_per_batch: int = 1)
         spark.readStream.schema(FACT_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(folder)
+        .select("*", F.col("_metadata.file_path").alias(INPUT_FILE))
     )
 
 
-def already_committed(table: SnapshotTable, batch_id: int) -> dict | None:
-    """The latest commit if it already holds ``batch_id``, else None."""
-    last = table.latest()
-    if last is not None and last.get("batch_id") is not None and last["batch_id"] >= batch_id:
-        return last
-    return None
+def add_files(table: SnapshotTable, batch: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    """Commit ``merge(stored, rows)``, with the rows of ``batch`` whose files
+    ``table`` hasn't got yet. A micro-batch holds whole files, few at a time."""
+    files = {row[0] for row in batch.select(INPUT_FILE).distinct().collect()}
 
+    def step() -> None:
+        records = table.log.records()
+        new = sorted(files.difference(*(record["files"] for record in records)))
+        if new:
+            last = records[-1] if records else None
+            stored = table.read(last) if last else table.empty()
+            table.commit(merge(stored, batch.where(F.col(INPUT_FILE).isin(new))), last, files=new)
 
-def add_batch(table: SnapshotTable, batch: DataFrame, dim: DataFrame, batch_id: int) -> None:
-    """Add one micro-batch of fact rows into the stored weekly totals."""
-    if already_committed(table, batch_id):
-        return
-    delta = segment_weekly_from_customers(customer_weekly_totals(batch), all_segment_matches(dim))
-    table.commit(merge_weekly(table.read(), delta), batch_id=batch_id)
+    until_committed(step)
 
 
 def start_weekly_totals(
@@ -61,7 +66,9 @@ def start_weekly_totals(
     and stops, as a scheduled catch-up run would."""
     table = SnapshotTable(fact_stream.sparkSession, table_root, HISTORY_SCHEMA)
     writer = fact_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda batch, batch_id: add_batch(table, batch, dim, batch_id)
+        lambda batch, _: add_files(
+            table, batch, lambda stored, rows: merge_weekly(stored, segment_weekly_history(rows, dim))
+        )
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -1,11 +1,16 @@
 """Approximate weekly statistics against exact answers computed by DuckDB."""
 
+import datetime as dt
 import math
 import os
+from fractions import Fraction
 
 import pytest
+from conftest import make_ledger
 from oracle import duckdb_result
 
+from periodlens.functions.periods import ReportPeriod
+from periodlens.operators.estimates import weekly_customer_net_quantiles_approx, weekly_gross_forecast
 from periodlens.plans import ledger_jobs as J
 
 QUALIFYING = """
@@ -28,7 +33,7 @@ GROUP BY ALL
 EXACT_NETS = f"""
 SELECT {PERIOD} AS period, {WEEK} AS raw_week, f.customer_id, sum(f.revenue) AS net
 {QUALIFYING}
-GROUP BY ALL HAVING sum(f.revenue) IS NOT NULL
+GROUP BY ALL
 """
 
 
@@ -52,7 +57,7 @@ def test_net_quantiles_within_one_percent_rank(spark, data_dir, folder):
     _, rows = duckdb_result(EXACT_NETS, root)
     nets = {}
     for p, w, _, net in rows:
-        nets.setdefault((p, w), []).append(net)
+        nets.setdefault((p, w), []).extend([] if net is None else [net])
     got = {(r["period"], r["raw_week"]): r for r in J.weekly_customer_net_quantiles_approx(spark, root).collect()}
     assert set(got) == set(nets)
     for k, values in nets.items():
@@ -60,6 +65,9 @@ def test_net_quantiles_within_one_percent_rank(spark, data_dir, folder):
         n = len(values)
         r = got[k]
         assert r["n"] == n
+        if n == 0:
+            assert r["p50"] is r["p90"] is r["p99"] is None
+            continue
         slack = max(1, 0.01 * n)
         for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
             target = math.ceil(q * n)
@@ -67,3 +75,27 @@ def test_net_quantiles_within_one_percent_rank(spark, data_dir, folder):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks, (k, col, v)
             assert min(abs(i - target) for i in ranks) <= slack, (k, col)
+
+
+def test_week_without_any_net(spark):
+    ledger = make_ledger(spark, [("2018-01-08", 1, None, 5, 5), ("2018-01-15", 1, 7, 5, 5)], [(1, "Segment A")])
+    period = ReportPeriod.of(dt.date(2018, 2, 1))
+    out = weekly_customer_net_quantiles_approx(ledger.fact, ledger.dim, "Segment A", period)
+    assert sorted((r.raw_week, r.n, r.p50) for r in out.collect()) == [(1, 0, None), (2, 1, 7)]
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_forecast_of_large_sums(spark, ansi):
+    big = 99_999_999_999_999
+    rows = [("2018-01-08", 1, big, 0, 0)] * 20 + [("2017-01-03", 1, big, 0, 0)] * 30
+    rows += [("2017-12-03", 1, big, 0, 0)] * 25 + [("2017-12-03", 1, 1, 0, 0)]
+    ledger = make_ledger(spark, rows, [(1, "Segment A")])
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        out = weekly_gross_forecast(ledger.fact, ledger.dim, "Segment A", ReportPeriod.of(dt.date(2018, 2, 1)))
+        got = {r.raw_week: r.forecast_gross for r in out.collect()}
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
+    exact = Fraction(25 * big + 1) * 20 / 30
+    assert got.pop(49) == math.floor(exact + Fraction(1, 2))
+    assert set(got.values()) == {None}

@@ -40,15 +40,15 @@ def test_landing_load_in_batches_with_rerun_and_stop(spark, landing, scratch, mo
     commits = len(store.log.records())
     assert commits == 1
 
-    real_append = CommitLog.append
+    real_append = CommitLog.append_after
 
-    def stop_before_commit(self, record):
+    def stop_before_commit(self, last, record):
         raise Stop()
 
-    monkeypatch.setattr(CommitLog, "append", stop_before_commit)
+    monkeypatch.setattr(CommitLog, "append_after", stop_before_commit)
     with pytest.raises(Stop):
         INC.load_landing(landing, scratch, cuts[1])
-    monkeypatch.setattr(CommitLog, "append", real_append)
+    monkeypatch.setattr(CommitLog, "append_after", real_append)
     assert len(store.log.records()) == commits  # the stopped run left no trace
 
     INC.load_landing(landing, scratch, cuts[1])
@@ -68,10 +68,10 @@ def test_weekly_upsert_runs_reruns_and_stops(spark, ledger, scratch, monkeypatch
     before = table.latest()
     assert INC.upsert_weekly(ledger.fact, ledger.dim, scratch, runs[-1]) == before
 
-    def stop(self, record):
+    def stop(self, last, record):
         raise Stop()
 
-    monkeypatch.setattr(CommitLog, "append", stop)
+    monkeypatch.setattr(CommitLog, "append_after", stop)
     with pytest.raises(Stop):
         INC.upsert_weekly(ledger.fact, ledger.dim, scratch, dt.datetime(2030, 1, 1))
     monkeypatch.undo()

@@ -10,7 +10,7 @@ from periodlens.plans import batch as B
 from periodlens.plans.report_job import run_report_job
 from periodlens.sources import MissingColumnsError, Ledger, read_ledger, read_runs
 from periodlens.sources.committed import CommitLog
-from periodlens.sources.sinks import published_version, read_published
+from periodlens.sources.sinks import published_path, published_version, read_published
 
 
 def rows(df):
@@ -35,12 +35,15 @@ def test_published_report_round_trip_and_replace(spark, ledger, scratch, fmt):
     v2 = published_version(spark, scratch, name)
     assert v2["seq"] == v1["seq"] + 1 and v2["data"] != v1["data"]
     assert rows(read_published(spark, scratch, name, first.schema).orderBy("raw_week")) == expected
+    path = published_path(spark, scratch, name)
+    assert path.endswith(f"/{name}")
+    assert spark.read.format(fmt).option("header", "true").load(path).count() == len(expected)
 
 
 def test_csv_has_header_and_empty_nulls(spark, ledger, scratch):
     run_report_job(ledger, ReportSpec(), scratch, "csv")
-    rec = published_version(spark, scratch, "report_2018-09-23.csv")
-    lines = [r.value for r in spark.read.text(f"{scratch}/report_2018-09-23.csv/{rec['data']}").collect()]
+    path = published_path(spark, scratch, "report_2018-09-23.csv")
+    lines = [r.value for r in spark.read.text(path).collect()]
     assert lines[0].split(",") == comparison_report(ledger, ReportSpec()).columns
     assert lines[1].startswith("0,00_2018,") and ",,," in lines[1]
 
@@ -84,8 +87,8 @@ def test_history_resumes_without_rebuilding(spark, ledger, scratch):
     out = B.build_report_history(ledger, spec, first, last, scratch, chunk_size=4)
     after = log.records()
     assert after[: len(before)] == before
-    rebuilt = [k for rec in after[len(before):] for k in rec["keys"]]
-    assert rebuilt[0] == "2018-01-10" and len(rebuilt) == 11
+    rebuilt = [k for rec in after[len(before):] for k in rec["reports"]]
+    assert rebuilt[0] == "report_2018-01-09" and len(rebuilt) == 11
     got = {}
     for r in out.collect():
         got.setdefault(r["run_date"], []).append(tuple(r)[1:])
@@ -94,6 +97,18 @@ def test_history_resumes_without_rebuilding(spark, ledger, scratch):
         assert got[day] == rows(comparison_report(ledger, ReportSpec(run_date=day))), day
 
 
+def test_another_segment_in_the_same_folder_gets_its_own_reports(spark, ledger, scratch):
+    day = dt.date(2018, 1, 15)
+    for segment in ("Segment A", "Segment B", "Segment A"):
+        spec = ReportSpec(segment=segment, run_date=day)
+        out = B.build_report_history(ledger, spec, day, day, scratch)
+        assert [tuple(r)[1:] for r in out.collect()] == rows(comparison_report(ledger, spec))
+    assert len(CommitLog(spark, f"{scratch}/_commits").records()) == 2
+    report = B.open_report(spark, scratch, "report_2018-01-14").drop("scheduled_run")
+    assert rows(report) == rows(comparison_report(ledger, ReportSpec(segment="Segment B", run_date=day)))
+    assert B.open_report(spark, scratch, "report_1999-01-01") is None
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_batch_and_history_match_reference_sql(spark, data_dir, scratch, folder):
     from oracle import assert_same

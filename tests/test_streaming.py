@@ -76,15 +76,22 @@ def test_landing_stream_ingest_with_restart(spark, data_dir, scratch):
     assert multiset(store.quarantine()) == multiset(LD.quarantine(landing))
 
 
-def test_replayed_micro_batch_counts_once(spark, ledger, scratch):
-    from periodlens.plans.incremental import HISTORY_SCHEMA
-    from periodlens.sources.committed import SnapshotTable
-    from periodlens.streaming.weekly_totals import add_batch
-
-    table = SnapshotTable(spark, f"{scratch}/table", HISTORY_SCHEMA)
-    first = ledger.fact.where(F.col("loaded_at") < "2017-06-01")
-    rest = ledger.fact.where(F.col("loaded_at") >= "2017-06-01")
-    add_batch(table, first, ledger.dim, 0)
-    add_batch(table, first, ledger.dim, 0)  # replay after a restart
-    add_batch(table, rest, ledger.dim, 1)
-    assert multiset(table.read()) == multiset(segment_weekly_history(ledger.fact, ledger.dim))
+def test_replays_feeds_and_new_checkpoints_count_once(spark, ledger, scratch):
+    early, late = ledger.fact.where("loaded_at < '2017-06-01'"), ledger.fact.where("loaded_at >= '2017-06-01'")
+    early.write.parquet(f"{scratch}/one")
+    late.write.parquet(f"{scratch}/two")
+    for feed, checkpoint in (("one", "a"), ("two", "b"), ("one", "c"), ("two", "b")):
+        stream = read_fact_stream(spark, f"{scratch}/{feed}")
+        start_weekly_totals(stream, ledger.dim, f"{scratch}/table", f"{scratch}/{checkpoint}").awaitTermination()
+    got = stored_weekly_totals(spark, f"{scratch}/table")
+    assert multiset(got) == multiset(segment_weekly_history(ledger.fact, ledger.dim))
+
+
+def test_two_landing_feeds_and_a_new_checkpoint_lose_no_line(spark, data_dir, scratch):
+    landing = read_landing(spark, os.path.join(data_dir, "sf0.001", "fact_landing.parquet"))
+    landing.where("line_no % 2 = 0").write.parquet(f"{scratch}/one")
+    landing.where("line_no % 2 = 1").write.parquet(f"{scratch}/two")
+    for feed, checkpoint in (("one", "a"), ("two", "b"), ("one", "c")):
+        stream = read_landing_stream(spark, f"{scratch}/{feed}")
+        start_landing_ingest(stream, f"{scratch}/store", f"{scratch}/{checkpoint}").awaitTermination()
+    assert multiset(LandingStore(spark, f"{scratch}/store").ledger()) == multiset(LD.parse_validate(landing))
