@@ -29,12 +29,6 @@ def sunday_week(date: Column | str) -> Column:
     return F.call_function("div", F.dayofyear(d) + 7 - F.dayofweek(d), F.lit(7)).cast("int")
 
 
-def week_start(date: Column | str) -> Column:
-    """The Sunday on or before ``date``."""
-    d = _col(date)
-    return F.date_sub(d, F.dayofweek(d) - 1)
-
-
 def week_label(raw_week: Column | str, year: Column | str) -> Column:
     """Report label ``WW_YYYY``: the week as two digits, an underscore, the year."""
     return F.concat(

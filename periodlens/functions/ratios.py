@@ -40,8 +40,3 @@ def rounded_ratio(numerator: Column | str, denominator: Column | str) -> Column:
     magnitude = F.call_function("div", an + an + ad, divisor)
     negative = (numerator < 0) != (denominator < 0)
     return F.when(negative, -magnitude).otherwise(magnitude).cast("bigint")
-
-
-def round_whole(value: Column) -> Column:
-    """A decimal rounded to a whole number, half away from zero, as bigint."""
-    return F.round(value, 0).cast("bigint")

@@ -9,8 +9,8 @@ add up to the segment's total change.
 
 :func:`segment_gross_share` gives, per week of the current year to date, each
 segment's gross and its share of the week's gross over all segments. A
-customer listed under two segments counts in both, so shares can add up to
-more than 100.
+customer listed under two segments counts in both, in the shares and in the
+week's total.
 
 :func:`segment_ytd_summary` is the one-line-per-segment view of the year to
 date, and :func:`country_weekly_summary` splits one segment's weekly summary

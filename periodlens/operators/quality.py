@@ -117,7 +117,7 @@ def ledger_quality_checks(fact: DataFrame, dim: DataFrame) -> DataFrame:
         (F.countDistinct("segment") + F.max(F.col("segment").isNull()).cast("int")).alias("values"),
     )
     dim_keys = per_key.agg(
-        (F.sum("n") - F.count(F.lit(1))).alias("repeated_key"),
+        (F.coalesce(F.sum("n"), F.lit(0)) - F.count(F.lit(1))).alias("repeated_key"),
         F.count(F.when(F.col("values") > 1, 1)).alias("conflicting_segment"),
     )
     null_segment = dim.agg(F.count(F.when(F.col("segment").isNull(), 1)).alias("null_segment"))

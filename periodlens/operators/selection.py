@@ -19,12 +19,19 @@ _EDGE_SPACE = r"(?U)^\s+|\s+$"
 # Collation that ignores case and accents and treats compatibility variants
 # (a no-break space and a plain space, say) alike.
 LOOSE_COLLATION = "UNICODE_CI_AI"
+# Control and format characters, such as a zero-width space. The collation skips
+# them; a visible stand-in makes texts with and without them differ.
+_INVISIBLE = r"[\p{Cc}\p{Cf}]"
+
+
+def _comparable(segment: Column) -> Column:
+    return F.regexp_replace(F.regexp_replace(segment, _EDGE_SPACE, ""), _INVISIBLE, "\N{WHITE SQUARE}")
 
 
 def loose_segment(segment: Column) -> Column:
     """A segment text for loose comparison: trimmed of white space and
     collated to ignore case and accents."""
-    return F.collate(F.regexp_replace(segment, _EDGE_SPACE, ""), LOOSE_COLLATION)
+    return F.collate(_comparable(segment), LOOSE_COLLATION)
 
 
 def segment_matches(dim: DataFrame, segment: str, collated: bool = False) -> DataFrame:
@@ -36,7 +43,7 @@ def segment_matches(dim: DataFrame, segment: str, collated: bool = False) -> Dat
     text, so every match joins back to its request.
     """
     if collated:
-        target = F.regexp_replace(F.lit(segment), _EDGE_SPACE, "")
+        target = _comparable(F.lit(segment))
         cond = loose_segment(F.col("segment")) == target
     else:
         cond = F.col("segment") == F.lit(segment)

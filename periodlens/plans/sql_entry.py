@@ -7,8 +7,8 @@ never pasted into the text, so a segment such as ``O'Brien`` or one holding
 SQL words is only ever compared as a value. Binding the prior year's first day
 and cutoff gives the prior-year summary.
 
-The query sums the fact per customer and day before joining the dimension, as
-the DataFrame operators do, and pads week 0 with a NULL-measure seed row.
+The query picks the segment's customers first, so Spark can send them to the
+fact's scan and only their rows are summed, and pads week 0 with a NULL-measure seed row.
 """
 
 from __future__ import annotations
@@ -18,21 +18,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 WEEKLY_SUMMARY_QUERY = """
-WITH daily AS (
-  SELECT customer_id, date,
-         sum(revenue) AS revenue, sum(cost) AS cost, sum(datacost) AS datacost
-  FROM fact_date_customer_campaign
-  WHERE date BETWEEN :year_start AND :cutoff AND customer_id IS NOT NULL
-  GROUP BY customer_id, date
+WITH customers AS (
+  SELECT customer_id FROM dim_customer WHERE segment = :segment
 ),
 rows AS (
   SELECT (dayofyear(f.date) + 7 - dayofweek(f.date)) div 7 AS raw_week,
          f.revenue, f.cost, f.datacost
-  FROM daily f
-  JOIN dim_customer d ON d.customer_id = f.customer_id
-  WHERE d.segment = :segment
+  FROM fact_date_customer_campaign f
+  JOIN customers c ON c.customer_id = f.customer_id
+  WHERE f.date BETWEEN :year_start AND :cutoff
   UNION ALL
-  SELECT 0, CAST(NULL AS DECIMAL(28,4)), CAST(NULL AS DECIMAL(28,4)), CAST(NULL AS DECIMAL(28,4))
+  SELECT 0, CAST(NULL AS DECIMAL(18,4)), CAST(NULL AS DECIMAL(18,4)), CAST(NULL AS DECIMAL(18,4))
 ),
 weekly AS (
   SELECT CAST(raw_week AS INT) AS raw_week,
