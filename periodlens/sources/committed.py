@@ -32,6 +32,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 T_ = TypeVar("T_")
+# An empty record this old is not being written any more.
+ABANDONED_SECONDS = 60
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -78,16 +80,26 @@ class CommitLog:
     def append_after(self, last: dict | None, record: dict) -> dict:
         """Commit ``record`` as the successor of ``last``; raise
         :class:`CommitConflict` if ``last`` has one already."""
-        rec = {**record, "seq": (last["seq"] + 1) if last else 1}
-        jvm = self.spark._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{rec['seq']:012d}.json")
-        files = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        try:
-            out = files.create(path, False)
-        except Py4JJavaError as error:
-            if files.exists(path):
-                raise CommitConflict(str(path)) from error
-            raise
+        number = (last["seq"] + 1) if last else 1
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        while True:
+            path = hadoop.Path(f"{self.folder}/{number:012d}.json")
+            files = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+            try:
+                if files.getScheme() == "file":  # Hadoop's local files aren't created exclusively
+                    files.mkdirs(path.getParent())
+                    out = open(path.toUri().getPath(), "xb")
+                else:
+                    out = files.create(path, False)
+                break
+            except (FileExistsError, Py4JJavaError) as error:
+                if not files.exists(path):
+                    raise
+                taken = files.getFileStatus(path)
+                if taken.getLen() or time.time() - taken.getModificationTime() / 1000 < ABANDONED_SECONDS:
+                    raise CommitConflict(str(path)) from error
+                number += 1  # its writer died before it could commit
+        rec = {**record, "seq": number}
         out.write(bytearray(json.dumps(rec, default=str).encode()))
         out.close()
         return rec
@@ -98,7 +110,7 @@ class CommitLog:
             try:
                 return self.append_after(self.last(), record)
             except CommitConflict:
-                continue
+                time.sleep(0.1)
 
 
 @dataclass
@@ -141,4 +153,4 @@ def until_committed(step: Callable[[], T_]) -> T_:
         try:
             return step()
         except CommitConflict:
-            continue
+            time.sleep(0.1)

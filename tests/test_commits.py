@@ -10,6 +10,7 @@ from periodlens.functions.periods import ReportPeriod
 from periodlens.operators.report import ReportSpec, comparison_report
 from periodlens.operators.restatement import late_row_restatement
 from periodlens.plans.incremental import HISTORY_SCHEMA, upsert_weekly
+from periodlens.sources import committed
 from periodlens.sources.committed import CommitConflict, CommitLog, SnapshotTable
 
 
@@ -22,6 +23,17 @@ def test_only_one_successor(spark, scratch):
     assert [r["by"] for r in log.records()] == ["a", "b"]
 
 
+def test_a_writer_that_died_blocks_nobody(spark, scratch, monkeypatch):
+    log = CommitLog(spark, f"{scratch}/log")
+    first = log.append({"by": "a"})
+    open(f"{scratch}/log/000000000002.json", "w").close()
+    with pytest.raises(CommitConflict):
+        log.append_after(first, {"by": "b"})
+    monkeypatch.setattr(committed, "ABANDONED_SECONDS", 0)
+    assert log.append_after(first, {"by": "b"})["seq"] == 3
+    assert [r["by"] for r in log.records()] == ["a", "b"]
+
+
 def test_racing_writers_lose_nothing(spark, scratch):
     log = CommitLog(spark, f"{scratch}/log")
     with ThreadPoolExecutor(4) as writers:
