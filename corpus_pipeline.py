@@ -56,7 +56,9 @@ def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     others = [name for name in docs.columns if name != "text"]
     rows = docs.select(F.struct(*others, F.xxhash64("text").alias("text hash")).alias("row"), "text")
     ranks = byte_pairs.default_ranks()
-    tokens = byte_pairs.decode_documents(byte_pairs.encode_documents(rows, ranks, key="row"), ranks, key="row")
+    # Written in between, so that encoders and decoders don't need memory at the same time.
+    encoded = written(byte_pairs.encode_documents(rows, ranks, key="row"))
+    tokens = byte_pairs.decode_documents(encoded, ranks, key="row")
     return tokens.select(
         *(F.col("row")[name].alias(name) for name in others),
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),

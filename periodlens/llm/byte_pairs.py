@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 from periodlens.llm.tables import read_table, with_fields
 
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-STORED_WORDS = 400_000
+STORED_WORDS = 200_000
+BATCH_ROWS = 500
 LONG_WORD = 64
 NO_MERGE = 1 << 31
 
@@ -153,17 +154,11 @@ class Encoder:
         return [b"".join(map(self.packed.__getitem__, words)) for words in split]
 
 
-def some_at_a_time(texts: list[str], characters: int = 4_000_000) -> Iterator[list[str]]:
-    """``texts`` in lists of about so many characters, to bound what a step holds."""
-    group, size = [], 0
-    for text in texts:
-        group.append(text)
-        size += len(text)
-        if size >= characters:
-            yield group
-            group, size = [], 0
-    if group:
-        yield group
+def some_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, to bound what a task holds as objects."""
+    for batch in batches:
+        for start in range(0, len(batch), BATCH_ROWS):
+            yield batch.slice(start, BATCH_ROWS)
 
 
 def encode_documents(
@@ -175,8 +170,8 @@ def encode_documents(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(shared.value, pattern)
-        for batch in batches:
-            ids = [packed for some in some_at_a_time(batch.column(1).to_pylist()) for packed in encoder.encode(some)]
+        for batch in some_rows(batches):
+            ids = encoder.encode(batch.column(1).to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=[key, "ids"])
 
     rows = docs.select(F.col(key).alias(key), F.coalesce(F.col(text), F.lit("")).alias("text"))
@@ -189,7 +184,7 @@ def decode_documents(encoded: DataFrame, ranks: dict[bytes, int], key: str = "do
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = {rank: token for token, rank in shared.value.items()}
-        for batch in batches:
+        for batch in some_rows(batches):
             texts = [
                 b"".join(map(tokens.__getitem__, array("I", packed or b""))) for packed in batch.column(1).to_pylist()
             ]
