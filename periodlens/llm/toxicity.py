@@ -105,11 +105,12 @@ def fit_linear(words: list[set[str]], label: np.ndarray) -> tuple[dict[str, floa
     matter; a second one fits these without it. Toxic documents weigh a
     quarter of the total however few they are, and no word speaks for a text, so
     that one telling word is enough in the longest one."""
-    columns: dict[str, int] = {}
-    found = [[columns.setdefault(f, len(columns)) for f in {f for word in own for f in features(word)}] for own in words]
+    # Features that no toxic document has can't get a weight above zero.
+    names = sorted({f for own, toxic in zip(words, label > 0.25, strict=True) if toxic for word in own for f in features(word)})
+    columns = {f: i for i, f in enumerate(names)}
+    found = [np.array([columns[f] for f in {f for word in own for f in features(word)} & columns.keys()], np.int32) for own in words]
     row = np.repeat(np.arange(len(words)), [len(own) for own in found])
-    column = np.fromiter((c for own in found for c in own), np.int64, len(row))
-    names = list(columns)
+    column = np.concatenate(found)
     penalty = 0.2 / np.sqrt(len(words))
     balance = np.where(label > 0.5, 0.25 / max(label.mean(), 0.01), 0.75 / max(1 - label.mean(), 0.01)) / len(words)
     weight, offset = np.zeros(len(names)), 0.0
