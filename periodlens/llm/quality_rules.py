@@ -109,9 +109,9 @@ def measure(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFra
         "aggregate(transform(starts, (x, i) -> least(3, coalesce(get(starts, i + 1) - x, 3))), 0L, (n, x) -> n + x)"
     )
     measures = F.struct(*kept[2:], F.expr(f"coalesce({covered}, 0L)").alias("n_repeat_words"))
-    # Exploding a single struct keeps later filters on the measures above this
+    # Exploding one struct keeps later filters on the measures above this
     # plan; pushed into it, they would compute the arrays anew for every element.
-    return same.select(key, "body", F.explode(F.array(measures)).alias("measures")).select(key, "body", "measures.*")
+    return same.select(key, "body", F.explode_outer(F.array(measures)).alias("measures")).select(key, "body", "measures.*")
 
 
 def cascade_order(measured: DataFrame, rules: tuple[Rule, ...] = RULES) -> list[Rule]:
