@@ -39,7 +39,7 @@ SHORT = 128
 RUN = LENGTH - SHORT + 1
 PIECE = 1 << 18
 SHARD_RUNS = 4096
-SHARD_BYTES = 1 << 21
+SHARD_BYTES = 1 << 19
 BORDER = 0xFF  # never part of a UTF-8 text
 
 BYTE_HASHES = np.random.default_rng(1).integers(0, 2**64, 256, np.uint64)
