@@ -319,6 +319,8 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
     )
     cut = matched(long_texts, written(open_runs), TEXT_KEY).select(*TEXT_KEY, "body", F.explode("runs").alias("run"))
     cut = cut.select("run.least", "run.shard", "run.shards", *TEXT_KEY, "run.start", F.expr(f"substring(body, run.start + 1, run.windows + {LENGTH - 1})").alias("body"))
+    # Copies of a text have the same runs; one of each is enough to search.
+    cut = cut.groupBy("least", "shard", "shards", *TEXT_KEY, "start").agg(F.first("body").alias("body"))
     shards = cut.repartition("least", "shard").sortWithinPartitions("least", "shard")
     searched = written(shards.mapInArrow(search_shards, f"{MARKS}, {SHARED}"))
     between = searched.where("least is not null").select("least", "part", "prints", "places")

@@ -55,6 +55,24 @@ def test_removal(make_docs, monkeypatch, settings):
     assert found == sorted((str(key), len((text or "").encode()), *e) for (key, text), e in zip(rows, expected, strict=True))
 
 
+def test_copies_are_searched_once(make_docs, monkeypatch):
+    """However many copies a text has, a shard holds each of its runs once."""
+
+    def search_different(batches):
+        batches = list(batches)
+        runs = [run for batch in batches for run in zip(*(column.to_pylist() for column in batch.columns[:-1]), strict=True)]
+        assert len(runs) == len(set(runs))
+        yield from rp.search_shards(iter(batches))
+
+    rng = random.Random(5)
+    text = "".join(rng.choices("abcdefgh ", k=1500))
+    texts = [text] * 50 + [text[:700] + "#" + text[701:]]
+    expected = plain_removal(texts)
+    monkeypatch.setattr(rp, "search_shards", search_different)
+    got = remove_repeats(make_docs(enumerate(texts))).collect()
+    assert [(sum(p.end - p.start for p in r.removed), bytes(r.left_over)) for r in sorted(got, key=lambda r: r.doc_id)] == expected
+
+
 def test_suffix_array():
     rng = np.random.default_rng(3)
     data = np.r_[rng.integers(97, 99, 700), np.full(900, 97), rng.integers(97, 120, 300)].astype(np.uint8)
