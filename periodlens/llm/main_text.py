@@ -3,10 +3,12 @@
 A page is read into a tree of elements and a list of text blocks. Every block
 gives points for its length and commas to the containers above it, less with
 each level; a container's points are discounted by the share of its text that
-stands in links. The best container is kept with those of its siblings that
-read like text too. Menus, page headers, footers, sidebars, notices, adverts,
-forms and reader comments are recognised by their tags, roles and class names
-and never take part.
+stands in links. If the best container is an article element, it is kept with
+those of its siblings that read like text too; on other pages everything around
+it is kept as well, however short, unless most of it is links. Menus, page
+headers, footers, sidebars, notices, adverts, forms and reader comments are
+recognised by their tags, roles and class names and never take part. A wrapper
+around the page's text isn't one of them, whatever its class names say.
 
 Defined results: a NULL or empty page, and one without readable text, gives an
 empty text. Tags that aren't closed end where a browser would end them. Rows
@@ -18,6 +20,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -85,6 +88,7 @@ class Page:
     def __init__(self, source: str):
         self.parent, self.tag, self.out, self.article = [-1], ["html"], [False], [False]
         self.blocks: list[tuple[int, str, int]] = []  # element, text, characters in links
+        self.doubtful: set[int] = set()  # containers with unwanted names, which may be wrappers
         self.open, self.pieces, self.linked = [0], [], 0
         at = 0
         for mark in MARKUP.finditer(source):
@@ -134,7 +138,11 @@ class Page:
         above = self.open[-1]
         self.parent.append(above)
         self.tag.append(tag)
-        self.out.append(self.out[above] or unwanted(tag, attributes, self.article[above]))
+        out = unwanted(tag, attributes, self.article[above])
+        if out and tag in CONTAINERS - UNWANTED_TAGS - {"header"}:
+            self.doubtful.add(len(self.tag) - 1)
+            out = False
+        self.out.append(self.out[above] or out)
         self.article.append(self.article[above] or tag == "article")
         self.open.append(len(self.tag) - 1)
 
@@ -157,15 +165,37 @@ class Page:
             element = self.parent[element]
 
 
+def wanted_blocks(page: Page) -> list[tuple[int, str, int]]:
+    """The page's blocks without those in containers with unwanted names.
+
+    Such a container is a wrapper, and stays, if it holds most of the text and a
+    main heading; on a page without one, if hardly any text is left outside."""
+    if not page.doubtful:
+        return page.blocks
+    holders = [page.doubtful.intersection(page.above(element)) for element, *_ in page.blocks]
+    length: Counter[int] = Counter()
+    total = outside = 0
+    for (_, text, _), inside in zip(page.blocks, holders, strict=True):
+        total += len(text)
+        outside += 0 if inside else len(text)
+        for holder in inside:
+            length[holder] += len(text)
+    headings = [inside for (element, *_), inside in zip(page.blocks, holders, strict=True) if page.tag[element] == "h1"]
+    titled = set().union(*headings)
+    wrappers = {e for e, n in length.items() if 2 * n > total and (e in titled if headings else 10 * outside < total)}
+    return [block for block, inside in zip(page.blocks, holders, strict=True) if inside <= wrappers]
+
+
 def main_blocks(source: str | None) -> list[str]:
     """The text blocks of the page's main text, in page order."""
     page = Page(source or "")
-    if not page.blocks:
+    blocks = wanted_blocks(page)
+    if not blocks:
         return []
     points: dict[int, float] = {}
     length: dict[int, int] = {}
     linked: dict[int, int] = {}
-    for element, text, in_links in page.blocks:
+    for element, text, in_links in blocks:
         worth = 1 + text.count(",") + min(len(text) / 100, 3)
         for level, holder in enumerate(page.above(page.container(element))):
             points[holder] = points.get(holder, 0) + worth / (1, 2, 6, 9, 12)[min(level, 4)]
@@ -175,18 +205,24 @@ def main_blocks(source: str | None) -> list[str]:
     best = max(sorted(score), key=score.__getitem__)
     best = next((e for e in page.above(best) if page.tag[e] == "article"), best)
 
+    around = {*page.above(best)}
+    is_article = page.tag[best] == "article"
+
     def is_kept(element: int, in_links: int, text: str) -> bool:
-        path = [*page.above(element)]
-        if best in path:
+        beside = None  # the part of the page that holds the element, but not the best container
+        while element not in around:
+            beside, element = element, page.parent[element]
+        if element == best:
             return True
-        if page.parent[best] not in path:
+        if is_article and element != page.parent[best]:
             return False
-        beside = path[path.index(page.parent[best]) - 1] if path[0] != page.parent[best] else path[0]
-        if page.tag[beside] in LEAVES or beside == page.parent[best]:
+        if beside not in length or page.tag[beside] in LEAVES:
             return 2 * in_links < len(text)
-        return page.tag[beside] != "article" and score.get(beside, 0) >= 0.2 * score[best]
+        if page.tag[beside] == "article":
+            return False
+        return score[beside] >= 0.2 * score[best] if is_article else 2 * linked[beside] < length[beside]
 
-    return [text for element, text, in_links in page.blocks if is_kept(element, in_links, text)]
+    return [text for element, text, in_links in blocks if is_kept(element, in_links, text)]
 
 
 def extract_main_text(pages: DataFrame, source: str = "html", keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:

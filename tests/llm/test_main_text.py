@@ -27,6 +27,23 @@ def test_siblings_of_the_best_container_are_kept():
     assert main_blocks(page) == ["Title", LONG, LONG, LONG]
 
 
+def test_short_parts_are_kept_without_article_tag():
+    text = f"<div><p>{LONG}<p>{LONG}<p>{LONG}</div>"
+    page = f"""<body><div class=top><a href=/>Home</a></div><div><div><h1>Title</h1></div>
+    <div>{text}<section><p>The end.</p></section></div></div><div class=comments>{LONG}</div></body>"""
+    assert main_blocks(page) == ["Title", LONG, LONG, LONG, "The end."]
+
+
+def test_wrappers_are_no_sidebars():
+    side = f"<div class=sidebar><p>{LONG}</div>"
+    for title in (["Title"], []):
+        heading = "".join(f"<h1>{t}</h1>" for t in title)
+        page = f'<body><div class="layout right-sidebar"><div>{heading}<p>{LONG}<p>{LONG}</div>{side}</div></body>'
+        assert main_blocks(page) == [*title, LONG, LONG]
+        comments = f"<div>{heading}<p>{LONG}</div><div class=comments><p>{LONG}<p>{LONG}<p>{LONG}</div>"
+        assert main_blocks(comments) == [*title, LONG]
+
+
 def test_unclosed_tags_references_and_white_space():
     page = "<article><p><b>Fish &amp; chips&nbsp;&#8212;\n  now<br>here<br><p>a &lt;b&gt;  c<!-- no --> d <p>caf&eacute; <i>x</i>y"
     assert main_blocks(page) == ["Fish & chips — now here", "a <b> c d", "café xy"]
