@@ -5,7 +5,8 @@ document is cut into overlapping passages, long enough to hold any item, and
 each passage is a query: block-max WAND returns all items whose score reaches
 the threshold, skipping lists and blocks of lists that can't. An item is then
 verified in the words around the passage: at least 80 % of its five-word
-shingles and 80 % of the words of its answer must be there.
+shingles must be there and, if the benchmark has answers, 80 % of the words of
+its answer.
 
 Scores are scaled for each item by the least that such an overlap leaves of its
 highest score. So the threshold is 1 for all, and no leak falls below it.
@@ -31,7 +32,6 @@ from pyspark.sql import functions as F
 from periodlens.llm.tables import read_table
 
 WORD = re.compile(r"\w+")
-SENTENCE_END = re.compile(r"[.!?\n]+\s*(?=\S)")
 SHINGLE = 5
 OVERLAP = 0.8
 K1, B = 1.2, 0.75
@@ -47,16 +47,10 @@ def words_of(text: str | None) -> list[str]:
     return WORD.findall((text or "").lower())
 
 
-def answer_of(text: str) -> str:
-    """The closing sentence of an item, with what precedes it if that is short."""
-    starts = [0, *(m.end() for m in SENTENCE_END.finditer(text))]
-    return next((text[at:] for at in reversed(starts) if len(words_of(text[at:])) >= SHINGLE), text)
-
-
 class ItemIndex:
-    """Inverted index of benchmark items, given as (question and answer, answer)."""
+    """Inverted index of benchmark items, given as (question and answer, answer or None)."""
 
-    def __init__(self, items: list[tuple[str, str]]):
+    def __init__(self, items: list[tuple[str, str | None]]):
         words = [words_of(text) for text, _ in items]
         self.shingles = [shingles(own) for own in words]
         self.answers = [set(words_of(answer)) for _, answer in items]
@@ -162,13 +156,13 @@ class ItemIndex:
             place = block_end if block_end <= len(entries) and entries[block_end - 1] < item else place + 1
         cursor[:2] = (entries[place], place) if place < len(entries) else (None, place)
 
-    def leaks(self, text: str | None) -> dict[int, tuple[float, float]]:
+    def leaks(self, text: str | None) -> dict[int, tuple[float, float | None]]:
         """The items found in a text, with the shares of shingles and of answer
-        words that are there."""
+        words that are there; the latter is None for items without an answer."""
         words = words_of(text)
         if not words or not self.items:
             return {}
-        found: dict[int, tuple[float, float]] = {}
+        found: dict[int, tuple[float, float | None]] = {}
         for start in (self.step * passage for passage in self.promising(words)):
             passage = words[start : start + 2 * self.step]
             items = self.search(set(passage))
@@ -179,8 +173,8 @@ class ItemIndex:
                 if len(next(iter(own))) < SHINGLE:  # a short item: look for it as a whole
                     size = len(next(iter(own)))
                     there = there | {tuple(around[i : i + size]) for i in range(len(around) - size + 1)}
-                overlap = len(own & there) / len(own), len(answer & known) / max(len(answer), 1)
-                if min(overlap) >= OVERLAP:
+                overlap = len(own & there) / len(own), len(answer & known) / len(answer) if answer else None
+                if all(share is None or share >= OVERLAP for share in overlap):
                     found[item] = max(found.get(item, overlap), overlap)
         return found
 
@@ -188,7 +182,8 @@ class ItemIndex:
 def with_leaks(docs: DataFrame, items: DataFrame, keep: tuple[str, ...] = ("doc_id",), text: str = "text", item: str = "item_id", question: str = "text", answer: str | None = None) -> DataFrame:
     """The columns ``keep`` of every row and ``leaks``, an array of the items
     found there (``item``, ``overlap``, ``answer_overlap``). ``answer`` names the
-    column with the items' answers; without it, their closing sentence is taken.
+    column with the items' answers; an item without one is judged by its shingles
+    alone, and its ``answer_overlap`` is NULL.
 
     A large benchmark is indexed in parts of at most ``INDEX_BYTES``, and every
     part is searched for in turn."""
@@ -206,7 +201,7 @@ def with_leaks(docs: DataFrame, items: DataFrame, keep: tuple[str, ...] = ("doc_
 
 def search_part(rows: DataFrame, items: list) -> DataFrame:
     """``rows`` with more ``leaks``: those among ``items`` (id, question, answer)."""
-    texts = [(f"{row[1]}\n{row[2] or ''}", row[2] or row[1]) if len(row) > 2 else (row[1], answer_of(row[1])) for row in items]
+    texts = [(f"{row[1]}\n{row[2] or ''}", row[2]) if len(row) > 2 else (row[1], None) for row in items]
     usable = [i for i, (text, _) in enumerate(texts) if words_of(text)]
     shared = rows.sparkSession.sparkContext.broadcast((ItemIndex([texts[i] for i in usable]), [items[i][0] for i in usable]))
 

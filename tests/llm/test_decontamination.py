@@ -5,7 +5,7 @@ import random
 import pytest
 
 from periodlens.llm import decontamination as dc
-from periodlens.llm.decontamination import OVERLAP, ItemIndex, answer_of, shingles, with_leaks, words_of
+from periodlens.llm.decontamination import OVERLAP, ItemIndex, shingles, with_leaks, words_of
 
 
 def made_up():
@@ -26,7 +26,7 @@ def made_up():
 def plain_search(items, texts):
     found = set()
     for i, item in enumerate(items):
-        words, answer = words_of(item), set(words_of(answer_of(item or "")))
+        words = words_of(item)
         for t, text in enumerate(texts):
             there = words_of(text)
             if not words or not there:
@@ -34,7 +34,7 @@ def plain_search(items, texts):
             size = min(5, len(words))
             own = {tuple(there[k : k + size]) for k in range(len(there) - size + 1)}
             wanted = shingles(words)
-            if len(wanted & own) / len(wanted) >= OVERLAP and len(answer & set(there)) / len(answer) >= OVERLAP:
+            if len(wanted & own) / len(wanted) >= OVERLAP:
                 found.add((t, i))
     return found
 
@@ -66,6 +66,14 @@ def test_search_returns_all_above_the_threshold(monkeypatch):
         assert index.search(words) == [i for i, score in enumerate(total) if score >= 1]
 
 
+def test_reworded_end_is_a_leak_unless_it_is_the_answer():
+    question = " ".join(f"word{i}" for i in range(60)) + "."
+    answer = "This is how it ends."
+    text = f"{question} Something else entirely."
+    assert ItemIndex([(f"{question} {answer}", None)]).leaks(text).keys() == {0}
+    assert ItemIndex([(f"{question} {answer}", answer)]).leaks(text) == {}
+
+
 def test_separate_answers_and_empty_tables(spark, make_docs):
     items = spark.createDataFrame([(1, "what is the name of it", "forty two"), (2, None, "x")], "item_id long, text string, reply string")
     docs = make_docs([(1, "so what is the name of it? forty two!"), (2, "so what is the name of it, then")])
