@@ -3,7 +3,8 @@
 The items of a benchmark are indexed by their words, with BM25 weights. Every
 document is cut into overlapping passages, long enough to hold any item, and
 each passage is a query: block-max WAND returns all items whose score reaches
-the threshold, skipping lists and blocks of lists that can't. An item is then
+the threshold, skipping lists and blocks of lists that can't. Passages in which no item gets
+enough from its rarer words aren't searched; none of them can hold one. An item is then
 verified in the words around the passage: at least 80 % of its five-word
 shingles must be there and, if the benchmark has answers, 80 % of the words of
 its answer.
