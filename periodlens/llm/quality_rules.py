@@ -142,8 +142,9 @@ def judge(
     """Measures, ``base_failed``, ``kept`` and ``failed_rule`` (the first rule
     that rejected the document, NULL if none did) of every row.
 
-    ``sample_rows`` rows serve to order the rules; they don't influence the
-    result."""
+    ``sample_rows`` rows serve to order the rules by measured running times. That
+    doesn't influence ``kept``, but of a document that fails several rules,
+    ``failed_rule`` can name another one in the next run."""
     ordered = cascade_order(measure(docs.limit(sample_rows), key, text), rules)
     first_failure = "case " + " ".join(f"when {r.rejects} then '{r.name}'" for r in ordered) + " end"
     judged = measure(docs, key, text).withColumn("base_failed", F.expr(BASE_RULE))
