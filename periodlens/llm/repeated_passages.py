@@ -1,9 +1,9 @@
 """Removal of long passages that occur more than once in a corpus.
 
-A byte goes if some string of ``LENGTH`` bytes that covers it starts anywhere
+A byte goes if some string of ``length`` bytes that covers it starts anywhere
 else too, in the same document or another. The search runs in three steps:
 
-1. Every window of ``LENGTH`` bytes is filed under the smallest hash among the
+1. Every window of ``length`` bytes is filed under the smallest hash among the
    shorter strings in it, so equal windows are filed alike wherever they stand.
    Neighbouring windows mostly share their smallest string and form a run; a
    run that is filed under a string seen nowhere else can't repeat. A run that
@@ -18,7 +18,7 @@ else too, in the same document or another. The search runs in three steps:
    ranges, and find common ones by binary search.
 
 Defined results: a NULL or empty text has no bytes and loses none, nor does any
-text shorter than ``LENGTH``. Texts are told apart by hash and length, never by
+text shorter than ``length``. Texts are told apart by hash and length, never by
 key, so repeated rows are copies of each other and repeated keys do no harm.
 Input columns other than the named ones are never read.
 """
@@ -35,8 +35,6 @@ from pyspark.sql import functions as F
 from periodlens.llm.tables import matched, read_table, with_fields, written
 
 LENGTH = 400
-SHORT = 128
-RUN = LENGTH - SHORT + 1
 PIECE = 1 << 18
 SHARD_RUNS = 4096
 SHARD_BYTES = 1 << 19
@@ -56,45 +54,53 @@ def joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def short_hashes(data: np.ndarray) -> np.ndarray:
-    """The hash of the ``SHORT`` bytes from each position on."""
+def short_size(length: int) -> int:
+    """Size of the strings by which windows are filed: a power of two, a quarter to
+    a half of ``length``."""
+    return 1 << (length // 2).bit_length() - 1
+
+
+def short_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """The hash of the short string from each position on."""
     hashes, width = BYTE_HASHES[data], 1
-    while width < SHORT:
+    while width < short_size(length):
         hashes, width = joined(hashes[:-width], hashes[width:]), 2 * width
     return hashes
 
 
-def window_hashes(short: np.ndarray, at: np.ndarray) -> np.ndarray:
+def window_hashes(short: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
     """The hashes of the whole windows that start at ``at``."""
-    ends = at + LENGTH - 2 * SHORT
-    return joined(joined(short[at], short[at + SHORT]), joined(short[ends], short[ends + SHORT]))
+    size = short_size(length)
+    ends = at + length - 2 * size
+    return joined(joined(short[at], short[at + size]), joined(short[ends], short[ends + size]))
 
 
-def window_runs(data: np.ndarray, text_end: np.ndarray) -> tuple[np.ndarray, ...]:
+def window_runs(data: np.ndarray, text_end: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """All runs in ``data``: start, number of windows, how often the run follows
     itself at once (as in periodic texts), smallest hash, hash of the whole run.
     ``text_end``: for each byte, where its text ends."""
-    short = short_hashes(data)
+    short = short_hashes(data, length)
+    most = length - short_size(length) + 1
     least, width = short, 1
-    while 2 * width <= RUN:
+    while 2 * width <= most:
         least, width = np.minimum(least[:-width], least[width:]), 2 * width
-    least = np.minimum(least[: len(least) - (RUN - width)], least[RUN - width :])
+    least = np.minimum(least[: len(least) - (most - width)], least[most - width :])
     text_end = text_end[: len(least)]
-    inside = np.arange(LENGTH, len(least) + LENGTH) <= text_end
+    inside = np.arange(length, len(least) + length) <= text_end
     # A window that begins with its smallest string is the last one to hold it.
     ends = (least[1:] != least[:-1]) | (short[: len(least) - 1] == least[:-1]) | (text_end[1:] != text_end[:-1])
     start = np.flatnonzero(np.r_[True, ends | (inside[1:] != inside[:-1])])
     size = np.diff(np.r_[start, len(least)])
     start, size = start[inside[start]], size[inside[start]]
     least = least[start]
-    whole = joined(window_hashes(short, start), window_hashes(short, start + size - 1)) + size.astype(np.uint64)
+    whole = joined(window_hashes(short, start, length), window_hashes(short, start + size - 1, length)) + size.astype(np.uint64)
     follows = (start[1:] == start[:-1] + size[:-1]) & (text_end[start[1:]] == text_end[start[:-1]])
     first = np.flatnonzero(np.r_[True, ~(follows & (whole[1:] == whole[:-1]) & (least[1:] == least[:-1]))][: len(start)])
     return start[first], size[first], np.diff(np.r_[first, len(start)]), least[first], whole[first]
 
 
-def pieces(texts: Iterator[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Texts of at least ``LENGTH`` bytes, several in one array or one in several:
+def pieces(texts: Iterator[bytes], length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Texts of at least ``length`` bytes, several in one array or one in several:
     the bytes, and for each where its text ends here, its text's number and its
     place there. Pieces of a long text overlap by all but one byte of a window."""
     held: list[tuple[int, int, bytes]] = []
@@ -108,8 +114,8 @@ def pieces(texts: Iterator[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.
         return np.frombuffer(b"".join(part for *_, part in held), np.uint8), np.repeat(ends, lengths), number, place
 
     for n, text in enumerate(texts):
-        for offset in range(0, len(text) - LENGTH + 1, PIECE):
-            part = text[offset : offset + PIECE + LENGTH - 1]
+        for offset in range(0, len(text) - length + 1, PIECE):
+            part = text[offset : offset + PIECE + length - 1]
             held.append((n, offset, part))
             size += len(part)
             if size >= PIECE:
@@ -119,12 +125,12 @@ def pieces(texts: Iterator[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.
         yield together()
 
 
-def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def find_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Runs of all texts; in: text_hash, n_bytes and the bytes."""
     for batch in batches:
         text_hash, n_bytes = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-        for data, text_end, number, place in pieces(text.as_py() for text in batch.column(2)):
-            start, size, copies, least, whole = window_runs(data, text_end)
+        for data, text_end, number, place in pieces((text.as_py() for text in batch.column(2)), length):
+            start, size, copies, least, whole = window_runs(data, text_end, length)
             text = number[start]
             yield pa.RecordBatch.from_arrays(
                 [
@@ -164,12 +170,14 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
     return order
 
 
-def common_prefixes(data: np.ndarray, order: np.ndarray, start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def common_prefixes(
+    data: np.ndarray, order: np.ndarray, start: np.ndarray, size: np.ndarray, most: int
+) -> tuple[np.ndarray, np.ndarray]:
     """For every position of ``data`` the suffix before it in ``order``, and how
-    many bytes they have in common, up to ``LENGTH``; only known for the
+    many bytes they have in common, up to ``most``; only known for the
     positions from ``start`` on, ``size`` each. All stretches advance together:
     a step forward loses one common byte at most."""
-    padded = np.r_[data, np.arange(LENGTH + 16, dtype=np.uint8)]
+    padded = np.r_[data, np.arange(most + 16).astype(np.uint8)]
     words = np.lib.stride_tricks.sliding_window_view(padded, 8)[:, :].copy().view("<u8").ravel()
     previous = np.full(len(data), -1)
     previous[order[1:]] = order[:-1]
@@ -187,8 +195,8 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, start: np.ndarray, size
             at = length[growing]
             differ = words[here[growing] + at] ^ words[np.minimum(other[growing] + at, len(words) - 1)]
             same = np.where(differ == 0, 8, np.bitwise_count((differ & -differ) - np.uint64(1)) >> 3)
-            length[growing] = at = np.minimum(at + same, LENGTH)
-            growing = growing[(same == 8) & (at < LENGTH)]
+            length[growing] = at = np.minimum(at + same, most)
+            growing = growing[(same == 8) & (at < most)]
         common[here] = length
     return previous, common
 
@@ -200,15 +208,15 @@ def stretches(flags: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndar
     return at[begins], np.diff(np.r_[begins, len(at)])
 
 
-def search_shard(rows: dict[str, np.ndarray], texts: list[bytes]) -> tuple[pa.RecordBatch, ...]:
+def search_shard(rows: dict[str, np.ndarray], texts: list[bytes], length: int) -> tuple[pa.RecordBatch, ...]:
     """Repeated windows among the texts of runs, as (text_hash, n_bytes, start,
     windows, ...), and the distinct windows that other shards must compare."""
     data = np.frombuffer(b"".join(text + bytes([BORDER]) for text in texts), np.uint8)
     lengths = np.array([len(text) + 1 for text in texts])
     start, owner = np.cumsum(lengths) - lengths, np.repeat(np.arange(len(texts)), lengths)
-    size = lengths - LENGTH
-    previous, common = common_prefixes(data, suffix_array(data), start, size)
-    again = np.flatnonzero(common >= LENGTH)
+    size = lengths - length
+    previous, common = common_prefixes(data, suffix_array(data), start, size, length)
+    again = np.flatnonzero(common >= length)
     repeated = np.zeros(len(data), bool)
     repeated[again] = repeated[previous[again]] = True
     at, windows = stretches(repeated, owner)
@@ -216,9 +224,9 @@ def search_shard(rows: dict[str, np.ndarray], texts: list[bytes]) -> tuple[pa.Re
     found = marks(rows["text_hash"][run], rows["n_bytes"][run], rows["start"][run] + at - start[run], windows)
 
     out = []
-    shared = np.flatnonzero((rows["shards"] > 1)[owner] & (common < LENGTH) & (np.arange(len(data)) < (start + size)[owner]))
+    shared = np.flatnonzero((rows["shards"] > 1)[owner] & (common < length) & (np.arange(len(data)) < (start + size)[owner]))
     if len(shared):
-        prints = window_hashes(short_hashes(data), shared)
+        prints = window_hashes(short_hashes(data, length), shared, length)
         for least in np.unique(rows["least"][owner[shared]]):
             mine = rows["least"][owner[shared]] == least
             order = np.argsort(prints[mine])
@@ -244,7 +252,7 @@ def marks(text_hash: np.ndarray, n_bytes: np.ndarray, start: np.ndarray, windows
     return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=[*TEXT_KEY, "start", "windows"])
 
 
-def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def search_shards(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """``search_shard`` over rows sorted by shard, some whole shards at a time."""
     names = ["least", "shard", "shards", *TEXT_KEY, "start"]
     nothing = marks(*[np.empty(0, np.int64)] * 4)
@@ -252,7 +260,7 @@ def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     def result(held: list[tuple]) -> Iterator[pa.RecordBatch]:
         columns = list(zip(*held, strict=True))
         rows = {name: np.array(column) for name, column in zip(names, columns, strict=False)}
-        found, shared = search_shard(rows, columns[-1])
+        found, shared = search_shard(rows, columns[-1], length)
         for batch, others in ((found, []), (nothing, shared)):
             n = max(len(batch), len(others))
             left = batch.columns if len(batch) else [pa.nulls(n, field.type) for field in batch.schema]
@@ -297,10 +305,10 @@ def merge_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield result(held)
 
 
-def repeated_windows(texts: DataFrame) -> DataFrame:
-    """``MARKS`` of all windows that repeat; ``texts``: text_hash, n_bytes, body."""
-    long_texts = texts.where(F.col("n_bytes") >= LENGTH).select(*TEXT_KEY, "body")
-    runs = written(long_texts.mapInArrow(find_runs, f"{MARKS}, copies int, least long, whole long"))
+def repeated_windows(texts: DataFrame, length: int = LENGTH) -> DataFrame:
+    """``MARKS`` of all windows of ``length`` bytes that repeat; ``texts``: text_hash, n_bytes, body."""
+    long_texts = texts.where(F.col("n_bytes") >= length).select(*TEXT_KEY, "body")
+    runs = written(long_texts.mapInArrow(lambda batches: find_runs(batches, length), f"{MARKS}, copies int, least long, whole long"))
     often = written(runs.groupBy("least").agg(F.sum("copies").alias("n")).where("n > 1").select("least"))
     runs = written(matched(runs, often, ["least"]))
 
@@ -318,11 +326,11 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct("least", "shard", "shards", "start", "windows")).alias("runs"))
     )
     cut = matched(long_texts, written(open_runs), TEXT_KEY).select(*TEXT_KEY, "body", F.explode("runs").alias("run"))
-    cut = cut.select("run.least", "run.shard", "run.shards", *TEXT_KEY, "run.start", F.expr(f"substring(body, run.start + 1, run.windows + {LENGTH - 1})").alias("body"))
+    cut = cut.select("run.least", "run.shard", "run.shards", *TEXT_KEY, "run.start", F.expr(f"substring(body, run.start + 1, run.windows + {length - 1})").alias("body"))
     # Copies of a text have the same runs; one of each is enough to search.
     cut = cut.groupBy("least", "shard", "shards", *TEXT_KEY, "start").agg(F.first("body").alias("body"))
     shards = cut.repartition("least", "shard").sortWithinPartitions("least", "shard")
-    searched = written(shards.mapInArrow(search_shards, f"{MARKS}, {SHARED}"))
+    searched = written(shards.mapInArrow(lambda batches: search_shards(batches, length), f"{MARKS}, {SHARED}"))
     between = searched.where("least is not null").select("least", "part", "prints", "places")
     between = between.repartition("least", "part").sortWithinPartitions("least", "part")
     columns = [*TEXT_KEY, "start", "windows"]
@@ -333,12 +341,15 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
     )
 
 
-def cut_out(text: bytes, runs: list[tuple[int, int]], characters: bool) -> tuple[list[dict[str, int]], bytes]:
+def cut_out(
+    text: bytes, runs: list[tuple[int, int]], length: int, least_words: int, characters: bool
+) -> tuple[list[dict[str, int]], bytes]:
     """The removed stretches of a text, from and to a byte, and what is left.
-    With ``characters``, none is cut in two: they go as a whole."""
+    Stretches of fewer than ``least_words`` words stay. With ``characters``, none is
+    cut in two: they go as a whole."""
     removed: list[dict[str, int]] = []
     for start, windows in sorted(runs):
-        end = start + windows + LENGTH - 1
+        end = start + windows + length - 1
         while characters and text[start] & 0xC0 == 0x80:
             start -= 1
         while characters and end < len(text) and text[end] & 0xC0 == 0x80:
@@ -347,15 +358,24 @@ def cut_out(text: bytes, runs: list[tuple[int, int]], characters: bool) -> tuple
             removed[-1]["end"] = max(end, removed[-1]["end"])
         else:
             removed.append({"start": start, "end": end})
+    if least_words:
+        removed = [part for part in removed if len(text[part["start"] : part["end"]].split()) >= least_words]
     edges = [0, *(edge for part in removed for edge in (part["start"], part["end"])), len(text)]
     return removed, b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
 
 
 def remove_repeats(
-    docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), text: str = "text", whole_characters: bool = False
+    docs: DataFrame,
+    keep: tuple[str, ...] = ("doc_id",),
+    text: str = "text",
+    length: int = LENGTH,
+    least_words: int = 0,
+    whole_characters: bool = False,
 ) -> DataFrame:
     """The columns ``keep`` of every row, ``n_bytes``, ``removed`` (stretches of
     bytes, from ``start`` to before ``end``) and ``left_over``, the other bytes.
+    A stretch is removed if strings of ``length`` bytes that repeat cover it, and
+    if it has at least ``least_words`` words.
     With ``whole_characters``, the rest is valid text: characters of which a part
     would go are removed with it."""
     body = F.coalesce(F.col(text), F.lit("")).cast("binary").alias("body")
@@ -365,14 +385,14 @@ def remove_repeats(
         F.octet_length("body").alias("n_bytes"),
         "body",
     )
-    found = repeated_windows(rows).distinct().groupBy(*TEXT_KEY)
+    found = repeated_windows(rows, length).distinct().groupBy(*TEXT_KEY)
     found = written(found.agg(F.collect_list("start").alias("starts"), F.collect_list("windows").alias("windows")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stretch = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
         for batch in batches:
             body, starts, windows = (column.to_pylist() for column in batch.columns[-3:])
-            parts = [cut_out(b, list(zip(s or (), w or (), strict=True)), whole_characters) for b, s, w in zip(body, starts, windows, strict=True)]
+            parts = [cut_out(b, list(zip(s or (), w or (), strict=True)), length, least_words, whole_characters) for b, s, w in zip(body, starts, windows, strict=True)]
             removed, left_over = zip(*parts, strict=True) if parts else ((), ())
             columns = [*batch.columns[:-3], pa.array(removed, stretch), pa.array(left_over, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names=[*keep, "n_bytes", "removed", "left_over"])

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from periodlens.sources.committed import shared_folder
 
-BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 64 << 20
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -29,10 +29,24 @@ def written(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def table_bytes(table: DataFrame) -> int:
+    """About how much memory the rows of ``table`` take, texts and lists included."""
+
+    def size(name: str, kind: T.DataType) -> F.Column:
+        if isinstance(kind, T.ArrayType):
+            fields = len(kind.elementType.fields) if isinstance(kind.elementType, T.StructType) else 1
+            return F.lit(16) + F.greatest(F.size(name), F.lit(0)) * (8 + 8 * fields)
+        return F.lit(16) + F.coalesce(F.octet_length(name), F.lit(0)) if isinstance(kind, T.StringType | T.BinaryType) else F.lit(8)
+
+    columns = [size(field.name, field.dataType) for field in table.schema]
+    return table.agg(F.sum(sum(columns, F.lit(16)).cast("long"))).head()[0] or 0
+
+
 def matched(rows: DataFrame, other: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """``rows`` joined with a written table: sent to all executors if it is
-    small, so that ``rows`` needn't be shuffled, else by a shuffle."""
-    return rows.join(F.broadcast(other) if other.count() <= BROADCAST_ROWS else other, keys, how)
+    """``rows`` joined with a written table of numbers, texts and lists of numbers:
+    sent to all executors if it takes at most ``BROADCAST_BYTES``, so that ``rows``
+    needn't be shuffled, else by a shuffle."""
+    return rows.join(F.broadcast(other) if table_bytes(other) <= BROADCAST_BYTES else other, keys, how)
 
 
 def with_fields(rows: DataFrame, count: int, more: str) -> T.StructType:
@@ -49,5 +63,8 @@ def text_bucket(key: str, buckets: int) -> F.Column:
 def hashed_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     """About ``size`` rows at most, the same ones each time: those whose keys
     have the smallest hashes. For fitting models on a bounded number of rows."""
-    share = min(1.0, size / max(rows.count(), 1))
-    return rows.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(share * 1_000_000)).limit(size)
+    count = rows.count()
+    if count <= size:
+        return rows
+    bound = (size << 64) // count - (1 << 63)  # the hashes are spread over all longs
+    return rows.where(F.xxhash64(key) < bound).limit(size)

@@ -11,15 +11,15 @@ from periodlens.llm import tables
 from periodlens.llm.repeated_passages import LENGTH, remove_repeats
 
 
-def plain_removal(texts):
+def plain_removal(texts, length=LENGTH):
     texts = [(text or "").encode() for text in texts]
-    seen = Counter(text[i : i + LENGTH] for text in texts for i in range(len(text) - LENGTH + 1))
+    seen = Counter(text[i : i + length] for text in texts for i in range(len(text) - length + 1))
     out = []
     for text in texts:
         gone = bytearray(len(text))
-        for i in range(len(text) - LENGTH + 1):
-            if seen[text[i : i + LENGTH]] > 1:
-                gone[i : i + LENGTH] = b"\1" * LENGTH
+        for i in range(len(text) - length + 1):
+            if seen[text[i : i + length]] > 1:
+                gone[i : i + length] = b"\1" * length
         out.append((sum(gone), bytes(b for b, g in zip(text, gone, strict=True) if not g)))
     return out
 
@@ -46,7 +46,7 @@ def test_removal(make_docs, monkeypatch, settings):
     """With the second settings, texts span pieces and strings span shards."""
     for name, value in settings.items():
         monkeypatch.setattr(rp, name, value)
-        monkeypatch.setattr(tables, "BROADCAST_ROWS", 0)
+        monkeypatch.setattr(tables, "BROADCAST_BYTES", 0)
     texts = made_up_texts()
     rows = [*enumerate(texts), (None, texts[3][:500]), (4, "a key that repeats")]
     got = remove_repeats(make_docs(rows)).collect()
@@ -55,14 +55,30 @@ def test_removal(make_docs, monkeypatch, settings):
     assert found == sorted((str(key), len((text or "").encode()), *e) for (key, text), e in zip(rows, expected, strict=True))
 
 
+@pytest.mark.parametrize("length", [40, 101, 200, 256])
+def test_other_lengths(make_docs, length):
+    texts = made_up_texts()
+    got = remove_repeats(make_docs(enumerate(texts)), length=length).collect()
+    found = [(sum(p.end - p.start for p in r.removed), bytes(r.left_over)) for r in sorted(got, key=lambda r: r.doc_id)]
+    assert found == plain_removal(texts, length)
+
+
+def test_stretches_of_few_words_stay(make_docs):
+    few, many = "longer " * 9 + "words", "a bc " * 9 + "def"
+    texts = [f"{i} {few} {i} {many} {i}" for i in range(2)]
+    got = remove_repeats(make_docs(enumerate(texts)), length=40, least_words=12).collect()
+    left = sorted(bytes(row.left_over).decode() for row in got)
+    assert left == [f"{i} {few} {i}{i}" for i in range(2)]
+
+
 def test_copies_are_searched_once(make_docs, monkeypatch):
     """However many copies a text has, a shard holds each of its runs once."""
 
-    def search_different(batches):
+    def search_different(batches, length):
         batches = list(batches)
         runs = [run for batch in batches for run in zip(*(column.to_pylist() for column in batch.columns[:-1]), strict=True)]
         assert len(runs) == len(set(runs))
-        yield from rp.search_shards(iter(batches))
+        yield from rp.search_shards(iter(batches), length)
 
     rng = random.Random(5)
     text = "".join(rng.choices("abcdefgh ", k=1500))
