@@ -35,10 +35,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return matched(rows, stay, ["file_path", "row_index"]).select("row.*")
 
 
+# Over 50 words in a row are more than a common phrase. They take 200 bytes and more
+# in all but texts of one- and two-letter words.
+PASSAGE_WORDS = 51
+PASSAGE_BYTES = 200
+
+
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without their repeated passages; those with nothing else go."""
+    """Documents without the passages of over 50 words that occur more than once;
+    those with nothing else go."""
     others = tuple(name for name in docs.columns if name != "text")
-    cut = repeated_passages.remove_repeats(docs, keep=others, whole_characters=True)
+    cut = repeated_passages.remove_repeats(
+        docs, keep=others, length=PASSAGE_BYTES, least_words=PASSAGE_WORDS, whole_characters=True
+    )
     cut = cut.withColumn("text", F.col("left_over").cast("string")).where(F.trim("text") != "")
     if "n_chars" in others:
         cut = cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
