@@ -9,8 +9,8 @@ and the rules then run in order of rejections per second: most documents that
 go are rejected by the first, cheap rules, and a ``CASE`` expression stops
 there.
 
-Everything here is built from Spark's own functions and works within one row:
-no shuffle, no Python on the executors.
+Everything here is built from Spark's own functions, without Python on the
+executors. Documents are judged one by one where they are read, without a shuffle.
 
 Defined results: a NULL or empty text has no words, all measures are 0, and it
 fails the base rule. Rows are judged one by one, so repeated rows and keys get
@@ -29,6 +29,7 @@ from periodlens.llm.tables import read_table
 
 SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
+TIMINGS = 3
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -114,18 +115,29 @@ def measure(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFra
     return same.select(key, "body", F.explode_outer(F.array(measures)).alias("measures")).select(key, "body", "measures.*")
 
 
+def fastest(rows: DataFrame, count: F.Column) -> tuple[int, float]:
+    """The count, and the shortest of several running times in seconds."""
+    times = []
+    for _ in range(TIMINGS):
+        began = time.perf_counter()
+        found = rows.agg(count).head()[0]
+        times.append(time.perf_counter() - began)
+    return found, min(times)
+
+
 def cascade_order(measured: DataFrame, rules: tuple[Rule, ...] = RULES) -> list[Rule]:
     """``rules`` by falling rejections per second, as measured on ``measured``.
 
-    A rule that rejects nothing comes last, the cheaper one first."""
+    What a job takes that applies no rule is no rule's cost. A rule that rejects
+    nothing comes last, the cheaper one first."""
     measured = measured.persist()
     try:
         measured.agg(F.count("body")).collect()
+        _, fixed = fastest(measured, F.count("body"))
         worth = []
         for rule in rules:
-            began = time.perf_counter()
-            rejected = measured.agg(F.count_if(F.expr(rule.rejects))).head()[0]
-            seconds = time.perf_counter() - began
+            rejected, seconds = fastest(measured, F.count_if(F.expr(rule.rejects)))
+            seconds = max(seconds - fixed, 1e-4)
             worth.append((-rejected / seconds, seconds, rule.name, rule))
     finally:
         measured.unpersist()
@@ -137,15 +149,16 @@ def judge(
     key: str = "doc_id",
     text: str = "text",
     rules: tuple[Rule, ...] = RULES,
-    sample_rows: int = 2000,
+    sample_rows: int = 10_000,
 ) -> DataFrame:
     """Measures, ``base_failed``, ``kept`` and ``failed_rule`` (the first rule
     that rejected the document, NULL if none did) of every row.
 
-    ``sample_rows`` rows serve to order the rules by measured running times. That
-    doesn't influence ``kept``, but of a document that fails several rules,
+    About ``sample_rows`` rows, drawn from all over the table, serve to order the
+    rules by measured running times. That doesn't influence ``kept``, but of a document that fails several rules,
     ``failed_rule`` can name another one in the next run."""
-    ordered = cascade_order(measure(docs.limit(sample_rows), key, text), rules)
+    drawn = docs.sample(min(1.0, sample_rows / max(docs.count(), 1)), seed=1)
+    ordered = cascade_order(measure(drawn, key, text), rules)
     first_failure = "case " + " ".join(f"when {r.rejects} then '{r.name}'" for r in ordered) + " end"
     judged = measure(docs, key, text).withColumn("base_failed", F.expr(BASE_RULE))
     judged = judged.withColumn("failed_rule", F.expr(f"if(base_failed, 'base', {first_failure})"))
