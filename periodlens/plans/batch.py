@@ -11,6 +11,7 @@ the requests already committed and rebuilds only the rest.
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +22,7 @@ from periodlens.operators.report import ReportSpec, comparison_reports
 from periodlens.operators.selection import requested_segment_matches
 from periodlens.operators.weekly import DIVISOR_RULE, NET_YOY_SCALE
 from periodlens.plans.report_job import fresh_output_root
-from periodlens.sources.committed import CommitLog, unique_name
+from periodlens.sources.committed import CommitLog, unique_name, until_committed
 from periodlens.sources.readers import Ledger, read_ledger, read_runs
 from periodlens.sources.sinks import publish
 
@@ -50,11 +51,6 @@ def ranges_filter(ranges: Sequence[tuple[dt.date, dt.date]], date: str = "date")
     return cond
 
 
-def _chunks(items: list, size: int):
-    for i in range(0, len(items), size):
-        yield items[i : i + size]
-
-
 def build_reports(
     ledger: Ledger,
     requests: DataFrame,
@@ -75,11 +71,16 @@ def build_reports(
     log = CommitLog(spark, f"{out_root}/_commits")
     asked = F.to_json(F.struct(key, "segment", "run_date", NET_YOY_SCALE, DIVISOR_RULE))
     requests = requests.withColumn(REQUEST, asked)
-    done = {text for rec in log.records() for text in rec["requests"]}
     wanted = requests.select(key, "run_date", REQUEST, report_name.alias("report")).orderBy(key).collect()
-    pending = [row for row in wanted if row[REQUEST] not in done]
     matches = requested_segment_matches(ledger.dim, requests)
-    for chunk in _chunks(pending, chunk_size):
+
+    def build_next() -> dict | None:
+        """Build and commit the next chunk of requests that nobody has yet."""
+        records = log.records()
+        done = current_versions(records)
+        chunk = [row for row in wanted if row[REQUEST] not in done][:chunk_size]
+        if not chunk:
+            return None
         sub = requests.where(F.col(key).isin([row[key] for row in chunk]))
         date_filter = ranges_filter(merged_ranges([ReportPeriod.of(row["run_date"]) for row in chunk]))
         reports = comparison_reports(ledger.fact, matches, sub, [key], date_filter, "_prior")
@@ -87,26 +88,64 @@ def build_reports(
         named = reports.join(sub.select(key, REQUEST, report_name.alias("report")), key).repartition("report")
         version = unique_name("c")
         named.write.mode("errorifexists").partitionBy("report").parquet(f"{out_root}/{version}")
-        log.append(
-            {"data": version, "requests": [row[REQUEST] for row in chunk], "reports": [row["report"] for row in chunk]}
-        )
-    versions = [rec["data"] for rec in log.records()]
+        built = {"requests": [row[REQUEST] for row in chunk], "reports": [row["report"] for row in chunk]}
+        return log.append_after(records[-1] if records else None, {"data": version, "key": key, **built})
+
+    while until_committed(build_next):
+        pass
+    versions: dict[str, list[str]] = {}
+    current = current_versions(log.records())
+    for row in wanted:
+        versions.setdefault(current[row[REQUEST]]["data"], []).append(row[REQUEST])
     if not versions:
         return comparison_reports(ledger.fact, matches, requests.where(F.lit(False)), [key])
-    parts = [spark.read.parquet(f"{out_root}/{v}").drop("report") for v in versions]
+    parts = [spark.read.parquet(f"{out_root}/{v}").where(F.col(REQUEST).isin(texts)) for v, texts in versions.items()]
     written = parts[0]
     for part in parts[1:]:
         written = written.unionByName(part)
-    return written.join(requests.select(REQUEST), REQUEST, "left_semi").drop(REQUEST).orderBy(key, "raw_week")
+    return written.drop("report", REQUEST).orderBy(key, "raw_week")
+
+
+def current_versions(records: list[dict]) -> dict[str, dict]:
+    """For every request built so far, the record of its latest report."""
+    return {text: rec for rec in records for text in rec["requests"]}
+
+
+class ReportNotFound(LookupError):
+    """No published report has the wanted name and request."""
 
 
-def open_report(spark: SparkSession, out_root: str, name: str) -> DataFrame | None:
-    """The report called ``name`` (as ``report_2018-09-23``) that was built last
-    under ``out_root``, None if there is none."""
-    for rec in reversed(CommitLog(spark, f"{out_root}/_commits").records()):
-        if name in rec["reports"]:
-            return spark.read.parquet(f"{out_root}/{rec['data']}/report={name}").drop(REQUEST).orderBy("raw_week")
-    return None
+class AmbiguousReport(LookupError):
+    """Several published reports of different requests have the wanted name."""
+
+
+def open_report(spark: SparkSession, out_root: str, name: str, **request: object) -> DataFrame:
+    """The report called ``name`` (as ``report_2018-09-23``) under ``out_root``, as
+    it was published last.
+
+    Where reports of several requests share a name, ``request`` tells them apart by
+    what was asked for: ``run_id``, ``segment``, ``run_date`` or an option. Raises
+    :class:`ReportNotFound` if none fits and :class:`AmbiguousReport` if several do.
+    """
+    wanted = {field: str(value) for field, value in request.items()}
+    found = {}
+    for rec in CommitLog(spark, f"{out_root}/_commits").records():
+        for text, report in zip(rec["requests"], rec["reports"], strict=True):
+            asked = {field: str(value) for field, value in json.loads(text).items()}
+            if name in (report, plain_name(report, asked)) and wanted.items() <= asked.items():
+                found[text] = rec, report
+    if not found:
+        raise ReportNotFound(f"{out_root} has no report {name}" + (f" for {wanted}" if wanted else ""))
+    if len(found) > 1:
+        raise AmbiguousReport(f"{name} could be any of {', '.join(sorted(found))}")
+    ((text, (rec, report)),) = found.items()
+    rows = spark.read.parquet(f"{out_root}/{rec['data']}/report={report}").where(F.col(REQUEST) == text)
+    return rows.drop(REQUEST, rec["key"]).orderBy("raw_week")
+
+
+def plain_name(report: str, asked: dict[str, str]) -> str:
+    """The name of a batch's report without its run_id, as ``report_<cutoff>``."""
+    return report.replace(f"_{asked['run_id']}_", "_", 1) if "run_id" in asked else report
 
 
 def run_requests(runs: DataFrame) -> DataFrame:
@@ -194,3 +233,11 @@ def daily_report_history(spark: SparkSession, root: str) -> DataFrame:
         dt.date(2018, 12, 31),
         fresh_output_root(spark, "history"),
     )
+
+
+def published_report_open(spark: SparkSession, root: str) -> DataFrame:
+    """Publish a year of Segment A's daily reports, then open that of 23 September
+    2018 by its name."""
+    out_root = fresh_output_root(spark, "history")
+    build_report_history(read_ledger(spark, root), ReportSpec(), dt.date(2018, 1, 1), dt.date(2018, 12, 31), out_root)
+    return open_report(spark, out_root, "report_2018-09-23")

@@ -42,8 +42,11 @@ from periodlens.sources.schemas import LANDING_SCHEMA
 DELIVERY_KEY = ("source_file", "received_at")
 _fields = {f.name: f for f in LANDING_SCHEMA.fields}
 # Each delivery record names the ledger batch its lines went to, so a later
-# run reads only the batches holding the same source files.
-DELIVERY_SCHEMA = T.StructType([*[_fields[c] for c in DELIVERY_KEY], T.StructField("batch", T.StringType())])
+# run reads only the batches holding the same source files. ``whole`` tells whether
+# that batch held the delivery to its end; if not, its other lines are still to come.
+DELIVERY_SCHEMA = T.StructType(
+    [*[_fields[c] for c in DELIVERY_KEY], T.StructField("batch", T.StringType()), T.StructField("whole", T.BooleanType())]
+)
 
 
 def _parsed_schema() -> T.StructType:
@@ -93,25 +96,26 @@ class LandingStore:
     def deliveries(self) -> DataFrame:
         return self._read("deliveries", DELIVERY_SCHEMA)
 
-    def load(self, lines: DataFrame, skip_done_deliveries: bool = True) -> dict | None:
+    def load(self, lines: DataFrame, whole_deliveries: bool = True) -> dict | None:
         """Load landing ``lines`` (any deliveries, repeats allowed): skip lines
         already stored, commit the rest. Returns the commit record, or None
         when there was nothing to do.
 
-        With ``skip_done_deliveries`` whole deliveries recorded as done are
-        skipped before parsing; that needs every batch to hold whole
-        deliveries, as time-bounded runs do. Streams, whose batches may split a
-        delivery, rely on the line keys alone. If another writer commits
-        meanwhile, the lines are compared again with what is stored then.
+        ``whole_deliveries`` says that ``lines`` hold each of their deliveries to
+        its end, as time-bounded runs do. These are recorded as done, and later
+        runs skip them before parsing. Streams, whose batches may split a
+        delivery, record none as done and rely on the line keys alone. If another
+        writer commits meanwhile, the lines are compared again with what is stored
+        then.
         """
-        return until_committed(lambda: self._load(lines, skip_done_deliveries))
+        return until_committed(lambda: self._load(lines, whole_deliveries))
 
-    def _load(self, lines: DataFrame, skip_done_deliveries: bool) -> dict | None:
+    def _load(self, lines: DataFrame, whole_deliveries: bool) -> dict | None:
         records = self.log.records()
         deliveries = lines.select(*DELIVERY_KEY).distinct()
-        if skip_done_deliveries:
-            deliveries = deliveries.join(self._read("deliveries", DELIVERY_SCHEMA, records=records), list(DELIVERY_KEY), "left_anti")
-        fresh = lines.join(deliveries, list(DELIVERY_KEY), "left_semi") if skip_done_deliveries else lines
+        done = self._read("deliveries", DELIVERY_SCHEMA, records=records).where("whole")
+        deliveries = deliveries.join(done, list(DELIVERY_KEY), "left_anti")
+        fresh = lines.join(deliveries, list(DELIVERY_KEY), "left_semi")
         batches = self.batches_with_files(fresh.select("source_file").distinct(), records)
         known = self._read("ledger", PARSED_SCHEMA, batches, records).select(*LINE_KEY).unionByName(
             self._read("quarantine", QUARANTINE_SCHEMA, batches, records).select(*LINE_KEY)
@@ -127,7 +131,7 @@ class LandingStore:
             rejected_rows(parsed).write.mode("errorifexists").parquet(
                 f"{self.root}/quarantine/{names['quarantine']}"
             )
-            deliveries.withColumn("batch", F.lit(names["ledger"])).write.mode("errorifexists").parquet(
+            deliveries.withColumns({"batch": F.lit(names["ledger"]), "whole": F.lit(whole_deliveries)}).write.mode("errorifexists").parquet(
                 f"{self.root}/deliveries/{names['deliveries']}"
             )
             return self.log.append_after(records[-1] if records else None, names)

@@ -9,9 +9,13 @@ appends a small commit record naming it. Readers see only data that a commit
 record names, so a step that dies midway changes nothing, and a rerun starts
 from the last commit. The folder must be shared by all executors.
 
-Records are numbered, and the file of a number can be created only once. So of
-two writers that start from the same state one commits, and the other is told
-and redoes its step on the new state.
+Records are numbered. A record is written in full under a name of its own and then
+put in the place of its number in one step, which fails if the place is taken. So of
+two writers that start from the same state one commits, and the other is told and
+redoes its step on the new state; a writer that stalls or dies before that step has
+committed nothing. This needs a file system that renames in one step and never onto
+an existing file, as local disks and HDFS do. On object stores that copy instead,
+let only one job at a time write to a table.
 
 Superseded folders stay on disk until the owner prunes them; this code never
 deletes anything.
@@ -20,6 +24,7 @@ deletes anything.
 from __future__ import annotations
 
 import json
+import os
 import time
 import uuid
 from collections.abc import Callable
@@ -32,8 +37,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 T_ = TypeVar("T_")
-# An empty record this old is not being written any more.
-ABANDONED_SECONDS = 60
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -80,28 +83,27 @@ class CommitLog:
     def append_after(self, last: dict | None, record: dict) -> dict:
         """Commit ``record`` as the successor of ``last``; raise
         :class:`CommitConflict` if ``last`` has one already."""
-        number = (last["seq"] + 1) if last else 1
+        rec = {**record, "seq": last["seq"] + 1 if last else 1}
         hadoop = self.spark._jvm.org.apache.hadoop.fs
-        while True:
-            path = hadoop.Path(f"{self.folder}/{number:012d}.json")
-            files = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-            try:
-                if files.getScheme() == "file":  # Hadoop's local files aren't created exclusively
-                    files.mkdirs(path.getParent())
-                    out = open(path.toUri().getPath(), "xb")
-                else:
-                    out = files.create(path, False)
-                break
-            except (FileExistsError, Py4JJavaError) as error:
-                if not files.exists(path):
-                    raise
-                taken = files.getFileStatus(path)
-                if taken.getLen() or time.time() - taken.getModificationTime() / 1000 < ABANDONED_SECONDS:
-                    raise CommitConflict(str(path)) from error
-                number += 1  # its writer died before it could commit
-        rec = {**record, "seq": number}
+        path = hadoop.Path(f"{self.folder}/{rec['seq']:012d}.json")
+        pending = hadoop.Path(f"{self.folder}.pending/{unique_name()}.json")
+        files = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        files.mkdirs(path.getParent())
+        out = files.create(pending, False)
         out.write(bytearray(json.dumps(rec, default=str).encode()))
         out.close()
+        try:
+            if files.getScheme() == "file":  # Hadoop's rename of local files replaces others
+                os.link(pending.toUri().getPath(), path.toUri().getPath())
+                files.delete(pending, False)
+            elif not files.rename(pending, path):
+                raise FileExistsError(str(path))
+        except (FileExistsError, Py4JJavaError) as error:
+            taken = files.exists(path)
+            files.delete(pending, False)
+            if taken:
+                raise CommitConflict(str(path)) from error
+            raise
         return rec
 
     def append(self, record: dict) -> dict:

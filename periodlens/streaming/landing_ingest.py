@@ -32,7 +32,7 @@ def start_landing_ingest(
     store = LandingStore(landing_stream.sparkSession, store_root)
     writer = (
         landing_stream.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, _: store.load(batch, skip_done_deliveries=False))
+        .foreachBatch(lambda batch, _: store.load(batch, whole_deliveries=False))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

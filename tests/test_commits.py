@@ -4,7 +4,7 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
-from conftest import make_ledger
+from ledgers import make_ledger
 
 from periodlens.functions.periods import ReportPeriod
 from periodlens.operators.report import ReportSpec, comparison_report
@@ -23,14 +23,21 @@ def test_only_one_successor(spark, scratch):
     assert [r["by"] for r in log.records()] == ["a", "b"]
 
 
-def test_a_writer_that_died_blocks_nobody(spark, scratch, monkeypatch):
+def test_a_stalled_writer_commits_nothing(spark, scratch, monkeypatch):
+    """One writer pauses between writing its record and committing it, however
+    long; the next one isn't held up, and the first is told when it goes on."""
     log = CommitLog(spark, f"{scratch}/log")
     first = log.append({"by": "a"})
-    open(f"{scratch}/log/000000000002.json", "w").close()
+    link = committed.os.link
+
+    def stall(source, target):
+        monkeypatch.setattr(committed.os, "link", link)
+        assert log.append_after(first, {"by": "b"})["seq"] == 2
+        link(source, target)
+
+    monkeypatch.setattr(committed.os, "link", stall)
     with pytest.raises(CommitConflict):
-        log.append_after(first, {"by": "b"})
-    monkeypatch.setattr(committed, "ABANDONED_SECONDS", 0)
-    assert log.append_after(first, {"by": "b"})["seq"] == 3
+        log.append_after(first, {"by": "c"})
     assert [r["by"] for r in log.records()] == ["a", "b"]
 
 

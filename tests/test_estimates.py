@@ -6,7 +6,7 @@ import os
 from fractions import Fraction
 
 import pytest
-from conftest import make_ledger
+from ledgers import make_ledger
 from oracle import duckdb_result
 
 from periodlens.functions.periods import ReportPeriod

@@ -60,6 +60,16 @@ def test_landing_load_in_batches_with_rerun_and_stop(spark, landing, scratch, mo
     assert keys.where(F.col("count") > 1).count() == 0
 
 
+def test_a_part_of_a_delivery_does_not_stand_for_all_of_it(spark, landing, scratch):
+    """A stream takes some lines of each delivery; a scheduled run finds the rest."""
+    store = INC.LandingStore(spark, scratch)
+    store.load(landing.where("line_no % 2 = 0"), whole_deliveries=False)
+    assert store.ledger().count() < LD.parse_validate(landing).count()
+    INC.load_landing(landing, scratch)
+    assert multiset(store.ledger()) == multiset(LD.parse_validate(landing))
+    assert INC.load_landing(landing, scratch) is None
+
+
 def test_weekly_upsert_runs_reruns_and_stops(spark, ledger, scratch, monkeypatch):
     runs = [dt.datetime(2016, 7, 1), dt.datetime(2017, 3, 1), dt.datetime(2018, 1, 1)]
     for t in runs:

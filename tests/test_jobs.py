@@ -104,9 +104,37 @@ def test_another_segment_in_the_same_folder_gets_its_own_reports(spark, ledger,
         out = B.build_report_history(ledger, spec, day, day, scratch)
         assert [tuple(r)[1:] for r in out.collect()] == rows(comparison_report(ledger, spec))
     assert len(CommitLog(spark, f"{scratch}/_commits").records()) == 2
-    report = B.open_report(spark, scratch, "report_2018-01-14").drop("scheduled_run")
-    assert rows(report) == rows(comparison_report(ledger, ReportSpec(segment="Segment B", run_date=day)))
-    assert B.open_report(spark, scratch, "report_1999-01-01") is None
+    for segment in ("Segment A", "Segment B"):
+        report = B.open_report(spark, scratch, "report_2018-01-14", segment=segment)
+        assert rows(report) == rows(comparison_report(ledger, ReportSpec(segment=segment, run_date=day)))
+    with pytest.raises(B.AmbiguousReport, match="Segment B"):
+        B.open_report(spark, scratch, "report_2018-01-14")
+    with pytest.raises(B.ReportNotFound, match="report_1999-01-01"):
+        B.open_report(spark, scratch, "report_1999-01-01")
+
+
+def test_reports_of_a_batch_are_opened_by_name_and_run_id(spark, data_dir, ledger, scratch):
+    runs = read_runs(spark, os.path.join(data_dir, "sf0.001", "report_runs.parquet"))
+    B.build_requested_reports(ledger, runs, scratch)
+    asked = [r for r in runs.collect() if r.segment is not None]
+    first = asked[0]
+    name = f"report_{first.run_date - dt.timedelta(days=1)}"
+    report = B.open_report(spark, f"{scratch}/requests", name, run_id=first.run_id)
+    spec = ReportSpec(first.segment, first.run_date, first.net_yoy_scale, first.day_count)
+    assert rows(report) == rows(comparison_report(ledger, spec))
+    with pytest.raises(B.ReportNotFound):
+        B.open_report(spark, f"{scratch}/requests", name, run_id=-1)
+
+
+def test_runs_that_start_together_build_each_report_once(spark, ledger, scratch):
+    from concurrent.futures import ThreadPoolExecutor
+
+    day = dt.date(2018, 1, 15)
+    with ThreadPoolExecutor(2) as jobs:
+        results = [jobs.submit(B.build_report_history, ledger, ReportSpec(run_date=day), day, day, scratch) for _ in range(2)]
+        outs = [[tuple(r)[1:] for r in job.result().collect()] for job in results]
+    assert outs == [rows(comparison_report(ledger, ReportSpec(run_date=day)))] * 2
+    assert len(CommitLog(spark, f"{scratch}/_commits").records()) == 1
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])

@@ -4,7 +4,7 @@ bridge's law: the classes' changes add up to the segment's total change."""
 import os
 
 import pytest
-from conftest import make_ledger
+from ledgers import make_ledger
 from oracle import assert_same
 from pyspark.sql import functions as F
 

@@ -6,7 +6,7 @@ Expected values were worked out by hand from the report's rules.
 import datetime as dt
 
 import pytest
-from conftest import SMALL_DIM, SMALL_FACT, make_ledger
+from ledgers import SMALL_DIM, SMALL_FACT, make_ledger
 
 from periodlens.operators import report as R
 from periodlens.operators.report import ReportSpec

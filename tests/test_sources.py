@@ -5,7 +5,7 @@ import datetime as dt
 import os
 
 import pytest
-from conftest import make_ledger
+from ledgers import make_ledger
 
 from periodlens.operators import report as R
 from periodlens.plans.sql_entry import weekly_summary_query
