@@ -74,24 +74,32 @@ class LandingStore:
     def _read(
         self, part: str, schema: T.StructType, batches: set[str] | None = None, records: list[dict] | None = None
     ) -> DataFrame:
-        records = self.log.records() if records is None else records
-        if batches is not None:
-            records = [r for r in records if r["ledger"] in batches]
-        paths = [f"{self.root}/{part}/{r[part]}" for r in records]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        """The rows of ``part`` in all batches or the named ones. Lines that were
+        withdrawn after their batch drop out; deliveries stay recorded as done."""
+        found, paths = None, []
+        for record in [*(self.log.records() if records is None else records), {}]:
+            if part in record and (batches is None or record["ledger"] in batches):
+                paths.append(f"{self.root}/{part}/{record[part]}")
+            withdrawn = record.get("withdrawn") if part != "deliveries" else None
+            if paths and (withdrawn or not record):
+                read = self.spark.read.schema(schema).parquet(*paths)
+                found, paths = read if found is None else found.unionByName(read), []
+            if withdrawn and found is not None:
+                files = self.spark.read.schema("source_file string").parquet(f"{self.root}/withdrawn/{withdrawn}")
+                found = found.join(files, "source_file", "left_anti").select(schema.names)
+        return self.spark.createDataFrame([], schema) if found is None else found
 
     def batches_with_files(self, files: DataFrame, records: list[dict]) -> set[str]:
         """Names of the stored batches holding lines of any of ``files``."""
         hits = self._read("deliveries", DELIVERY_SCHEMA, records=records).join(files, "source_file", "left_semi").select("batch").distinct()
         return {r["batch"] for r in hits.collect()}
 
-    def ledger(self) -> DataFrame:
-        return self._read("ledger", PARSED_SCHEMA)
+    def ledger(self, records: list[dict] | None = None) -> DataFrame:
+        """The loaded lines: all of them, or those that ``records`` add up to."""
+        return self._read("ledger", PARSED_SCHEMA, records=records)
 
-    def quarantine(self) -> DataFrame:
-        return self._read("quarantine", QUARANTINE_SCHEMA)
+    def quarantine(self, records: list[dict] | None = None) -> DataFrame:
+        return self._read("quarantine", QUARANTINE_SCHEMA, records=records)
 
     def deliveries(self) -> DataFrame:
         return self._read("deliveries", DELIVERY_SCHEMA)
@@ -108,10 +116,17 @@ class LandingStore:
         writer commits meanwhile, the lines are compared again with what is stored
         then.
         """
-        return until_committed(lambda: self._load(lines, whole_deliveries))
 
-    def _load(self, lines: DataFrame, whole_deliveries: bool) -> dict | None:
-        records = self.log.records()
+        def step() -> dict | None:
+            records = self.log.records()
+            batch = self.write_batch(lines, records, whole_deliveries)
+            return batch and self.log.append_after(records[-1] if records else None, batch)
+
+        return until_committed(step)
+
+    def write_batch(self, lines: DataFrame, records: list[dict], whole_deliveries: bool = True) -> dict | None:
+        """Write what ``lines`` add to the state of ``records``, and return the
+        record that commits it; None if they add nothing."""
         deliveries = lines.select(*DELIVERY_KEY).distinct()
         done = self._read("deliveries", DELIVERY_SCHEMA, records=records).where("whole")
         deliveries = deliveries.join(done, list(DELIVERY_KEY), "left_anti")
@@ -134,7 +149,7 @@ class LandingStore:
             deliveries.withColumns({"batch": F.lit(names["ledger"]), "whole": F.lit(whole_deliveries)}).write.mode("errorifexists").parquet(
                 f"{self.root}/deliveries/{names['deliveries']}"
             )
-            return self.log.append_after(records[-1] if records else None, names)
+            return names
         finally:
             parsed.unpersist()
             deliveries.unpersist()
