@@ -27,7 +27,7 @@ from periodlens.functions.periods import ReportPeriod
 from periodlens.functions.ratios import rounded_ratio_sql
 from periodlens.operators.report import ReportSpec
 from periodlens.operators.history import segment_requests
-from periodlens.operators.selection import all_segment_matches, period_label, segment_matches
+from periodlens.operators.selection import all_segment_matches, join_matches, period_label, segment_matches
 from periodlens.operators.weekly import (
     MEASURES,
     matched_totals,
@@ -45,12 +45,12 @@ def yoy_customer_movement(fact: DataFrame, dim: DataFrame, segment: str, period:
         F.coalesce(F.col("revenue"), F.lit(0)) + F.coalesce(F.col("cost"), F.lit(0))
         + F.coalesce(F.col("datacost"), F.lit(0))
     )
-    rows = fact.where(period.date_filter() & F.col("customer_id").isNotNull())
+    matches = segment_matches(dim, segment).select("customer_id")
+    rows = join_matches(fact.where(period.date_filter() & F.col("customer_id").isNotNull()), matches, "left_semi")
     pre = rows.groupBy("customer_id", period_label(period).alias("period")).agg(
         F.sum(row_gross).alias("gross"), F.count(F.lit(1)).alias("n")
     )
-    joined = pre.join(segment_matches(dim, segment).select("customer_id"), "customer_id", "inner")
-    per = joined.groupBy("customer_id").agg(
+    per = join_matches(pre, matches).groupBy("customer_id").agg(
         *[
             F.coalesce(F.sum(F.when(F.col("period") == p, F.col("gross"))), F.lit(0)).alias(f"gross_{p}")
             for p in ("current", "prior")

@@ -13,11 +13,25 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from periodlens.operators import calendar_tables, customers, estimates, history, landing, mix, quality, restatement
+from periodlens.operators import (
+    calendar_tables,
+    cohorts,
+    customers,
+    estimates,
+    history,
+    landing,
+    mix,
+    outliers,
+    payer_sketches,
+    quality,
+    restatement,
+    sale_segments,
+)
 from periodlens.operators import report as R
 from periodlens.operators.report import ReportSpec
 from periodlens.operators.selection import segment_ytd_facts as _segment_ytd_facts
 from periodlens.plans.sql_entry import weekly_summary_query
+from periodlens.sources.committed import written_once
 from periodlens.sources.date_ranges import split_by_date_ranges
 from periodlens.sources.readers import read_landing, read_ledger, read_runs
 
@@ -253,3 +267,36 @@ def segment_ytd_summary(spark: SparkSession, root: str) -> DataFrame:
 def country_weekly_summary(spark: SparkSession, root: str) -> DataFrame:
     ledger = read_ledger(spark, root)
     return mix.country_weekly_summary(ledger.fact, ledger.dim, DEFAULT.segment, DEFAULT.period)
+
+
+def yoy_drivers_all_levels(spark: SparkSession, root: str) -> DataFrame:
+    ledger = read_ledger(spark, root)
+    return customers.yoy_drivers(ledger.fact, ledger.dim, DEFAULT.period)
+
+
+def customer_revenue_concentration(spark: SparkSession, root: str) -> DataFrame:
+    ledger = read_ledger(spark, root)
+    return customers.customer_revenue_concentration(ledger.fact, ledger.dim, DEFAULT.period)
+
+
+def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    ledger = read_ledger(spark, root)
+    return cohorts.customer_cohort_retention(ledger.fact, ledger.dim)
+
+
+def ledger_amount_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return outliers.amount_outliers(read_ledger(spark, root).fact)
+
+
+def revenue_by_segment_at_sale(spark: SparkSession, root: str) -> DataFrame:
+    ledger = read_ledger(spark, root)
+    return sale_segments.revenue_by_segment_at_sale(ledger.fact, ledger.dim)
+
+
+def customers_any_period_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Store the daily sketches of every segment, then answer the ranges of all
+    report requests from them."""
+    ledger = read_ledger(spark, root)
+    sketches = written_once(payer_sketches.daily_payer_sketches(ledger.fact, ledger.dim), "payer_sketches")
+    ranges = payer_sketches.report_ranges(read_runs(spark, f"{root}/report_runs.parquet"))
+    return payer_sketches.payers_in_ranges(sketches, ranges).select("run_id", "period", "from_date", "to_date", "customers")

@@ -55,6 +55,15 @@ def unique_name(prefix: str = "") -> str:
     return f"{prefix}{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
 
 
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """``df``, written to a new shared folder and read back, so that later steps
+    read the same rows instead of computing them again."""
+    spark = df.sparkSession
+    path = f"{shared_folder(spark)}/periodlens/{name}/{unique_name()}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 class CommitConflict(Exception):
     """Another writer committed since this one read the state."""
 
