@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from periodlens.operators.report_sql import COMPARISON_REPORT_SQL
+
 _TRIM = r"regexp_replace(coalesce({c}, ''), '^[\s\p{{Z}}]+|[\s\p{{Z}}]+$', '', 'g')"
 _TEXTS = ("date_text", "customer_text", "campaign_text", "revenue_text", "cost_text", "datacost_text")
 
@@ -63,3 +65,23 @@ LANDING_QUARANTINE_SQL = f"""{_PARSED}
 SELECT source_file, line_no, received_at, reason, {", ".join(_TEXTS)}
 FROM r WHERE reason IS NOT NULL
 """
+
+
+def _extract_report_sql(lines: str) -> str:
+    """The comparison report over the ledger's rows and the valid ones of ``lines``."""
+    parsed = LANDING_PARSE_VALIDATE_SQL.replace("FROM fact_landing", f"FROM {lines}")
+    columns = "date, customer_id, revenue, cost, datacost"
+    both = f"(SELECT {columns} FROM fact_date_customer_campaign UNION ALL SELECT {columns} FROM ({parsed}))"
+    return COMPARISON_REPORT_SQL.replace("FROM fact_date_customer_campaign f", f"FROM {both} f")
+
+
+EXTRACTS_TO_REPORT_SQL = _extract_report_sql("fact_landing")
+# Without the files first received on the latest such day before the run date.
+EXTRACT_WITHDRAWAL_SQL = _extract_report_sql("""(
+  WITH n AS (
+    SELECT source_file, CAST(min(received_at) AS DATE) AS day FROM main.fact_landing
+    GROUP BY source_file HAVING min(received_at) < TIMESTAMP '2018-09-24'
+  )
+  SELECT * FROM main.fact_landing
+  WHERE source_file NOT IN (SELECT source_file FROM n WHERE day = (SELECT max(day) FROM n))
+)""")

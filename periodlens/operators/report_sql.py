@@ -363,3 +363,7 @@ SELECT raw_week, week, segment, CAST(gross AS DECIMAL(38,4)) AS gross,
        {rr('100 * gross', 'sum(gross) OVER (PARTITION BY raw_week)')} AS share_percentage
 FROM cw
 """
+# One report of the daily schedule, by itself.
+PUBLISHED_REPORT_SQL = f"""SELECT * EXCLUDE (run_date) FROM ({requests_report_sql(
+    "SELECT DATE '2018-09-24' AS run_date, 'Segment A' AS segment, 1 AS net_yoy_scale, 'reference' AS day_count", "run_date"
+)}) ORDER BY raw_week"""

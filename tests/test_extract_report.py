@@ -5,9 +5,11 @@ import datetime as dt
 import os
 
 import pytest
+from oracle import assert_same
 from pyspark.sql import functions as F
 
 from periodlens.operators import landing as LD
+from periodlens.operators.landing_sql import EXTRACT_WITHDRAWAL_SQL, EXTRACTS_TO_REPORT_SQL
 from periodlens.operators.report import ReportSpec, comparison_report
 from periodlens.plans import extract_report as ER
 from periodlens.plans.incremental import LandingStore, load_landing
@@ -36,6 +38,17 @@ def expected(ledger, landing):
     return rows(comparison_report(ER.with_loaded_lines(ledger, LD.parse_validate(landing)), SPEC))
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize(
+    "job,sql",
+    [(ER.extracts_to_report, EXTRACTS_TO_REPORT_SQL), (ER.extract_withdrawal, EXTRACT_WITHDRAWAL_SQL)],
+    ids=["loaded", "withdrawn"],
+)
+def test_matches_reference_sql(spark, data_dir, folder, job, sql):
+    root = os.path.join(data_dir, folder)
+    assert_same(job(spark, root), sql, root)
+
+
 def test_runs_over_the_same_files_change_nothing(spark, tables, scratch):
     ledger, landing = tables
     early = landing.where(F.col("received_at") < F.lit(dt.datetime(2018, 9, 15)).cast("timestamp_ntz"))
