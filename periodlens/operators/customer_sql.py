@@ -99,3 +99,22 @@ SELECT segment, row_number() OVER o AS rank, customer_id, net,
        CAST(sum(net) OVER o AS DOUBLE) / CAST(sum(net) OVER (PARTITION BY segment) AS DOUBLE) AS cumulative_share
 FROM n WINDOW o AS (PARTITION BY segment ORDER BY net DESC, customer_id)
 """
+
+STOP_ALERTS_SQL = """
+WITH f AS (
+  SELECT customer_id, date, revenue FROM fact_date_customer_campaign
+  WHERE customer_id IS NOT NULL AND date IS NOT NULL
+),
+p AS (
+  SELECT customer_id, date, lead(date) OVER (PARTITION BY customer_id ORDER BY date) AS resumed_date
+  FROM (SELECT DISTINCT customer_id, date FROM f WHERE revenue > 0)
+),
+s AS (
+  SELECT * FROM p
+  WHERE coalesce(resumed_date > date + 90, TRUE) AND date + 90 <= (SELECT max(date) FROM fact_date_customer_campaign)
+)
+SELECT s.customer_id, s.date AS last_paid_date, CAST(s.date + 90 AS DATE) AS alert_date, s.resumed_date,
+       CAST(sum(f.revenue) AS DECIMAL(38,4)) AS net_before
+FROM s JOIN f ON f.customer_id = s.customer_id AND f.date BETWEEN s.date - 89 AND s.date
+GROUP BY ALL
+"""
