@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from periodlens.llm.tables import hashed_sample, read_table, text_bucket
 
+PRIOR_LABELS = 20
 WORD = re.compile(r"[^\W\d_]+")
 STEMS = (3, 4, 5, 6)
 #: Common insults; labelled documents add the stems of their own.
@@ -41,6 +42,9 @@ PATTERNS = {
     "shouting": re.compile(r"(?:\b[^\W\d_a-zà-ÿ]{3,}\b\W+){5}"),
     "exclamations": re.compile(r"!{2,}"),
     "you_are": re.compile(r"\byou(?:'re| are) (?:an?|such)\b", re.IGNORECASE),
+    "masked_word": re.compile(r"\b[^\W\d_][*@#$]{2,}"),
+    "drawn_out_word": re.compile(r"([^\W\d_])\1{3}"),
+    "sent_away": re.compile(r"\b(?:shut up|get lost|halt die klappe|hau ab|ta gueule|cállate)\b", re.IGNORECASE),
 }
 
 
@@ -77,14 +81,15 @@ def cast_votes(texts: list[str | None], words: list[set[str]], stems: list[str])
     return votes
 
 
-def posterior_labels(votes: np.ndarray, given: np.ndarray, trust: float = 0.98, rounds: int = 25) -> np.ndarray:
+def posterior_labels(votes: np.ndarray, given: np.ndarray, trust: float = 0.95, rounds: int = 25) -> np.ndarray:
     """How likely each document is toxic, by expectation maximisation.
 
     Each round estimates the rates at which voters vote under either label, and
     the correlations that remain between voters then. A voter's evidence is
-    divided by the number of voters that it stands for."""
-    anchor = np.where(given == 1, trust, 1 - trust)
-    label = anchor
+    divided by the number of voters that it stands for. How often the labels
+    ``given`` by hand are right is estimated too, for toxic and for clean documents;
+    ``trust`` is the first guess, worth as much as ``PRIOR_LABELS`` documents."""
+    label = np.where(given == 1, trust, 1 - trust)
     for _ in range(rounds):
         total = np.array([label.sum(), (1 - label).sum()])
         rates = (np.stack([label @ votes, (1 - label) @ votes]) + 0.1) / (total[:, None] + 1)
@@ -93,7 +98,9 @@ def posterior_labels(votes: np.ndarray, given: np.ndarray, trust: float = 0.98,
         together = (rest.T @ rest) / len(votes) / np.outer(spread, spread)
         share = 1 / np.maximum(np.where(together > 0.2, together, 0).sum(axis=0), 1)
         evidence = votes @ (share * np.log(rates[0] / rates[1])) + (1 - votes) @ (share * np.log((1 - rates[0]) / (1 - rates[1])))
-        prior = np.log((total[0] + 1) / (total[1] + 1)) + np.log(anchor / (1 - anchor))
+        found = (np.array([label @ given, (1 - label) @ given]) + PRIOR_LABELS * np.array([trust, 1 - trust])) / (total + PRIOR_LABELS)
+        by_hand = np.where(given == 1, np.log(found[0] / found[1]), np.log((1 - found[0]) / (1 - found[1])))
+        prior = np.log((total[0] + 1) / (total[1] + 1)) + by_hand
         label = 1 / (1 + np.exp(-np.clip(evidence + prior, -30, 30)))
     return label
 

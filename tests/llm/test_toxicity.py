@@ -46,6 +46,16 @@ def test_copies_of_a_voter_count_once():
     assert ((found > 0.5) == label).mean() > 0.95
 
 
+def test_label_model_corrects_labels_given_by_hand():
+    """Of the labels, one in eight is wrong; voters of different quality tell."""
+    rng = np.random.default_rng(6)
+    label = rng.random(4000) < 0.3
+    votes = np.stack([np.where(rng.random(4000) < right, label, ~label) for right in (0.9, 0.85, 0.8, 0.75, 0.7)], axis=1)
+    given = np.where(rng.random(4000) < 0.875, label, ~label).astype(int)
+    found = posterior_labels(votes.astype(np.float32), given) > 0.5
+    assert (given == label).mean() < 0.89 and (found == label).mean() > 0.95
+
+
 def test_nothing_to_learn_from(spark):
     labelled = spark.createDataFrame([], "doc_id long, text string, toxic int")
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
