@@ -24,8 +24,13 @@ LOOSE_COLLATION = "UNICODE_CI_AI"
 _INVISIBLE = r"[\p{Cc}\p{Cf}]"
 
 
+def trimmed(text: Column) -> Column:
+    """``text`` without white space at its ends, no-break spaces included."""
+    return F.regexp_replace(text, _EDGE_SPACE, "")
+
+
 def _comparable(segment: Column) -> Column:
-    return F.regexp_replace(F.regexp_replace(segment, _EDGE_SPACE, ""), _INVISIBLE, "\N{WHITE SQUARE}")
+    return F.regexp_replace(trimmed(segment), _INVISIBLE, "\N{WHITE SQUARE}")
 
 
 def loose_segment(segment: Column) -> Column:

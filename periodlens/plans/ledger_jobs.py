@@ -26,6 +26,7 @@ from periodlens.operators import (
     quality,
     restatement,
     sale_segments,
+    stop_risk,
 )
 from periodlens.operators import report as R
 from periodlens.operators.report import ReportSpec
@@ -300,3 +301,7 @@ def customers_any_period_approx(spark: SparkSession, root: str) -> DataFrame:
     sketches = written_once(payer_sketches.daily_payer_sketches(ledger.fact, ledger.dim), "payer_sketches")
     ranges = payer_sketches.report_ranges(read_runs(spark, f"{root}/report_runs.parquet"))
     return payer_sketches.payers_in_ranges(sketches, ranges).select("run_id", "period", "from_date", "to_date", "customers")
+
+
+def customer_stop_risk(spark: SparkSession, root: str) -> DataFrame:
+    return stop_risk.customer_stop_risk(read_ledger(spark, root).fact, DEFAULT.period.as_of)
