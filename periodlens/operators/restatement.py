@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from periodlens.functions.calendar import sunday_week, wall_time, week_label
@@ -66,3 +66,17 @@ def late_row_restatement(
         (F.col("net_final") - F.coalesce("net_known", F.lit(0))).cast(MONEY_SUM).alias("net_change"),
         "late_rows",
     )
+
+
+def daily_totals_as_loaded(fact: DataFrame, matches: DataFrame, requests: DataFrame, key: str, date_filter: Column) -> DataFrame:
+    """For each of ``requests``, the totals per segment and date of the rows that
+    had been loaded by the end of its ``run_date``.
+
+    Rows are first summed by the day they were loaded on, so what each request adds
+    up doesn't grow with the ledger's rows."""
+    rows = fact.where(date_filter).withColumn("load_day", F.to_date("loaded_at"))
+    by_load = matched_totals(rows, matches, ["date", "load_day"])
+    runs = requests.select(key, "segment", F.col("run_date").alias("run_day"))
+    known = by_load.join(F.broadcast(runs), "segment").where("load_day <= run_day")
+    sums = [F.sum(name).alias(name) for name in (*MEASURES, "row_count")]
+    return known.groupBy(key, "segment", "date").agg(*sums)

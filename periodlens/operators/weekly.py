@@ -143,11 +143,13 @@ def weekly_totals(daily: DataFrame, periods: DataFrame, keys: Sequence[str]) ->
     One row per request period and week with data, plus week 0 with
     ``has_data`` false where the period has no week-0 data. ``gross`` is the
     sum of the three measure sums, NULL when any is NULL; ``net`` is revenue;
-    ``first_date`` is the week's earliest date with data.
+    ``first_date`` is the week's earliest date with data. ``daily`` may hold
+    totals of its own for each request, by having ``keys`` too.
     """
     pkeys = period_key_columns(keys)
+    on = ["segment", "date", *(key for key in keys if key in daily.columns)]
     days = periods.withColumn("date", F.explode(F.sequence("start", "as_of")))
-    rows = days.join(daily, ["segment", "date"], "inner").select(
+    rows = days.join(daily, on, "inner").select(
         *pkeys, sunday_week("date").alias("raw_week"), "date", *MEASURES, "row_count"
     )
     seeds = periods.select(

@@ -14,11 +14,12 @@ import datetime as dt
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from periodlens.functions.periods import ReportPeriod
-from periodlens.operators.report import ReportSpec, comparison_reports
+from periodlens.operators.report import ReportSpec, comparison_reports, reports_from_daily
+from periodlens.operators.restatement import daily_totals_as_loaded
 from periodlens.operators.selection import requested_segment_matches
 from periodlens.operators.weekly import DIVISOR_RULE, NET_YOY_SCALE
 from periodlens.plans.report_job import fresh_output_root
@@ -58,6 +59,7 @@ def build_reports(
     report_name: Column,
     out_root: str,
     chunk_size: int = DEFAULT_CHUNK,
+    as_loaded: bool = False,
 ) -> DataFrame:
     """Build, write and commit the report of every request not yet committed
     under ``out_root``; return the reports of all requests, ``key`` first and
@@ -65,13 +67,14 @@ def build_reports(
     for: the same key with another segment or option is a new one.
 
     ``requests`` has ``key``, ``segment``, ``run_date``, ``net_yoy_scale`` and
-    ``divisor_rule``; ``report_name`` names each request's report folder.
+    ``divisor_rule``; ``report_name`` names each request's report folder. With
+    ``as_loaded``, a report holds only rows that had been loaded by the end of its
+    run date, as if it had been built then.
     """
     spark = ledger.fact.sparkSession
     log = CommitLog(spark, f"{out_root}/_commits")
-    asked = F.to_json(F.struct(key, "segment", "run_date", NET_YOY_SCALE, DIVISOR_RULE))
-    requests = requests.withColumn(REQUEST, asked)
-    wanted = requests.select(key, "run_date", REQUEST, report_name.alias("report")).orderBy(key).collect()
+    requests = named_requests(requests, key, report_name)
+    wanted = requests.select(key, "run_date", REQUEST, "report").orderBy(key).collect()
     matches = requested_segment_matches(ledger.dim, requests)
 
     def build_next() -> dict | None:
@@ -83,22 +86,42 @@ def build_reports(
             return None
         sub = requests.where(F.col(key).isin([row[key] for row in chunk]))
         date_filter = ranges_filter(merged_ranges([ReportPeriod.of(row["run_date"]) for row in chunk]))
-        reports = comparison_reports(ledger.fact, matches, sub, [key], date_filter, "_prior")
-        # One task per report folder, so each report is a single file.
-        named = reports.join(sub.select(key, REQUEST, report_name.alias("report")), key).repartition("report")
-        version = unique_name("c")
-        named.write.mode("errorifexists").partitionBy("report").parquet(f"{out_root}/{version}")
-        built = {"requests": [row[REQUEST] for row in chunk], "reports": [row["report"] for row in chunk]}
-        return log.append_after(records[-1] if records else None, {"data": version, "key": key, **built})
+        if as_loaded:
+            daily = daily_totals_as_loaded(ledger.fact, matches, sub, key, date_filter)
+            reports = reports_from_daily(daily, sub, [key])
+        else:
+            reports = comparison_reports(ledger.fact, matches, sub, [key], date_filter)
+        return log.append_after(records[-1] if records else None, write_reports(reports, sub, key, chunk, out_root))
 
     while until_committed(build_next):
         pass
+    if not wanted:
+        return comparison_reports(ledger.fact, matches, requests, [key])
+    return read_reports(spark, out_root, key, [row[REQUEST] for row in wanted], log.records())
+
+
+def named_requests(requests: DataFrame, key: str, report_name: Column) -> DataFrame:
+    """``requests`` with all that each asks for as one text, and its report's name."""
+    asked = F.to_json(F.struct(key, "segment", "run_date", NET_YOY_SCALE, DIVISOR_RULE))
+    return requests.withColumns({REQUEST: asked, "report": report_name})
+
+
+def write_reports(reports: DataFrame, requests: DataFrame, key: str, rows: Sequence[Row], out_root: str) -> dict:
+    """Write the reports of ``rows`` of ``requests`` to a new version folder, each as
+    a folder of its own; return the record that publishes them."""
+    # One task per report folder, so each report is a single file.
+    named = reports.join(requests.select(key, REQUEST, "report"), key).repartition("report")
+    version = unique_name("c")
+    named.write.mode("errorifexists").partitionBy("report").parquet(f"{out_root}/{version}")
+    return {"data": version, "key": key, "requests": [r[REQUEST] for r in rows], "reports": [r["report"] for r in rows]}
+
+
+def read_reports(spark: SparkSession, out_root: str, key: str, wanted: Sequence[str], records: list[dict]) -> DataFrame:
+    """The latest reports of all ``wanted`` requests, which must have been published."""
     versions: dict[str, list[str]] = {}
-    current = current_versions(log.records())
-    for row in wanted:
-        versions.setdefault(current[row[REQUEST]]["data"], []).append(row[REQUEST])
-    if not versions:
-        return comparison_reports(ledger.fact, matches, requests.where(F.lit(False)), [key])
+    current = current_versions(records)
+    for text in wanted:
+        versions.setdefault(current[text]["data"], []).append(text)
     parts = [spark.read.parquet(f"{out_root}/{v}").where(F.col(REQUEST).isin(texts)) for v, texts in versions.items()]
     written = parts[0]
     for part in parts[1:]:
@@ -198,6 +221,15 @@ def history_requests(
     )
 
 
+SCHEDULED = "scheduled_run"
+
+
+def schedule(spark: SparkSession, spec: ReportSpec, first_run: dt.date, last_run: dt.date) -> tuple[DataFrame, Column]:
+    """The requests of a daily schedule, and the names of their reports."""
+    requests = history_requests(spark, spec, first_run, last_run).withColumn(SCHEDULED, F.col("run_date"))
+    return requests, F.concat(F.lit("report_"), F.date_format(F.date_sub("run_date", 1), "yyyy-MM-dd"))
+
+
 def build_report_history(
     ledger: Ledger,
     spec: ReportSpec,
@@ -205,17 +237,15 @@ def build_report_history(
     last_run: dt.date,
     out_root: str,
     chunk_size: int = 366,
+    as_loaded: bool = False,
 ) -> DataFrame:
     """The report for every run date in a range, as a daily schedule would
     have published it (``report_<cutoff>`` per run date), resuming at the first
-    run date not yet written."""
-    spark = ledger.fact.sparkSession
-    requests = history_requests(spark, spec, first_run, last_run).withColumn(
-        "scheduled_run", F.col("run_date")
-    )
-    name = F.concat(F.lit("report_"), F.date_format(F.date_sub("run_date", 1), "yyyy-MM-dd"))
-    out = build_reports(ledger, requests, "scheduled_run", name, out_root, chunk_size)
-    return out.withColumnRenamed("scheduled_run", "run_date")
+    run date not yet written. With ``as_loaded``, each holds only what had been
+    loaded by the end of its day."""
+    requests, name = schedule(ledger.fact.sparkSession, spec, first_run, last_run)
+    out = build_reports(ledger, requests, SCHEDULED, name, out_root, chunk_size, as_loaded)
+    return out.withColumnRenamed(SCHEDULED, "run_date")
 
 
 def report_requests_batch(spark: SparkSession, root: str) -> DataFrame:
