@@ -1,11 +1,16 @@
 """The stages on a small corpus made up for the test: what must go goes, clean
 documents stay with their columns."""
 
+import os
 import random
 
+import pytest
+
 import corpus_pipeline
 from periodlens.llm.tables import written
 
+pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+
 
 def test_stages(spark, tmp_path, monkeypatch):
     rng = random.Random(6)
