@@ -118,3 +118,25 @@ SELECT s.customer_id, s.date AS last_paid_date, CAST(s.date + 90 AS DATE) AS ale
 FROM s JOIN f ON f.customer_id = s.customer_id AND f.date BETWEEN s.date - 89 AND s.date
 GROUP BY ALL
 """
+
+SEGMENT_CHANGE_IMPACT_SQL = """
+WITH created AS (
+    SELECT customer_id, created_at, CAST(created_at AS DATE) AS day, min(segment) AS segment
+    FROM dim_customer WHERE customer_id IS NOT NULL GROUP BY ALL
+), states AS (
+    SELECT customer_id, NULL AS day, segment FROM created
+    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY created_at NULLS FIRST) = 1
+    UNION ALL
+    (SELECT customer_id, day, segment FROM created WHERE day IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY customer_id, day ORDER BY created_at DESC) = 1)
+), changes AS (
+    SELECT customer_id, day, lag(segment) OVER (PARTITION BY customer_id ORDER BY day NULLS FIRST) AS old_segment, segment
+    FROM states QUALIFY day IS NOT NULL AND old_segment IS DISTINCT FROM segment
+)
+SELECT c.customer_id, c.day AS changed_on, c.old_segment, c.segment AS new_segment,
+    CAST(sum(f.revenue) FILTER (f.date < c.day) AS DECIMAL(38, 4)) AS net_before,
+    CAST(sum(f.revenue) FILTER (f.date >= c.day) AS DECIMAL(38, 4)) AS net_after
+FROM changes c LEFT JOIN fact_date_customer_campaign f
+    ON f.customer_id = c.customer_id AND f.date BETWEEN c.day - 90 AND c.day + 89
+GROUP BY ALL
+"""

@@ -1,4 +1,5 @@
-"""Revenue by the segment that a customer had on the day of a sale."""
+"""Revenue by the segment that a customer had on the day of a sale, and what
+changes of segment did to it."""
 
 from __future__ import annotations
 
@@ -10,6 +11,8 @@ from periodlens.operators.history import with_gross_net
 from periodlens.operators.selection import join_matches
 from periodlens.operators.weekly import MEASURES
 
+MONEY_SUM = "decimal(38,4)"
+
 
 def segment_periods(dim: DataFrame) -> DataFrame:
     """The segment of every customer from ``valid_from`` to ``valid_to``, both days
@@ -47,3 +50,24 @@ def revenue_by_segment_at_sale(fact: DataFrame, dim: DataFrame) -> DataFrame:
     )
     weekly = with_gross_net(weekly).withColumn("week", week_label("raw_week", "year"))
     return weekly.select("segment", "year", "raw_week", "week", "gross", "net", "row_count")
+
+
+def segment_change_impact(fact: DataFrame, dim: DataFrame, days: int = 90) -> DataFrame:
+    """Every change of a customer's segment, with the customer's net revenue in the
+    ``days`` days before it and in the ``days`` days from it on; NULL where there
+    was none. It tells how much of a segment's growth only moved there.
+
+    Few customers ever change, so the ledger is cut down to theirs first."""
+    customer = Window.partitionBy("customer_id").orderBy("valid_from")
+    periods = segment_periods(dim).withColumn("old_segment", F.lag("segment").over(customer))
+    later = F.row_number().over(customer) > 1
+    changes = periods.withColumn("later", later).where(F.col("later") & ~F.col("segment").eqNullSafe(F.col("old_segment")))
+    changes = changes.select("customer_id", F.col("valid_from").alias("changed_on"), "old_segment", F.col("segment").alias("new_segment"))
+    near = F.col("date").between(F.date_sub("changed_on", days), F.date_add("changed_on", days - 1))
+    rows = join_matches(fact.select("customer_id", "date", "revenue"), changes.select("customer_id", "changed_on")).where(near)
+    before = F.col("date") < F.col("changed_on")
+    nets = rows.groupBy("customer_id", "changed_on").agg(
+        F.sum(F.when(before, F.col("revenue"))).cast(MONEY_SUM).alias("net_before"),
+        F.sum(F.when(~before, F.col("revenue"))).cast(MONEY_SUM).alias("net_after"),
+    )
+    return changes.join(nets, ["customer_id", "changed_on"], "left")

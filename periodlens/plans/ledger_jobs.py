@@ -294,6 +294,11 @@ def revenue_by_segment_at_sale(spark: SparkSession, root: str) -> DataFrame:
     return sale_segments.revenue_by_segment_at_sale(ledger.fact, ledger.dim)
 
 
+def segment_change_impact(spark: SparkSession, root: str) -> DataFrame:
+    ledger = read_ledger(spark, root)
+    return sale_segments.segment_change_impact(ledger.fact, ledger.dim)
+
+
 def customers_any_period_approx(spark: SparkSession, root: str) -> DataFrame:
     """Store the daily sketches of every segment, then answer the ranges of all
     report requests from them."""

@@ -17,6 +17,9 @@ committed nothing. This needs a file system that renames in one step and never o
 an existing file, as local disks and HDFS do. On object stores that copy instead,
 let only one job at a time write to a table.
 
+Every ``PAGE`` commits, the records since the last page are copied into one file, so
+that a table that has changed for months is still opened by reading few files.
+
 Superseded folders stay on disk until the owner prunes them; this code never
 deletes anything.
 """
@@ -34,10 +37,13 @@ from typing import TypeVar
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 T_ = TypeVar("T_")
 
+PAGE = 100
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder the cluster names in ``spark.checkpoint.dir``, shared by the
@@ -64,26 +70,41 @@ def written_once(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def _file_name(seq: int) -> str:
+    return f"{seq:012d}.json"
+
+
 class CommitConflict(Exception):
     """Another writer committed since this one read the state."""
 
 
 class CommitLog:
-    """An append-only list of JSON records, one file per record."""
+    """An append-only list of JSON records, one file per record, and pages that
+    repeat many of them."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.pages = f"{self.folder}.pages"
 
-    def records(self) -> list[dict]:
-        """Committed records in commit order."""
+    def _read(self, folder: str, after: int = 0) -> dict[int, dict]:
+        """The records in the files of ``folder`` with numbers over ``after``."""
         try:
-            rows = self.spark.read.text(f"{self.folder}/*").collect()
+            files = self.spark.read.text(folder)
         except AnalysisException as missing:
             if missing.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return []
-        return sorted((json.loads(r.value) for r in rows), key=lambda r: r["seq"])
+            return {}
+        if after:
+            files = files.where(F.col("_metadata.file_name") > _file_name(after))
+        return {record["seq"]: record for record in (json.loads(row.value) for row in files.collect())}
+
+    def records(self) -> list[dict]:
+        """Committed records in commit order."""
+        # A page begins where one that its writer saw ends, so together they have no gap.
+        found = self._read(self.pages)
+        found |= self._read(self.folder, max(found, default=0))
+        return [found[seq] for seq in sorted(found)]
 
     def last(self) -> dict | None:
         recs = self.records()
@@ -93,13 +114,23 @@ class CommitLog:
         """Commit ``record`` as the successor of ``last``; raise
         :class:`CommitConflict` if ``last`` has one already."""
         rec = {**record, "seq": last["seq"] + 1 if last else 1}
+        if not self._put(self.folder, [rec]):
+            raise CommitConflict(f"{self.folder}/{_file_name(rec['seq'])}")
+        if rec["seq"] % PAGE == 0:
+            paged = max(self._read(self.pages), default=0)
+            self._put(self.pages, [r for r in self.records() if paged < r["seq"] <= rec["seq"]])
+        return rec
+
+    def _put(self, folder: str, records: list[dict]) -> bool:
+        """Write ``records`` to one file, named by the last one's number, in one
+        step; False if that file exists."""
         hadoop = self.spark._jvm.org.apache.hadoop.fs
-        path = hadoop.Path(f"{self.folder}/{rec['seq']:012d}.json")
+        path = hadoop.Path(f"{folder}/{_file_name(records[-1]['seq'])}")
         pending = hadoop.Path(f"{self.folder}.pending/{unique_name()}.json")
         files = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
         files.mkdirs(path.getParent())
         out = files.create(pending, False)
-        out.write(bytearray(json.dumps(rec, default=str).encode()))
+        out.write(bytearray("\n".join(json.dumps(record, default=str) for record in records).encode()))
         out.close()
         try:
             if files.getScheme() == "file":  # Hadoop's rename of local files replaces others
@@ -107,13 +138,13 @@ class CommitLog:
                 files.delete(pending, False)
             elif not files.rename(pending, path):
                 raise FileExistsError(str(path))
-        except (FileExistsError, Py4JJavaError) as error:
+        except (FileExistsError, Py4JJavaError):
             taken = files.exists(path)
             files.delete(pending, False)
             if taken:
-                raise CommitConflict(str(path)) from error
+                return False
             raise
-        return rec
+        return True
 
     def append(self, record: dict) -> dict:
         """Commit ``record``, which depends on no other, with the next number."""

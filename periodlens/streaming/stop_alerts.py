@@ -11,6 +11,9 @@ an alert when the ledger's latest date reaches its ``alert_date``. Days, stops,
 alerts raised and withdrawn, and the files that were read are committed together (see
 :mod:`periodlens.sources.committed`): a batch that is replayed after a restart, or
 read again with a new checkpoint, finds its files done and changes nothing.
+
+Stored days are merged as batches add up: ``MERGED`` folders that hold equally many
+batches become one. So a batch reads few folders, and a day is rewritten seldom.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from periodlens.sources.committed import CommitLog, unique_name, until_committed
 from periodlens.streaming.weekly_totals import INPUT_FILE
 
+MERGED = 8
 MONEY_SUM = "decimal(38,4)"
 STOP_KEY = ["customer_id", "last_paid_date"]
 DAYS = f"customer_id long, date date, paid boolean, net {MONEY_SUM}"
@@ -39,6 +43,11 @@ def customer_days(rows: DataFrame) -> DataFrame:
     return rows.groupBy("customer_id", "date").agg(paid.alias("paid"), F.sum("revenue").cast(MONEY_SUM).alias("net"))
 
 
+def summed_days(days: DataFrame) -> DataFrame:
+    """One row for each customer and day of several batches."""
+    return days.groupBy("customer_id", "date").agg(F.bool_or("paid").alias("paid"), F.sum("net").cast(MONEY_SUM).alias("net"))
+
+
 def customer_stops(days: DataFrame, quiet_days: int) -> DataFrame:
     """Every paying day that no other follows within ``quiet_days`` days.
 
@@ -68,8 +77,8 @@ class StopAlerts:
     def log(self) -> CommitLog:
         return CommitLog(self.spark, f"{self.root}/_commits")
 
-    def _read(self, part: str, schema: str, records: list[dict]) -> DataFrame:
-        paths = [f"{self.root}/{part}/{record['data']}" for record in records]
+    def _read(self, part: str, schema: str, names: list[str]) -> DataFrame:
+        paths = [f"{self.root}/{part}/{name}" for name in names]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     def _write(self, df: DataFrame, part: str, name: str, schema: str) -> DataFrame:
@@ -77,16 +86,25 @@ class StopAlerts:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(schema).parquet(path)
 
+    def _merge_days(self, folders: list[tuple[str, int]]) -> list[tuple[str, int]]:
+        """``folders`` of days, each with its number of batches, after merging."""
+        while len(folders) >= MERGED and folders[-MERGED][1] == folders[-1][1]:
+            names, batches = zip(*folders[-MERGED:], strict=True)
+            merged = unique_name("m")
+            self._write(summed_days(self._read("days", DAYS, names)), "days", merged, DAYS)
+            folders = [*folders[:-MERGED], (merged, sum(batches))]
+        return folders
+
     def alerts(self, records: list[dict] | None = None) -> DataFrame:
         """All alerts that stand."""
         records = self.log.records() if records is None else records
         latest = records[-1]["latest"] if records else None
         due = F.col("alert_date") <= F.lit(latest).cast("date")
-        return self._read("stops", STOPS, records[-1:]).where(due)
+        return self._read("stops", STOPS, [record["data"] for record in records[-1:]]).where(due)
 
     def events(self) -> DataFrame:
         """Every alert 'raised' or 'withdrawn' so far, once each time."""
-        return self._read("events", EVENTS, self.log.records())
+        return self._read("events", EVENTS, [record["data"] for record in self.log.records()])
 
     def add(self, batch: DataFrame) -> None:
         """Take in the rows of all files in ``batch`` that aren't known yet."""
@@ -100,14 +118,15 @@ class StopAlerts:
             rows, name = batch.where(F.col(INPUT_FILE).isin(new)), unique_name("b")
             days = self._write(customer_days(rows), "days", name, DAYS)
             touched = days.select("customer_id").distinct()
-            past = self._read("days", DAYS, records).join(touched, "customer_id", "left_semi").unionByName(days)
-            past = past.groupBy("customer_id", "date").agg(F.bool_or("paid").alias("paid"), F.sum("net").cast(MONEY_SUM).alias("net"))
-            others = self._read("stops", STOPS, records[-1:]).join(touched, "customer_id", "left_anti")
-            self._write(others.unionByName(customer_stops(past, self.quiet_days)), "stops", name, STOPS)
+            folders = [(folder, batches) for record in records[-1:] for folder, batches in record["days"]]
+            past = self._read("days", DAYS, [folder for folder, _ in folders]).join(touched, "customer_id", "left_semi")
+            stops = customer_stops(summed_days(past.unionByName(days)), self.quiet_days)
+            others = self._read("stops", STOPS, [record["data"] for record in records[-1:]]).join(touched, "customer_id", "left_anti")
+            self._write(others.unionByName(stops), "stops", name, STOPS)
 
             latest = [record["latest"] for record in records[-1:]] + [rows.agg(F.max("date")).head()[0]]
             latest = max((str(day) for day in latest if day), default=None)
-            record = {"data": name, "files": new, "latest": latest}
+            record = {"data": name, "files": new, "latest": latest, "days": self._merge_days([*folders, (name, 1)])}
             before, after = self.alerts(records), self.alerts([record])
             raised = after.join(before, STOP_KEY, "left_anti").withColumn("event", F.lit("raised"))
             withdrawn = before.join(after, STOP_KEY, "left_anti").withColumn("event", F.lit("withdrawn"))

@@ -50,6 +50,24 @@ def test_racing_writers_lose_nothing(spark, scratch):
     assert [r["seq"] for r in records] == list(range(1, 13))
 
 
+def test_pages_repeat_all_records(spark, scratch, monkeypatch):
+    """With a page every three commits, racing writers still lose nothing, and a
+    page that was never written is made up for by the next one."""
+    monkeypatch.setattr(committed, "PAGE", 3)
+    log = CommitLog(spark, f"{scratch}/log")
+    with ThreadPoolExecutor(4) as writers:
+        list(writers.map(lambda n: log.append({"n": n}), range(7)))
+    assert sorted(log._read(log.pages)) == [1, 2, 3, 4, 5, 6]
+    monkeypatch.setattr(committed, "PAGE", 100)
+    for n in range(7, 11):
+        log.append({"n": n})
+    monkeypatch.setattr(committed, "PAGE", 3)
+    log.append({"n": 11})
+    assert sorted(log._read(log.pages)) == list(range(1, 13))
+    assert sorted(log._read(log.folder, after=10)) == [11, 12]
+    assert sorted(r["n"] for r in log.records()) == list(range(12))
+
+
 @pytest.mark.parametrize("zone", ["America/New_York", "Asia/Tokyo", "UTC"])
 def test_time_limits_do_not_depend_on_the_zone(spark, scratch, zone):
     """Rows of the small ledger are loaded at midnight, 1 January 2019."""

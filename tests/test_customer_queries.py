@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from periodlens.operators import customer_sql as SQL
 from periodlens.operators import payer_sketches as PS
 from periodlens.operators.outliers import amount_outliers, usual_sizes
-from periodlens.operators.sale_segments import revenue_by_segment_at_sale
+from periodlens.operators.sale_segments import revenue_by_segment_at_sale, segment_change_impact
 from periodlens.plans import ledger_jobs as J
 from periodlens.sources.schemas import DIM_SCHEMA
 
@@ -25,10 +25,11 @@ from periodlens.sources.schemas import DIM_SCHEMA
         (J.ledger_amount_outliers, SQL.AMOUNT_OUTLIERS_SQL),
         (J.customer_cohort_retention, SQL.COHORT_RETENTION_SQL),
         (J.revenue_by_segment_at_sale, SQL.REVENUE_BY_SEGMENT_AT_SALE_SQL),
+        (J.segment_change_impact, SQL.SEGMENT_CHANGE_IMPACT_SQL),
         (J.yoy_drivers_all_levels, SQL.YOY_DRIVERS_SQL),
         (J.customer_revenue_concentration, SQL.REVENUE_CONCENTRATION_SQL),
     ],
-    ids=["outliers", "cohorts", "segment_at_sale", "drivers", "concentration"],
+    ids=["outliers", "cohorts", "segment_at_sale", "segment_changes", "drivers", "concentration"],
 )
 def test_matches_reference_sql(spark, data_dir, folder, job, sql):
     root = os.path.join(data_dir, folder)
@@ -49,6 +50,7 @@ def test_segment_of_the_day(spark):
     dim = [
         (1, "late", at(2018, 3, 5, 9)), (1, "later that day", at(2018, 3, 5, 10)), (1, "b tie", at(2018, 6, 1)),
         (1, "a tie", at(2018, 6, 1)), (1, None, at(2018, 6, 1)), (2, "first", None), (2, "second", at(2018, 3, 5)), (3, None, None),
+        (5, "same", at(2018, 1, 1)), (5, "same", at(2018, 2, 1)), (5, None, at(2018, 3, 1)),
     ]
     dim = spark.createDataFrame([(c, None, s, None, t) for c, s, t in dim * 2], DIM_SCHEMA)
     days = ["2018-01-01", "2018-03-04", "2018-03-05", "2018-05-31", "2018-06-01", "2018-12-01"]
@@ -56,6 +58,14 @@ def test_segment_of_the_day(spark):
     found = revenue_by_segment_at_sale(fact, dim).groupBy("segment").agg(F.sum("row_count"))
     assert dict(map(tuple, found.collect())) == {"late": 2, "later that day": 2, "a tie": 2, "first": 2, "second": 4, None: 6}
 
+    changes = {(r.customer_id, str(r.changed_on)): tuple(r)[2:] for r in segment_change_impact(fact, dim).collect()}
+    assert changes == {
+        (1, "2018-03-05"): ("late", "later that day", 2, 3),
+        (1, "2018-06-01"): ("later that day", "a tie", 3, 1),
+        (2, "2018-03-05"): ("first", "second", 2, 3),
+        (5, "2018-03-01"): ("same", None, None, None),
+    }
+
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_estimated_customers_are_within_five_percent(spark, data_dir, folder):

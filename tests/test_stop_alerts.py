@@ -9,6 +9,7 @@ from oracle import assert_same
 
 from periodlens.operators.customer_sql import STOP_ALERTS_SQL
 from periodlens.sources import read_ledger
+from periodlens.streaming import stop_alerts
 from periodlens.streaming.stop_alerts import StopAlerts, start_stop_alerts
 from periodlens.streaming.weekly_totals import read_fact_stream
 
@@ -45,7 +46,9 @@ def test_late_rows_withdraw_alerts_and_restarts_repeat_none(spark, scratch):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_arrival_order_does_not_change_the_alerts(spark, data_dir, scratch, folder):
+def test_arrival_order_does_not_change_the_alerts(spark, data_dir, scratch, folder, monkeypatch):
+    """Stored days are merged two by two here: four batches end in one folder."""
+    monkeypatch.setattr(stop_alerts, "MERGED", 2)
     root = os.path.join(data_dir, folder)
     weights = [random.Random(4).random() for _ in range(4)]
     for part in read_ledger(spark, root).fact.randomSplit(weights, seed=7):
@@ -53,4 +56,5 @@ def test_arrival_order_does_not_change_the_alerts(spark, data_dir, scratch, fold
     store = StopAlerts(spark, f"{scratch}/store")
     feed(spark, store, f"{scratch}/in", f"{scratch}/checkpoint")
     assert_same(store.alerts(), STOP_ALERTS_SQL, root)
+    assert [batches for _, batches in store.log.last()["days"]] == [4]
     assert store.events().where("event = 'raised'").count() - store.events().where("event = 'withdrawn'").count() == store.alerts().count()
