@@ -109,8 +109,10 @@ def named_requests(requests: DataFrame, key: str, report_name: Column) -> DataFr
 def write_reports(reports: DataFrame, requests: DataFrame, key: str, rows: Sequence[Row], out_root: str) -> dict:
     """Write the reports of ``rows`` of ``requests`` to a new version folder, each as
     a folder of its own; return the record that publishes them."""
-    # One task per report folder, so each report is a single file.
-    named = reports.join(requests.select(key, REQUEST, "report"), key).repartition("report")
+    # One task per report folder, so each report is a single file. The number of tasks
+    # is given, as adaptive execution would have one task write all of these small files.
+    tasks = min(len(rows), reports.sparkSession.sparkContext.defaultParallelism)
+    named = reports.join(requests.select(key, REQUEST, "report"), key).repartition(tasks, "report")
     version = unique_name("c")
     named.write.mode("errorifexists").partitionBy("report").parquet(f"{out_root}/{version}")
     return {"data": version, "key": key, "requests": [r[REQUEST] for r in rows], "reports": [r["report"] for r in rows]}
