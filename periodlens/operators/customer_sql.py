@@ -119,6 +119,8 @@ FROM s JOIN f ON f.customer_id = s.customer_id AND f.date BETWEEN s.date - 89 AN
 GROUP BY ALL
 """
 
+CAMPAIGN_STOP_ALERTS_SQL = STOP_ALERTS_SQL.replace("customer_id", "campaign_id")
+
 SEGMENT_CHANGE_IMPACT_SQL = """
 WITH created AS (
     SELECT customer_id, created_at, CAST(created_at AS DATE) AS day, min(segment) AS segment

@@ -1,6 +1,7 @@
-"""Alerts, while ledger rows arrive, when a paying customer's revenue stops.
+"""Alerts, while ledger rows arrive, when the revenue of a customer or a campaign stops.
 
-A customer who paid on one day and then on none for ``quiet_days`` days is reported
+What is said here of customers holds for campaigns too, if alerts are kept by
+``campaign_id``. A customer who paid on one day and then on none for ``quiet_days`` days is reported
 once the ledger reaches the last of those days. Rows count however late they arrive:
 one that fills such a gap withdraws the alert.
 
@@ -30,30 +31,28 @@ from periodlens.streaming.weekly_totals import INPUT_FILE
 
 MERGED = 8
 MONEY_SUM = "decimal(38,4)"
-STOP_KEY = ["customer_id", "last_paid_date"]
-DAYS = f"customer_id long, date date, paid boolean, net {MONEY_SUM}"
-STOPS = f"customer_id long, last_paid_date date, alert_date date, resumed_date date, net_before {MONEY_SUM}"
-EVENTS = f"{STOPS}, event string"
+STOPS = f"last_paid_date date, alert_date date, resumed_date date, net_before {MONEY_SUM}"
+SCHEMAS = {"days": f"date date, paid boolean, net {MONEY_SUM}", "stops": STOPS, "events": f"{STOPS}, event string"}
 
 
-def customer_days(rows: DataFrame) -> DataFrame:
+def daily_payments(rows: DataFrame, key: str = "customer_id") -> DataFrame:
     """Whether each customer paid on each day with rows, and the day's net revenue."""
-    rows = rows.where(F.col("customer_id").isNotNull() & F.col("date").isNotNull())
+    rows = rows.where(F.col(key).isNotNull() & F.col("date").isNotNull())
     paid = F.coalesce(F.bool_or(F.col("revenue") > 0), F.lit(False))
-    return rows.groupBy("customer_id", "date").agg(paid.alias("paid"), F.sum("revenue").cast(MONEY_SUM).alias("net"))
+    return rows.groupBy(key, "date").agg(paid.alias("paid"), F.sum("revenue").cast(MONEY_SUM).alias("net"))
 
 
-def summed_days(days: DataFrame) -> DataFrame:
+def summed_days(days: DataFrame, key: str = "customer_id") -> DataFrame:
     """One row for each customer and day of several batches."""
-    return days.groupBy("customer_id", "date").agg(F.bool_or("paid").alias("paid"), F.sum("net").cast(MONEY_SUM).alias("net"))
+    return days.groupBy(key, "date").agg(F.bool_or("paid").alias("paid"), F.sum("net").cast(MONEY_SUM).alias("net"))
 
 
-def customer_stops(days: DataFrame, quiet_days: int) -> DataFrame:
+def revenue_stops(days: DataFrame, quiet_days: int, key: str = "customer_id") -> DataFrame:
     """Every paying day that no other follows within ``quiet_days`` days.
 
     ``alert_date`` is the last of these days, ``resumed_date`` the next paying day,
     and ``net_before`` the net revenue of the ``quiet_days`` days up to the stop."""
-    customer = Window.partitionBy("customer_id")
+    customer = Window.partitionBy(key)
     day = F.datediff("date", F.lit(dt.date(1970, 1, 1)))
     recent = customer.orderBy(day).rangeBetween(1 - quiet_days, 0)
     paying = days.withColumn("net_before", F.sum("net").over(recent).cast(MONEY_SUM)).where("paid")
@@ -61,37 +60,38 @@ def customer_stops(days: DataFrame, quiet_days: int) -> DataFrame:
     alert_date = F.date_add("date", quiet_days)
     stopped = paying.where(F.col("resumed_date").isNull() | (F.col("resumed_date") > alert_date))
     return stopped.select(
-        "customer_id", F.col("date").alias("last_paid_date"), alert_date.alias("alert_date"), "resumed_date", "net_before"
+        key, F.col("date").alias("last_paid_date"), alert_date.alias("alert_date"), "resumed_date", "net_before"
     )
 
 
 @dataclass
 class StopAlerts:
-    """Stored days, stops and events under ``root``."""
+    """Stored days, stops and events of every ``key`` under ``root``."""
 
     spark: SparkSession
     root: str
     quiet_days: int = 90
+    key: str = "customer_id"
 
     @property
     def log(self) -> CommitLog:
         return CommitLog(self.spark, f"{self.root}/_commits")
 
-    def _read(self, part: str, schema: str, names: list[str]) -> DataFrame:
+    def _read(self, part: str, names: list[str]) -> DataFrame:
+        schema = f"{self.key} long, {SCHEMAS[part]}"
         paths = [f"{self.root}/{part}/{name}" for name in names]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
-    def _write(self, df: DataFrame, part: str, name: str, schema: str) -> DataFrame:
-        path = f"{self.root}/{part}/{name}"
-        df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.schema(schema).parquet(path)
+    def _write(self, df: DataFrame, part: str, name: str) -> DataFrame:
+        df.write.mode("errorifexists").parquet(f"{self.root}/{part}/{name}")
+        return self._read(part, [name])
 
     def _merge_days(self, folders: list[tuple[str, int]]) -> list[tuple[str, int]]:
         """``folders`` of days, each with its number of batches, after merging."""
         while len(folders) >= MERGED and folders[-MERGED][1] == folders[-1][1]:
             names, batches = zip(*folders[-MERGED:], strict=True)
             merged = unique_name("m")
-            self._write(summed_days(self._read("days", DAYS, names)), "days", merged, DAYS)
+            self._write(summed_days(self._read("days", names), self.key), "days", merged)
             folders = [*folders[:-MERGED], (merged, sum(batches))]
         return folders
 
@@ -100,11 +100,11 @@ class StopAlerts:
         records = self.log.records() if records is None else records
         latest = records[-1]["latest"] if records else None
         due = F.col("alert_date") <= F.lit(latest).cast("date")
-        return self._read("stops", STOPS, [record["data"] for record in records[-1:]]).where(due)
+        return self._read("stops", [record["data"] for record in records[-1:]]).where(due)
 
     def events(self) -> DataFrame:
         """Every alert 'raised' or 'withdrawn' so far, once each time."""
-        return self._read("events", EVENTS, [record["data"] for record in self.log.records()])
+        return self._read("events", [record["data"] for record in self.log.records()])
 
     def add(self, batch: DataFrame) -> None:
         """Take in the rows of all files in ``batch`` that aren't known yet."""
@@ -116,21 +116,22 @@ class StopAlerts:
             if not new:
                 return
             rows, name = batch.where(F.col(INPUT_FILE).isin(new)), unique_name("b")
-            days = self._write(customer_days(rows), "days", name, DAYS)
-            touched = days.select("customer_id").distinct()
+            days = self._write(daily_payments(rows, self.key), "days", name)
+            touched = days.select(self.key).distinct()
             folders = [(folder, batches) for record in records[-1:] for folder, batches in record["days"]]
-            past = self._read("days", DAYS, [folder for folder, _ in folders]).join(touched, "customer_id", "left_semi")
-            stops = customer_stops(summed_days(past.unionByName(days)), self.quiet_days)
-            others = self._read("stops", STOPS, [record["data"] for record in records[-1:]]).join(touched, "customer_id", "left_anti")
-            self._write(others.unionByName(stops), "stops", name, STOPS)
+            past = self._read("days", [folder for folder, _ in folders]).join(touched, self.key, "left_semi")
+            stops = revenue_stops(summed_days(past.unionByName(days), self.key), self.quiet_days, self.key)
+            others = self._read("stops", [record["data"] for record in records[-1:]]).join(touched, self.key, "left_anti")
+            self._write(others.unionByName(stops), "stops", name)
 
             latest = [record["latest"] for record in records[-1:]] + [rows.agg(F.max("date")).head()[0]]
             latest = max((str(day) for day in latest if day), default=None)
             record = {"data": name, "files": new, "latest": latest, "days": self._merge_days([*folders, (name, 1)])}
+            stop = [self.key, "last_paid_date"]
             before, after = self.alerts(records), self.alerts([record])
-            raised = after.join(before, STOP_KEY, "left_anti").withColumn("event", F.lit("raised"))
-            withdrawn = before.join(after, STOP_KEY, "left_anti").withColumn("event", F.lit("withdrawn"))
-            self._write(raised.unionByName(withdrawn), "events", name, EVENTS)
+            raised = after.join(before, stop, "left_anti").withColumn("event", F.lit("raised"))
+            withdrawn = before.join(after, stop, "left_anti").withColumn("event", F.lit("withdrawn"))
+            self._write(raised.unionByName(withdrawn), "events", name)
             self.log.append_after(records[-1] if records else None, record)
 
         until_committed(step)

@@ -7,7 +7,7 @@ import pytest
 from ledgers import make_ledger
 from oracle import assert_same
 
-from periodlens.operators.customer_sql import STOP_ALERTS_SQL
+from periodlens.operators.customer_sql import CAMPAIGN_STOP_ALERTS_SQL, STOP_ALERTS_SQL
 from periodlens.sources import read_ledger
 from periodlens.streaming import stop_alerts
 from periodlens.streaming.stop_alerts import StopAlerts, start_stop_alerts
@@ -46,15 +46,16 @@ def test_late_rows_withdraw_alerts_and_restarts_repeat_none(spark, scratch):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_arrival_order_does_not_change_the_alerts(spark, data_dir, scratch, folder, monkeypatch):
+@pytest.mark.parametrize("key,sql", [("customer_id", STOP_ALERTS_SQL), ("campaign_id", CAMPAIGN_STOP_ALERTS_SQL)])
+def test_arrival_order_does_not_change_the_alerts(spark, data_dir, scratch, folder, key, sql, monkeypatch):
     """Stored days are merged two by two here: four batches end in one folder."""
     monkeypatch.setattr(stop_alerts, "MERGED", 2)
     root = os.path.join(data_dir, folder)
     weights = [random.Random(4).random() for _ in range(4)]
     for part in read_ledger(spark, root).fact.randomSplit(weights, seed=7):
         part.coalesce(1).write.mode("append").parquet(f"{scratch}/in")
-    store = StopAlerts(spark, f"{scratch}/store")
+    store = StopAlerts(spark, f"{scratch}/store", key=key)
     feed(spark, store, f"{scratch}/in", f"{scratch}/checkpoint")
-    assert_same(store.alerts(), STOP_ALERTS_SQL, root)
+    assert_same(store.alerts(), sql, root)
     assert [batches for _, batches in store.log.last()["days"]] == [4]
     assert store.events().where("event = 'raised'").count() - store.events().where("event = 'withdrawn'").count() == store.alerts().count()
