@@ -1,13 +1,13 @@
 """Daily and weekly totals for report requests.
 
 The fact is the only large input, and one customer may hold a large share of
-its rows, so fact rows are never shuffled into a join on the customer key.
+its rows, so fact rows are shuffled into a join on the customer key only where
+the matching dimension rows are too many to broadcast.
 When the matching dimension rows are few enough (counted first), they are
-broadcast and the join runs inside the scan's tasks; otherwise the fact is
-summed per ``(customer_id, date)`` first, with map-side partial aggregation,
-so a hot customer reaches the join as at most one row per day. Either way the
-result is per-``(segment, date)`` totals, whose size depends on the number of
-segments and days only.
+broadcast and the join runs inside the scan's tasks; otherwise the needed
+columns of the fact are shuffled once, and adaptive execution splits the
+partition of a hot customer. Either way the result is per-``(segment, date)``
+totals, whose size depends on the number of segments and days only.
 
 Report requests (one segment, run date and options each; one row for a single
 report, thousands for a schedule) expand into their two periods and the days
@@ -67,7 +67,7 @@ def with_period_dates(requests: DataFrame) -> DataFrame:
 
 
 # Matching dimension rows ((customer_id, segment) pairs) up to this count are
-# broadcast; above it the fact is pre-aggregated and shuffle-joined. Set
+# broadcast; above it the fact is shuffle-joined. Set
 # ``periodlens.broadcastMatchRows`` in the session to change it.
 BROADCAST_MATCH_ROWS = 2_000_000
 
@@ -83,19 +83,19 @@ def matched_totals(rows: DataFrame, matches: DataFrame, by: Sequence[str]) -> Da
 
     The matches are counted first. Within the broadcast limit they are
     broadcast and joined to the fact rows in the scan's own tasks, so the fact
-    is never shuffled and a hot customer costs nothing extra. Beyond it, the
-    fact is first summed per customer and ``by`` (map-side partial aggregation
-    bounds the shuffle) and then joined.
+    is never shuffled and a hot customer costs nothing extra. Beyond it, each
+    fact row is shuffled once, with nothing but the columns summed here, and
+    adaptive execution splits the partition of a hot customer. Summing per
+    customer first would move nearly as many rows, only wider and twice: most
+    customers have few rows a day.
     """
     keys = [*(c for c in matches.columns if c != "customer_id"), *by]
     rows = rows.where(F.col("customer_id").isNotNull())
     sums = [F.sum(m).alias(m) for m in MEASURES]
     if matches.count() <= broadcast_limit(rows.sparkSession):
-        joined = rows.join(F.broadcast(matches), "customer_id", "inner")
-        return joined.groupBy(*keys).agg(*sums, F.count(F.lit(1)).alias("row_count"))
-    per_customer = rows.groupBy("customer_id", *by).agg(*sums, F.count(F.lit(1)).alias("row_count"))
-    joined = per_customer.join(matches, "customer_id", "inner")
-    return joined.groupBy(*keys).agg(*sums, F.sum("row_count").alias("row_count"))
+        matches = F.broadcast(matches)
+    joined = rows.join(matches, "customer_id", "inner")
+    return joined.groupBy(*keys).agg(*sums, F.count(F.lit(1)).alias("row_count"))
 
 
 def segment_daily_totals(
