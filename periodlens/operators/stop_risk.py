@@ -16,6 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from periodlens.sources.committed import written_once
+
 HORIZON = 90
 PAST_DATES = 4
 SPANS = (7, 30, 90, 365)
@@ -23,9 +25,10 @@ MEASURES = ("since_last", "since_first", "pace", "net", *(f"days_{span}" for spa
 
 
 def paying_days(fact: DataFrame, cutoff: dt.date) -> DataFrame:
-    """The days up to ``cutoff`` on which each customer paid, and how much."""
+    """The days up to ``cutoff`` on which each customer paid, and how much, the days
+    of a customer together."""
     paid = fact.where((F.col("revenue") > 0) & (F.col("date") <= F.lit(cutoff)) & F.col("customer_id").isNotNull())
-    return paid.groupBy("customer_id", "date").agg(F.sum("revenue").cast("double").alias("net"))
+    return paid.groupBy("customer_id", "date").agg(F.sum("revenue").cast("double").alias("net")).repartition("customer_id")
 
 
 def measures_at(days: DataFrame, dates: list[dt.date]) -> DataFrame:
@@ -54,10 +57,11 @@ def customer_stop_risk(fact: DataFrame, cutoff: dt.date) -> DataFrame:
     """``risk``, from 0 to 1, that a customer who paid in the ``HORIZON`` days up to
     ``cutoff`` doesn't pay in the next ``HORIZON``. Without any past to learn from,
     it is 0.5 for all."""
-    days = paying_days(fact, cutoff)
+    dates = [cutoff - dt.timedelta(days=HORIZON * i) for i in range(PAST_DATES + 1)]
+    # Learning reads the measures many times, the ledger is read once.
+    measured = written_once(measures_at(paying_days(fact, cutoff), dates), "stop_risk")
     vectors = VectorAssembler(inputCols=list(MEASURES), outputCol="features")
-    now = vectors.transform(measures_at(days, [cutoff]))
-    known = vectors.transform(measures_at(days, [cutoff - dt.timedelta(days=HORIZON * i) for i in range(1, PAST_DATES + 1)]))
+    now, known = (vectors.transform(measured.where(at)) for at in (F.col("at") == F.lit(cutoff), F.col("at") < F.lit(cutoff)))
     if known.isEmpty():
         return now.select("customer_id", F.lit(0.5).alias("risk"))
     model = LogisticRegression(labelCol="stopped", regParam=1e-3).fit(known)

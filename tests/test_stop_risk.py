@@ -44,3 +44,11 @@ def test_little_or_no_past(spark):
     assert risks(spark, [(CUTOFF, 1, 5), (CUTOFF, 2, 0), (CUTOFF, None, 5)]) == {1: 0.5}
     weekly = [(CUTOFF - dt.timedelta(days=7 * i), c, 5) for i in range(60) for c in (1, 2)]
     assert all(risk < 0.1 for risk in risks(spark, weekly).values())
+
+
+def test_the_ledger_is_not_read_again_for_the_risks(spark, scratch):
+    rows = [(str(CUTOFF - dt.timedelta(days=7 * i)), c, 5, 0, 0) for i in range(60) for c in (1, 2)]
+    make_ledger(spark, rows, []).fact.write.parquet(f"{scratch}/fact")
+    risks = customer_stop_risk(spark.read.parquet(f"{scratch}/fact"), CUTOFF)
+    assert risks.count() == 2
+    assert not [file for file in risks.inputFiles() if scratch in file]
