@@ -16,14 +16,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from periodlens.plans.incremental import LandingStore
 from periodlens.sources.schemas import LANDING_SCHEMA
+from periodlens.streaming.weekly_totals import read_files
 
 
-def read_landing_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    return (
-        spark.readStream.schema(LANDING_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def read_landing_stream(spark: SparkSession, folder: str, files_per_batch: int | None = 1) -> DataFrame:
+    return read_files(spark, folder, LANDING_SCHEMA, files_per_batch)
 
 
 def start_landing_ingest(

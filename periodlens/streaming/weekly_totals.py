@@ -19,6 +19,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from periodlens.operators.history import segment_weekly_history
@@ -29,19 +30,26 @@ from periodlens.sources.schemas import FACT_SCHEMA
 INPUT_FILE = "input_file"
 
 
-def read_fact_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Fact files appearing in ``folder`` (or matching a glob), oldest first."""
-    return (
-        spark.readStream.schema(FACT_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-        .select("*", F.col("_metadata.file_path").alias(INPUT_FILE))
-    )
+def read_files(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int | None) -> DataFrame:
+    """Files appearing in ``folder`` (or matching a glob), oldest first.
+
+    A micro-batch holds ``files_per_batch`` files; None takes in all that have arrived.
+    Each micro-batch reads the dimension and the stored state again, so a backlog of
+    many files belongs in one."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
+
+
+def read_fact_stream(spark: SparkSession, folder: str, files_per_batch: int | None = 1) -> DataFrame:
+    """Fact files as :func:`read_files` reads them, each row with its file."""
+    return read_files(spark, folder, FACT_SCHEMA, files_per_batch).select("*", F.col("_metadata.file_path").alias(INPUT_FILE))
 
 
 def add_files(table: SnapshotTable, batch: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
     """Commit ``merge(stored, rows)``, with the rows of ``batch`` whose files
-    ``table`` hasn't got yet. A micro-batch holds whole files, few at a time."""
+    ``table`` hasn't got yet. A micro-batch holds whole files."""
     files = {row[0] for row in batch.select(INPUT_FILE).distinct().collect()}
 
     def step() -> None:

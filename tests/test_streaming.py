@@ -10,6 +10,7 @@ from periodlens.operators.history import segment_weekly_history
 from periodlens.operators.report import ReportSpec, comparison_report
 from periodlens.plans.incremental import LandingStore
 from periodlens.sources import read_landing, read_ledger
+from periodlens.sources.committed import CommitLog
 from periodlens.streaming.landing_ingest import read_landing_stream, start_landing_ingest
 from periodlens.streaming.report_refresh import published_report, start_report_refresh
 from periodlens.streaming.weekly_totals import read_fact_stream, start_weekly_totals, stored_weekly_totals
@@ -95,3 +96,13 @@ def test_two_landing_feeds_and_a_new_checkpoint_lose_no_line(spark, data_dir, sc
         stream = read_landing_stream(spark, f"{scratch}/{feed}")
         start_landing_ingest(stream, f"{scratch}/store", f"{scratch}/{checkpoint}").awaitTermination()
     assert multiset(LandingStore(spark, f"{scratch}/store").ledger()) == multiset(LD.parse_validate(landing))
+
+
+def test_a_backlog_of_files_refreshes_the_report_once(spark, small_ledger, scratch):
+    small_ledger.fact.repartition(5).write.parquet(f"{scratch}/in")
+    spec = ReportSpec(run_date="2018-01-22")
+    stream = read_fact_stream(spark, f"{scratch}/in", files_per_batch=None)
+    start_report_refresh(stream, small_ledger.dim, spec, f"{scratch}/state", f"{scratch}/out").awaitTermination()
+    expected = comparison_report(small_ledger, spec)
+    assert published_report(spark, spec, f"{scratch}/out", expected.schema).collect() == expected.collect()
+    assert len(CommitLog(spark, f"{scratch}/state/daily/_commits").records()) == 1
