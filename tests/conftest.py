@@ -40,3 +40,15 @@ def scratch():
 @pytest.fixture()
 def small_ledger(spark):
     return make_ledger(spark, SMALL_FACT, SMALL_DIM)
+
+
+@pytest.fixture()
+def no_broadcasts(spark):
+    """Joins as for a dimension too large to broadcast, and plans that show them."""
+    settings = {"periodlens.broadcastMatchRows": "0", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.unset(name) if value is None else spark.conf.set(name, value)

@@ -50,3 +50,8 @@ def make_ledger(spark, fact_rows, dim_rows):
     )
     dim = spark.createDataFrame([(c, None, s, None, None) for c, s in dim_rows], DIM_SCHEMA)
     return Ledger.from_frames(fact, dim)
+
+
+def shuffles_by_customer(df):
+    """How many inputs the plan of ``df`` deals out by customer."""
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(customer_id")

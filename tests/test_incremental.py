@@ -5,6 +5,7 @@ import datetime as dt
 import os
 
 import pytest
+from ledgers import shuffles_by_customer
 from pyspark.sql import functions as F
 
 from periodlens.operators import landing as LD
@@ -90,3 +91,10 @@ def test_weekly_upsert_runs_reruns_and_stops(spark, ledger, scratch, monkeypatch
     INC.upsert_weekly(ledger.fact, ledger.dim, scratch, dt.datetime(2030, 1, 1))
     assert table.latest()["high_water_mark"] == "2030-01-01T00:00:00"
     assert multiset(table.read()) == multiset(segment_weekly_history(ledger.fact, ledger.dim))
+
+
+def test_new_rows_are_shuffled_once_into_a_large_dimension(small_ledger, no_broadcasts):
+    weeks = segment_weekly_history(small_ledger.fact, small_ledger.dim)
+    merged = INC.merge_weekly(weeks, segment_weekly_history(small_ledger.fact.where("loaded_at > '2018-01-01'"), small_ledger.dim))
+    assert shuffles_by_customer(weeks) == 2 and shuffles_by_customer(merged) == 4
+    assert merged.agg({"row_count": "sum"}).head()[0] == 24

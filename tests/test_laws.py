@@ -5,6 +5,7 @@ import os
 from decimal import Decimal
 
 import pytest
+from ledgers import shuffles_by_customer
 from pyspark.sql import functions as F
 
 from periodlens.operators import report as R
@@ -80,19 +81,10 @@ def test_shuffle_join_path_matches_reference_sql(spark, data_dir):
         spark.conf.unset("periodlens.broadcastMatchRows")
 
 
-def test_shuffle_join_moves_each_ledger_row_once(spark, small_ledger):
+def test_shuffle_join_moves_each_ledger_row_once(small_ledger, no_broadcasts):
     from periodlens.operators.history import segment_weekly_history
 
-    settings = {"periodlens.broadcastMatchRows": "0", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
-    before = {name: spark.conf.get(name, None) for name in settings}
-    expected = sorted(map(tuple, segment_weekly_history(small_ledger.fact, small_ledger.dim).collect()))
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        weekly = segment_weekly_history(small_ledger.fact, small_ledger.dim)
-        plan = weekly._jdf.queryExecution().executedPlan().toString()
-        assert plan.count("Exchange hashpartitioning(customer_id") == 2  # the ledger and the dimension
-        assert sorted(map(tuple, weekly.collect())) == expected
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    weekly = segment_weekly_history(small_ledger.fact, small_ledger.dim)
+    assert shuffles_by_customer(weekly) == 2  # the ledger and the dimension
+    rows = {(row.segment, row.week): row.row_count for row in weekly.collect()}
+    assert (rows["Segment A", "00_2018"], rows["Segment B", "01_2018"], sum(rows.values())) == (2, 1, 12)
