@@ -4,8 +4,12 @@ import datetime as dt
 import os
 
 import pytest
+from ledgers import shuffles_by_customer
+from pyspark.sql import functions as F
 
 from periodlens.operators.report import ReportSpec, comparison_report
+from periodlens.operators.selection import requested_segment_matches
+from periodlens.operators.weekly import segment_daily_totals, single_request
 from periodlens.plans import batch as B
 from periodlens.plans.report_job import run_report_job
 from periodlens.sources import MissingColumnsError, Ledger, read_ledger, read_runs
@@ -149,3 +153,12 @@ def test_batch_and_history_match_reference_sql(spark, data_dir, scratch, folder)
     assert_same(B.build_requested_reports(led, runs, f"{scratch}/b"), REPORT_REQUESTS_BATCH_SQL, root)
     history = B.build_report_history(led, ReportSpec(), dt.date(2018, 1, 1), dt.date(2018, 12, 31), f"{scratch}/h")
     assert_same(history, DAILY_REPORT_HISTORY_SQL, root)
+
+
+def test_requested_reports_shuffle_the_ledger_once(spark, small_ledger, no_broadcasts):
+    asked = [single_request(spark, segment, "2018-01-22").withColumn("run_id", F.lit(i)) for i, segment in enumerate(("Segment A", "Segment B"))]
+    requests = asked[0].unionByName(asked[1])
+    matches = requested_segment_matches(small_ledger.dim, requests)
+    daily = segment_daily_totals(small_ledger.fact, matches)
+    assert shuffles_by_customer(daily) == 2  # the ledger and the dimension
+    assert daily.agg({"row_count": "sum"}).head()[0] == 12
