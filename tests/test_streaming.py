@@ -106,3 +106,13 @@ def test_a_backlog_of_files_refreshes_the_report_once(spark, small_ledger, scrat
     expected = comparison_report(small_ledger, spec)
     assert published_report(spark, spec, f"{scratch}/out", expected.schema).collect() == expected.collect()
     assert len(CommitLog(spark, f"{scratch}/state/daily/_commits").records()) == 1
+
+
+def test_a_backlog_of_extracts_is_one_load(spark, data_dir, scratch):
+    landing = read_landing(spark, os.path.join(data_dir, "sf0.001", "fact_landing.parquet"))
+    landing.repartition(5).write.parquet(f"{scratch}/in")
+    stream = read_landing_stream(spark, f"{scratch}/in", files_per_batch=None)
+    start_landing_ingest(stream, f"{scratch}/store", f"{scratch}/checkpoint").awaitTermination()
+    store = LandingStore(spark, f"{scratch}/store")
+    assert len(store.log.records()) == 1
+    assert multiset(store.ledger()) == multiset(LD.parse_validate(landing))
