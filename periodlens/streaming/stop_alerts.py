@@ -64,6 +64,25 @@ def revenue_stops(days: DataFrame, quiet_days: int, key: str = "customer_id") ->
     )
 
 
+def stops_of(days: DataFrame, customers: DataFrame, quiet_days: int, key: str = "customer_id") -> DataFrame:
+    """The stops of ``customers``, from the ``days`` of several batches.
+
+    If they are many, the join brings the days of each customer together, which then
+    serves the daily sums and the windows too: a day is shuffled once."""
+    return revenue_stops(summed_days(days.join(customers, key, "left_semi"), key), quiet_days, key)
+
+
+def changed_alerts(before: DataFrame, after: DataFrame, key: str = "customer_id") -> DataFrame:
+    """The alerts that only ``after`` has, as 'raised', and those that only ``before``
+    has, as 'withdrawn'."""
+    stop = [key, "last_paid_date"]
+    rest = F.struct("alert_date", "resumed_date", "net_before")
+    both = before.select(*stop, rest.alias("before")).join(after.select(*stop, rest.alias("after")), stop, "full_outer")
+    changed = both.where(F.col("before").isNull() | F.col("after").isNull())
+    event = F.when(F.col("before").isNull(), "raised").otherwise("withdrawn")
+    return changed.select(*stop, F.coalesce("after", "before").alias("alert"), event.alias("event")).select(*stop, "alert.*", "event")
+
+
 @dataclass
 class StopAlerts:
     """Stored days, stops and events of every ``key`` under ``root``."""
@@ -119,19 +138,15 @@ class StopAlerts:
             days = self._write(daily_payments(rows, self.key), "days", name)
             touched = days.select(self.key).distinct()
             folders = [(folder, batches) for record in records[-1:] for folder, batches in record["days"]]
-            past = self._read("days", [folder for folder, _ in folders]).join(touched, self.key, "left_semi")
-            stops = revenue_stops(summed_days(past.unionByName(days), self.key), self.quiet_days, self.key)
+            known = self._read("days", [folder for folder, _ in folders]).unionByName(days)
+            stops = stops_of(known, touched, self.quiet_days, self.key)
             others = self._read("stops", [record["data"] for record in records[-1:]]).join(touched, self.key, "left_anti")
             self._write(others.unionByName(stops), "stops", name)
 
             latest = [record["latest"] for record in records[-1:]] + [rows.agg(F.max("date")).head()[0]]
             latest = max((str(day) for day in latest if day), default=None)
             record = {"data": name, "files": new, "latest": latest, "days": self._merge_days([*folders, (name, 1)])}
-            stop = [self.key, "last_paid_date"]
-            before, after = self.alerts(records), self.alerts([record])
-            raised = after.join(before, stop, "left_anti").withColumn("event", F.lit("raised"))
-            withdrawn = before.join(after, stop, "left_anti").withColumn("event", F.lit("withdrawn"))
-            self._write(raised.unionByName(withdrawn), "events", name)
+            self._write(changed_alerts(self.alerts(records), self.alerts([record]), self.key), "events", name)
             self.log.append_after(records[-1] if records else None, record)
 
         until_committed(step)

@@ -1,5 +1,6 @@
 """Alerts on stopped revenue: late rows, restarts and any order of arrival."""
 
+import datetime as dt
 import os
 import random
 
@@ -59,3 +60,22 @@ def test_arrival_order_does_not_change_the_alerts(spark, data_dir, scratch, fold
     assert_same(store.alerts(), sql, root)
     assert [batches for _, batches in store.log.last()["days"]] == [4]
     assert store.events().where("event = 'raised'").count() - store.events().where("event = 'withdrawn'").count() == store.alerts().count()
+
+
+def test_stored_days_are_shuffled_once(spark, scratch):
+    """The days of many customers, too many to broadcast."""
+    schema = f"customer_id long, {stop_alerts.SCHEMAS['days']}"
+    spark.createDataFrame([(1, dt.date(2018, 1, 1), True, 5), (1, dt.date(2018, 1, 1), False, -2)], schema.replace("decimal(38,4)", "int")).write.parquet(f"{scratch}/days")
+    days = spark.read.parquet(f"{scratch}/days")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        stops = stop_alerts.stops_of(days, days.select("customer_id").distinct(), 90)
+        plan = stops._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 2  # the days and the customers
+        assert [(row.last_paid_date, row.net_before) for row in stops.collect()] == [(dt.date(2018, 1, 1), 3)]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
