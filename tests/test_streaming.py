@@ -116,3 +116,11 @@ def test_a_backlog_of_extracts_is_one_load(spark, data_dir, scratch):
     store = LandingStore(spark, f"{scratch}/store")
     assert len(store.log.records()) == 1
     assert multiset(store.ledger()) == multiset(LD.parse_validate(landing))
+
+
+def test_a_backlog_of_files_is_merged_once(spark, small_ledger, scratch):
+    small_ledger.fact.repartition(5).write.parquet(f"{scratch}/in")
+    stream = read_fact_stream(spark, f"{scratch}/in", files_per_batch=None)
+    start_weekly_totals(stream, small_ledger.dim, f"{scratch}/table", f"{scratch}/checkpoint").awaitTermination()
+    assert len(CommitLog(spark, f"{scratch}/table/_commits").records()) == 1
+    assert multiset(stored_weekly_totals(spark, f"{scratch}/table")) == multiset(segment_weekly_history(small_ledger.fact, small_ledger.dim))
