@@ -36,6 +36,8 @@ TEXT_COLUMNS = (
     "datacost_text",
 )
 LINE_KEY = ("source_file", "line_no")
+# Each value and the text that it is parsed from; the first two are required.
+TEXTS = tuple(zip(("date", "customer_id", "campaign_id", "revenue", "cost", "datacost"), TEXT_COLUMNS, strict=True))
 
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -77,27 +79,26 @@ def first_deliveries(landing: DataFrame) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add typed values and ``reason`` (NULL for a valid line) to landing rows."""
-    date_t = _trim(F.col("date_text"))
-    cust_t = _trim(F.col("customer_text"))
-    optional = {
-        "campaign_id": (_trim(F.coalesce(F.col("campaign_text"), F.lit(""))), _key),
-        "revenue": (_trim(F.coalesce(F.col("revenue_text"), F.lit(""))), _amount),
-        "cost": (_trim(F.coalesce(F.col("cost_text"), F.lit(""))), _amount),
-        "datacost": (_trim(F.coalesce(F.col("datacost_text"), F.lit(""))), _amount),
-    }
+    """Add typed values and ``reason`` (NULL for a valid line) to landing rows.
+
+    Trimming, parsing and judging are projections of their own: in one, Spark would
+    trim and parse a text again wherever its value is used."""
+    required, optional = TEXTS[:2], TEXTS[2:]
+    trimmed = {f"{name}_trimmed": _trim(F.col(text)) for name, text in required}
+    trimmed |= {f"{name}_trimmed": _trim(F.coalesce(F.col(text), F.lit(""))) for name, text in optional}
+    text = {name: F.col(f"{name}_trimmed") for name, _ in TEXTS}
     values = {
-        "date": F.when(date_t.rlike(_DATE), F.try_to_date(date_t, "yyyy-MM-dd")),
-        "customer_id": _key(cust_t),
+        "date": F.when(text["date"].rlike(_DATE), F.try_to_date(text["date"], "yyyy-MM-dd")),
+        "customer_id": _key(text["customer_id"]),
+        "campaign_id": _key(text["campaign_id"]),
+        **{name: _amount(text[name]) for name in ("revenue", "cost", "datacost")},
     }
-    valid = {"date": values["date"].isNotNull(), "customer_id": values["customer_id"].isNotNull()}
-    for name, (text, parse) in optional.items():
-        values[name] = F.when(text != "", parse(text))
-        valid[name] = (text == "") | values[name].isNotNull()
+    valid = {name: F.col(name).isNotNull() for name, _ in required}
+    valid |= {name: (text[name] == "") | F.col(name).isNotNull() for name, _ in optional}
     reason = F.lit(None).cast("string")
     for name, label in reversed(REASONS):
         reason = F.when(~valid[name], F.lit(label)).otherwise(reason)
-    return lines.withColumns({**values, "reason": reason})
+    return lines.withColumns(trimmed).withColumns(values).withColumn("reason", reason).drop(*trimmed)
 
 
 PARSED_COLUMNS = (

@@ -35,7 +35,7 @@ from periodlens.operators.landing import (
     valid_rows,
 )
 from periodlens.plans.report_job import fresh_output_root
-from periodlens.sources.committed import CommitLog, SnapshotTable, unique_name, until_committed
+from periodlens.sources.committed import CommitLog, SnapshotTable, unique_name, until_committed, written_once
 from periodlens.sources.readers import read_landing, read_ledger
 from periodlens.sources.schemas import LANDING_SCHEMA
 
@@ -127,32 +127,27 @@ class LandingStore:
     def write_batch(self, lines: DataFrame, records: list[dict], whole_deliveries: bool = True) -> dict | None:
         """Write what ``lines`` add to the state of ``records``, and return the
         record that commits it; None if they add nothing."""
-        deliveries = lines.select(*DELIVERY_KEY).distinct()
         done = self._read("deliveries", DELIVERY_SCHEMA, records=records).where("whole")
-        deliveries = deliveries.join(done, list(DELIVERY_KEY), "left_anti")
-        fresh = lines.join(deliveries, list(DELIVERY_KEY), "left_semi")
-        batches = self.batches_with_files(fresh.select("source_file").distinct(), records)
+        deliveries = lines.select(*DELIVERY_KEY).distinct().join(done, list(DELIVERY_KEY), "left_anti")
+        if deliveries.isEmpty():
+            return None
+        names = {part: unique_name("b") for part in ("ledger", "quarantine", "deliveries")}
+        paths = {part: f"{self.root}/{part}/{name}" for part, name in names.items()}
+        deliveries.withColumns({"batch": F.lit(names["ledger"]), "whole": F.lit(whole_deliveries)}).write.mode("errorifexists").parquet(
+            paths["deliveries"]
+        )
+        deliveries = self.spark.read.schema(DELIVERY_SCHEMA).parquet(paths["deliveries"])
+        batches = self.batches_with_files(deliveries.select("source_file").distinct(), records)
         known = self._read("ledger", PARSED_SCHEMA, batches, records).select(*LINE_KEY).unionByName(
             self._read("quarantine", QUARANTINE_SCHEMA, batches, records).select(*LINE_KEY)
         )
-        parsed = parse_lines(first_deliveries(fresh)).join(known, list(LINE_KEY), "left_anti")
-        parsed = parsed.persist()
-        try:
-            names = {part: unique_name("b") for part in ("ledger", "quarantine", "deliveries")}
-            deliveries = deliveries.persist()
-            if deliveries.isEmpty():
-                return None
-            valid_rows(parsed).write.mode("errorifexists").parquet(f"{self.root}/ledger/{names['ledger']}")
-            rejected_rows(parsed).write.mode("errorifexists").parquet(
-                f"{self.root}/quarantine/{names['quarantine']}"
-            )
-            deliveries.withColumns({"batch": F.lit(names["ledger"]), "whole": F.lit(whole_deliveries)}).write.mode("errorifexists").parquet(
-                f"{self.root}/deliveries/{names['deliveries']}"
-            )
-            return names
-        finally:
-            parsed.unpersist()
-            deliveries.unpersist()
+        fresh = first_deliveries(lines.join(deliveries, list(DELIVERY_KEY), "left_semi"))
+        # Written rather than cached: a cached plan keeps every shuffle partition, so each
+        # step after it would run as many tasks and write as many files, however few the lines.
+        parsed = written_once(parse_lines(fresh.join(known, list(LINE_KEY), "left_anti")), "parsed_lines")
+        valid_rows(parsed).write.mode("errorifexists").parquet(paths["ledger"])
+        rejected_rows(parsed).write.mode("errorifexists").parquet(paths["quarantine"])
+        return names
 
 
 def load_landing(landing: DataFrame, root: str, received_before: dt.datetime | None = None) -> dict | None:

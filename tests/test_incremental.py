@@ -71,6 +71,20 @@ def test_a_part_of_a_delivery_does_not_stand_for_all_of_it(spark, landing, scrat
     assert INC.load_landing(landing, scratch) is None
 
 
+def test_a_small_load_writes_few_files(spark, scratch):
+    # Extract lines made up for the test, the last one without a customer.
+    lines = spark.range(2, 402).repartition(3).selectExpr(
+        "'extracts/a.csv' AS source_file", "id AS line_no", "TIMESTAMP_NTZ '2018-07-02 03:00:00' AS received_at",
+        "'2018-07-01' AS date_text", "IF(id = 401, '', ' 7 ') AS customer_text", "'' AS campaign_text",
+        "'1.5' AS revenue_text", "'2' AS cost_text", "CAST(NULL AS STRING) AS datacost_text",
+    )
+    store = INC.LandingStore(spark, scratch)
+    store.load(lines)
+    assert store.ledger().count() == 399 and store.quarantine().count() == 1
+    assert len(store.ledger().inputFiles()) == len(store.quarantine().inputFiles()) == 1
+    assert store.load(lines) is None
+
+
 def test_weekly_upsert_runs_reruns_and_stops(spark, ledger, scratch, monkeypatch):
     runs = [dt.datetime(2016, 7, 1), dt.datetime(2017, 3, 1), dt.datetime(2018, 1, 1)]
     for t in runs:
