@@ -21,7 +21,7 @@ from periodlens.operators.selection import segment_matches
 from periodlens.operators.weekly import MEASURES, segment_daily_totals, single_request
 from periodlens.sources.committed import SnapshotTable
 from periodlens.sources.sinks import publish, read_published, report_name
-from periodlens.streaming.weekly_totals import add_files
+from periodlens.streaming.weekly_totals import INPUT_FILE, add_files
 
 DAILY_SCHEMA = T.StructType(
     [
@@ -80,7 +80,9 @@ def start_report_refresh(
     every micro-batch."""
     spark = fact_stream.sparkSession
     daily_table = SnapshotTable(spark, f"{state_root}/daily", DAILY_SCHEMA)
-    writer = fact_stream.writeStream.option("checkpointLocation", f"{state_root}/checkpoint").foreachBatch(
+    # A micro-batch is read with all columns of its stream, whatever is done with it.
+    needed = fact_stream.select("date", "customer_id", *MEASURES, "loaded_at", INPUT_FILE)
+    writer = needed.writeStream.option("checkpointLocation", f"{state_root}/checkpoint").foreachBatch(
         lambda batch, _: _refresh(spark, spec, dim, daily_table, out_root, fmt, batch)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from periodlens.sources.committed import CommitLog, unique_name, until_committed
-from periodlens.streaming.weekly_totals import INPUT_FILE
+from periodlens.streaming.weekly_totals import INPUT_FILE, rows_of_files
 
 MERGED = 8
 MONEY_SUM = "decimal(38,4)"
@@ -134,7 +134,7 @@ class StopAlerts:
             new = sorted(files.difference(*(record["files"] for record in records)))
             if not new:
                 return
-            rows, name = batch.where(F.col(INPUT_FILE).isin(new)), unique_name("b")
+            rows, name = rows_of_files(batch, new, files), unique_name("b")
             days = self._write(daily_payments(rows, self.key), "days", name)
             touched = days.select(self.key).distinct()
             folders = [(folder, batches) for record in records[-1:] for folder, batches in record["days"]]
@@ -155,5 +155,7 @@ class StopAlerts:
 def start_stop_alerts(fact_stream: DataFrame, store: StopAlerts, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start the stream; with ``available_now`` it takes in what has arrived and
     stops."""
-    writer = fact_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(lambda batch, _: store.add(batch))
+    # A micro-batch is read with all columns of its stream, whatever is done with it.
+    needed = fact_stream.select(store.key, "date", "revenue", INPUT_FILE)
+    writer = needed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(lambda batch, _: store.add(batch))
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from periodlens.operators.history import segment_weekly_history
+from periodlens.operators.weekly import MEASURES
 from periodlens.plans.incremental import HISTORY_SCHEMA, merge_weekly
 from periodlens.sources.committed import SnapshotTable, until_committed
 from periodlens.sources.schemas import FACT_SCHEMA
@@ -47,6 +48,12 @@ def read_fact_stream(spark: SparkSession, folder: str, files_per_batch: int | No
     return read_files(spark, folder, FACT_SCHEMA, files_per_batch).select("*", F.col("_metadata.file_path").alias(INPUT_FILE))
 
 
+def rows_of_files(batch: DataFrame, new: list[str], files: set[str]) -> DataFrame:
+    """The rows of the ``new`` ones among the ``files`` of ``batch``. Mostly all are new, and
+    then no row's file needs to be looked up."""
+    return batch if len(new) == len(files) else batch.where(F.col(INPUT_FILE).isin(new))
+
+
 def add_files(table: SnapshotTable, batch: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
     """Commit ``merge(stored, rows)``, with the rows of ``batch`` whose files
     ``table`` hasn't got yet. A micro-batch holds whole files."""
@@ -58,7 +65,7 @@ def add_files(table: SnapshotTable, batch: DataFrame, merge: Callable[[DataFrame
         if new:
             last = records[-1] if records else None
             stored = table.read(last) if last else table.empty()
-            table.commit(merge(stored, batch.where(F.col(INPUT_FILE).isin(new))), last, files=new)
+            table.commit(merge(stored, rows_of_files(batch, new, files)), last, files=new)
 
     until_committed(step)
 
@@ -73,7 +80,9 @@ def start_weekly_totals(
     """Start the stream; with ``available_now`` it processes what has arrived
     and stops, as a scheduled catch-up run would."""
     table = SnapshotTable(fact_stream.sparkSession, table_root, HISTORY_SCHEMA)
-    writer = fact_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+    # A micro-batch is read with all columns of its stream, whatever is done with it.
+    needed = fact_stream.select("date", "customer_id", *MEASURES, INPUT_FILE)
+    writer = needed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
         lambda batch, _: add_files(
             table, batch, lambda stored, rows: merge_weekly(stored, segment_weekly_history(rows, dim))
         )

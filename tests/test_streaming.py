@@ -13,6 +13,7 @@ from periodlens.sources import read_landing, read_ledger
 from periodlens.sources.committed import CommitLog
 from periodlens.streaming.landing_ingest import read_landing_stream, start_landing_ingest
 from periodlens.streaming.report_refresh import published_report, start_report_refresh
+from periodlens.streaming.stop_alerts import StopAlerts, start_stop_alerts
 from periodlens.streaming.weekly_totals import read_fact_stream, start_weekly_totals, stored_weekly_totals
 
 
@@ -124,3 +125,13 @@ def test_a_backlog_of_files_is_merged_once(spark, small_ledger, scratch):
     start_weekly_totals(stream, small_ledger.dim, f"{scratch}/table", f"{scratch}/checkpoint").awaitTermination()
     assert len(CommitLog(spark, f"{scratch}/table/_commits").records()) == 1
     assert multiset(stored_weekly_totals(spark, f"{scratch}/table")) == multiset(segment_weekly_history(small_ledger.fact, small_ledger.dim))
+
+
+def test_streams_read_only_the_columns_they_sum(spark, small_ledger, scratch):
+    # Campaigns are made up as texts here, which can't be read as numbers.
+    small_ledger.fact.withColumn("campaign_id", F.lit("spring")).write.parquet(f"{scratch}/in")
+    stream, dim = read_fact_stream(spark, f"{scratch}/in", files_per_batch=None), small_ledger.dim
+    start_weekly_totals(stream, dim, f"{scratch}/table", f"{scratch}/weekly").awaitTermination()
+    start_report_refresh(stream, dim, ReportSpec(), f"{scratch}/state", f"{scratch}/out").awaitTermination()
+    start_stop_alerts(stream, StopAlerts(spark, f"{scratch}/alerts"), f"{scratch}/stops").awaitTermination()
+    assert multiset(stored_weekly_totals(spark, f"{scratch}/table")) == multiset(segment_weekly_history(small_ledger.fact, dim))
